@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from quotelake.functions.keys import member_key
 from quotelake.functions.numbers import ratio
 from quotelake.plans.silver import Silver
 from quotelake.reports.cuts import quotes_in_scope
+from quotelake.sources.location import new_scratch
 
 _CATEGORIES = ("unit_id", "seller_id", "channel_id", "partner_id", "designer_id")
 _HASH_SLOTS = 2**16
@@ -57,10 +58,12 @@ def score_quotes(silver: Silver, cutoff: datetime) -> DataFrame:
         if not training.selectExpr("min(outcome) < max(outcome)").first()[0]:
             return later.selectExpr("quote_id", "0.5D AS win_score", "outcome")
         learner = LogisticRegression(labelCol="outcome", regParam=_RIDGE_PENALTY, standardization=False)
-        model = learner.fit(hasher.transform(training))
+        stored_model = new_scratch(described.sparkSession, "model").path
+        learner.fit(hasher.transform(training)).save(stored_model)
     finally:
         training.unpersist()
-    scored = model.transform(hasher.transform(later))
+    # A freshly fitted model holds its training summary and, through it, the session, which tasks can't be sent.
+    scored = LogisticRegressionModel.load(stored_model).transform(hasher.transform(later))
     return scored.select("quote_id", vector_to_array("probability")[1].alias("win_score"), "outcome")
 
 
