@@ -1,0 +1,85 @@
+"""The session and the whole sources that tests share."""
+
+import os
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from quotelake.lake import Lake
+from quotelake.session import build_session
+from quotelake.sources.location import Location
+from tests.support.rows import write_export
+from tests.support.samples import clean_source, odd_source
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    session = build_session(
+        "quotelake tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            # A zone with daylight saving, to show that no result depends on the session's.
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.driver.memory": "4g",
+            # Queries on tiny tables end before the JVM's optimizing compiler could pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample_export() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_export() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_export(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_export(tmp_path_factory.mktemp("odd"), odd_source())
+
+
+@pytest.fixture(scope="session")
+def clean_export(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_export(tmp_path_factory.mktemp("clean"), clean_source())
+
+
+@pytest.fixture(scope="session")
+def empty_export(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_export(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def folder(spark: SparkSession, tmp_path: Path) -> Location:
+    return Location(spark, str(tmp_path))
+
+
+@pytest.fixture
+def lake(spark: SparkSession, tmp_path: Path) -> Lake:
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def settings(spark: SparkSession):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in reversed(earlier.items()):
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
