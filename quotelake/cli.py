@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from quotelake.jobs.acceptance import run_acceptance
-from quotelake.jobs.audits import run_audit, run_evaluation, run_indicator_tests
+from quotelake.jobs.audits import run_audit, run_evaluation, run_indicator_tests, run_site_audit
 from quotelake.jobs.bronze import load_bronze
 from quotelake.jobs.gold import build_gold, check_gold
 from quotelake.jobs.refresh import OK, Refresh
@@ -149,6 +149,13 @@ def audit(spark: SparkSession, options: Namespace) -> Outcome:
     return True, {name: collect_report(run_audit(lake, name, lake.bronze_current())) for name in AUDITS}
 
 
+def audit_site_work(spark: SparkSession, options: Namespace) -> Outcome:
+    """Store the finding about missed measurements and faulty installations."""
+    measurements = spark.read.schema("done_at timestamp_ntz").parquet(options.measurements)
+    installations = spark.read.schema("finished_at timestamp_ntz, has_problem boolean").parquet(options.installations)
+    return True, collect_report(run_site_audit(Lake(spark, options.lake), measurements, installations))
+
+
 def evaluate(spark: SparkSession, options: Namespace) -> Outcome:
     """Store the evaluation of the star schema."""
     lake = Lake(spark, options.lake)
@@ -212,6 +219,8 @@ _OPTIONS = {
     "--full": dict(action="store_true", help="add the source checks before, and audits and indicator tests after"),
     "--reset": dict(action="store_true", help="empty staging, its marks and its log, then load in full"),
     "--catch-up": dict(action="store_true", help="ignore the marks and append every staged version that is missing"),
+    "--measurements": dict(required=True, help="Parquet table with a done_at time"),
+    "--installations": dict(required=True, help="Parquet table with finished_at and has_problem"),
     "job": dict(choices=["history", "current-state", "funnel", "balances"]),
     "--inbox": dict(required=True, help="folder in which files arrive, in one subfolder per table"),
     "--table": dict(choices=TABLE_NAMES, default="quote_headers", help="table for history and current-state"),
@@ -237,6 +246,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     accept_source: ("--lake", *_SOURCE, "--bands"),
     accept_staging: ("--lake", "--bands"),
     audit: ("--lake",),
+    audit_site_work: ("--lake", "--measurements", "--installations"),
     evaluate: ("--lake",),
     indicators: ("--lake", *_SOURCE),
     load_log: ("--lake",),

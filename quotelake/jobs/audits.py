@@ -9,6 +9,7 @@ from quotelake.jobs.runs import Run, with_titles
 from quotelake.lake import Lake
 from quotelake.quality.catalogue import AUDITS, FINDINGS
 from quotelake.quality.evaluation import INDICATORS, compare_indicators, evaluate_model
+from quotelake.quality.findings import site_work
 from quotelake.quality.profile import stored_profile
 from quotelake.sources.control import Record
 from quotelake.sources.tables import LazyTables, Tables, collect_report
@@ -49,6 +50,16 @@ def run_audit(lake: Lake, name: str, current: Tables) -> DataFrame:
     return metrics
 
 
+def run_site_audit(lake: Lake, measurements: DataFrame, installations: DataFrame) -> DataFrame:
+    """Store the finding about site work, whose records come from outside the quoting system, and return it."""
+    run = Run()
+    folder = lake.report_folder("audit_site_work")
+    folder.replace("evidence_site_work", site_work(measurements, installations))
+    evidence = folder.read("evidence_site_work")
+    run.record(lake.manifests("reports", "audit_site_work"), evidence=collect_report(evidence))
+    return evidence
+
+
 def _summary(title: str, results: list[Record]) -> str:
     lines = [f"# Quality audit: {title}", "", "| No. | Finding | Metric | Evidence | Silver rule |", "|---" * 5 + "|"]
     lines += ["| {finding_no} | {title} | {metric_text} | `{evidence}` | {rule} |".format(**each) for each in results]

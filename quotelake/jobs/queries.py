@@ -19,7 +19,8 @@ from quotelake.jobs.refresh import Refresh
 from quotelake.jobs.silver import build_silver, write_silver
 from quotelake.jobs.staging import load_staging
 from quotelake.jobs.warehouse import load_warehouse
-from quotelake.lake import Lake, open_current, open_star, open_versions
+from quotelake.lake import Lake, open_current, open_versions
+from quotelake.plans import queries as views
 from quotelake.quality.acceptance import CHECKED_TABLES, FAMILIES
 from quotelake.quality.evaluation import EVALUATED_TABLES, INDICATOR_TABLES
 from quotelake.settings.bands import load_acceptance_bands
@@ -37,8 +38,8 @@ def throwaway_lake(spark: SparkSession) -> Iterator[Lake]:
 
 
 def build_star_from(lake: Lake, folder: str) -> list[GoldPartition]:
-    """Store silver and then gold for an export, whatever silver's self-checks would say."""
-    write_silver(lake, open_current(lake.spark, folder))
+    """Store the silver tables that gold reads and then gold, whatever silver's self-checks would say."""
+    write_silver(lake, open_current(lake.spark, folder), skipped=("quote_audit", "payments"))
     return build_gold(lake)
 
 
@@ -48,8 +49,9 @@ def _lake_for_reports(spark: SparkSession) -> Lake:
 
 @contextmanager
 def _stored_star(spark: SparkSession, folder: str, tables: Sequence[str]) -> Iterator[Tables]:
+    """Some star tables, stored with the columns of their ready-made views, which spares them most rollups."""
     with throwaway_lake(spark) as lake:
-        lake.gold.replace_all(open_star(spark, folder), tables)
+        lake.gold.replace_all(LazyTables(tables, lambda name: getattr(views, name)(spark, folder)))
         yield lake.gold.tables()
 
 

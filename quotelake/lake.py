@@ -14,7 +14,7 @@ from quotelake.plans.current import current_tables
 from quotelake.plans.silver import DerivedSilver, Silver
 from quotelake.plans.star import derive_star
 from quotelake.sources.control import Journal, Marks
-from quotelake.sources.keyed_table import Bucketing, KeyedTable
+from quotelake.sources.keyed_table import KeyedTable
 from quotelake.sources.load_history import LOAD_COLUMN, LoadHistory
 from quotelake.sources.location import Location
 from quotelake.sources.schemas import DEFAULT_SOURCE_NAME, TABLE_NAMES, staged_schema
@@ -25,15 +25,14 @@ from quotelake.sources.tables import LazyTables, Tables, read_source_files, regi
 class Lake:
     """The stored layers under one root, on any file system that every executor can reach."""
 
-    def __init__(self, spark: SparkSession, root: str, bucketing: Bucketing | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
         self.silver = TableFolder(self.root / "silver")
         self.gold = TableFolder(self.root / "gold")
-        self._bucketing = bucketing
 
     def staging_table(self, name: str) -> KeyedTable:
-        return KeyedTable(self.root / "staging" / name, staged_schema(name), bucketing=self._bucketing)
+        return KeyedTable(self.root / "staging" / name, staged_schema(name))
 
     def bronze_history(self, name: str) -> LoadHistory:
         return LoadHistory(self.root / "bronze" / name, staged_schema(name), {"source_name": DEFAULT_SOURCE_NAME})

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import named
 
+# Up to this many counted integer keys are broadcast, which takes some tens of megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many ``rows`` to their one parent on the column ``key``, which both sides have.
@@ -17,6 +20,15 @@ def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") ->
     return rows.join(parents.withColumn(key, F.expr(f"greatest({key}, {key})")), key, how)
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame, most_keys: int) -> DataFrame:
+    """The rows whose key is in the one column of ``keys``, which is known to have at most ``most_keys`` rows.
+
+    Within the broadcast limit the rows are filtered where they lie; beyond it they are shuffled.
+    """
+    [key] = keys.columns
+    return lookup(rows, F.broadcast(keys) if most_keys <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
+
+
 def with_rollup(parents: DataFrame, children: DataFrame, link: str, **aggregates: str) -> DataFrame:
     """Add aggregates over each parent's children; they are null for a parent without any.
 

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from quotelake.functions.columns import literal, named, one_of
+from quotelake.functions.columns import named, one_of
+from quotelake.plans.current import registry_rows
 from quotelake.sources.tables import Tables, literal_frame, union_all
 
 
@@ -23,12 +24,10 @@ class Constraint:
     parent: str = ""
     allowed: int = 0
 
-    def claim(self) -> str:
+    def claim(self, number: int, parent_no: int) -> str:
+        """SQL for a row's claim, or null. Numbers stand for the constraint and its parent, to keep it small."""
         first, second = (f"CAST({value} AS BIGINT)" for value in (*self.columns, "0", "0")[:2])
-        fields = (
-            f"{literal(self.name)} AS constraint_name, {literal(self.parent)} AS parent,"
-            f" {first} AS id, {second} AS second_value, {self.allowed} AS allowed"
-        )
+        fields = f"{number} AS constraint_no, {parent_no} AS parent_no, {first} AS id, {second} AS second_value"
         return f"IF({self.applies}, struct({fields}), NULL)"
 
 
@@ -85,10 +84,9 @@ CONSTRAINTS = {
 }
 
 
-def _parent_ids(current: Tables, parent: str) -> DataFrame:
+def _parent_rows(current: Tables, parent: str) -> DataFrame:
     table, _, kind = parent.partition(".")
-    rows = current[table].where(f"kind = {literal(kind)}") if kind else current[table]
-    return rows.selectExpr(f"{literal(parent)} AS parent", "id")
+    return registry_rows(current, kind) if kind else current[table]
 
 
 def check_constraints(current: Tables) -> DataFrame:
@@ -97,22 +95,32 @@ def check_constraints(current: Tables) -> DataFrame:
     Equal claims are counted before any is looked up, so a parent with many children is one row in the join.
     """
     declared = [(table, constraint) for table, constraints in CONSTRAINTS.items() for constraint in constraints]
-    claims = union_all(
-        current[table].selectExpr(
-            f"{literal(table)} AS table_name", f"inline(array({', '.join(each.claim() for each in constraints)}))"
-        )
-        for table, constraints in CONSTRAINTS.items()
-    ).where("constraint_name IS NOT NULL")
-    parents = union_all(_parent_ids(current, name) for name in sorted({each.parent for _, each in declared} - {""}))
-    violations = (
-        claims.groupBy(*claims.columns)
+    parents = sorted({constraint.parent for _, constraint in declared})
+
+    def claims_of(table: str) -> DataFrame:
+        claims = (each.claim(declared.index((table, each)), parents.index(each.parent)) for each in CONSTRAINTS[table])
+        return current[table].selectExpr(f"inline(array({', '.join(claims)}))").where("constraint_no IS NOT NULL")
+
+    parent_ids = union_all(
+        _parent_rows(current, parent).selectExpr(f"{number} AS parent_no", "id")
+        for number, parent in enumerate(parents)
+        if parent
+    )
+    unfounded = (
+        union_all(map(claims_of, CONSTRAINTS))
+        .groupBy("constraint_no", "parent_no", "id", "second_value")
         .count()
-        .join(parents, ["parent", "id"], "left_anti")
-        .groupBy("table_name", "constraint_name")
-        .agg(*named(found="sum(count - allowed)"))
+        .join(parent_ids, ["parent_no", "id"], "left_anti")
+        .groupBy("constraint_no")
+        .agg(*named(claimants="sum(count)", claims="count(*)"))
+    )
+    checks = literal_frame(
+        unfounded.sparkSession,
+        [(number, table, each.name, each.allowed) for number, (table, each) in enumerate(declared)],
+        "constraint_no int, table_name string, constraint_name string, allowed int",
     )
-    names = [(table, constraint.name) for table, constraint in declared]
-    checks = literal_frame(claims.sparkSession, names, "table_name string, constraint_name string")
-    return checks.join(violations, checks.columns, "left").selectExpr(
-        *checks.columns, "coalesce(found, 0) AS violations", "coalesce(found, 0) = 0 AS ok"
+    return (
+        checks.join(unfounded, "constraint_no", "left")
+        .selectExpr("table_name", "constraint_name", "coalesce(claimants - allowed * claims, 0) AS violations")
+        .selectExpr("*", "violations = 0 AS ok")
     )

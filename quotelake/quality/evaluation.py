@@ -89,11 +89,11 @@ def _star_indicators(star: Tables) -> DataFrame:
         "star_value",
         _contributions(
             lookup(star["fact_quotes"], channels, "channel_key", "left"),
-            {1: ("fact_year", "1"), 2: ("fact_year", "gross"), 7: ("phase_group", "1"), 8: ("channel_group", "1")},
+            {1: ("fact_year", "1"), 2: ("fact_year", "gross"), 7: (PHASE_GROUP, "1"), 8: ("channel_group", "1")},
         ),
         _contributions(
             star["fact_won_quotes"],
-            {3: ("fact_year", "sale_count"), 4: ("fact_year", "net"), 6: ("fact_year", "net"), 9: ("seller_key", "net")},
+            {3: ("fact_year", "1"), 4: ("fact_year", "net"), 6: ("fact_year", "net"), 9: ("seller_key", "net")},
         ),
         _contributions(star["fact_commissions"], {5: ("fact_year", "amount")}),
         _contributions(star["fact_instalments"], {10: ("fact_year", "is_overdue")}),

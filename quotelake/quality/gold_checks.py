@@ -100,30 +100,32 @@ def find_orphans(star: Tables) -> DataFrame:
     A fact is read once for all its relations, and its keys are counted before they are looked up,
     so the unknown member, which many rows point to, is one row in the join.
     """
-    relations = [(fact, column, dim) for fact, columns in RELATIONS.items() for column, dim in columns.items()]
+    relations = [(fact, column) for fact, columns in RELATIONS.items() for column in columns]
+    dimensions = sorted({dimension for columns in RELATIONS.values() for dimension in columns.values()})
 
     def keys_of(fact: str) -> DataFrame:
-        columns = RELATIONS[fact]
-        triples = ", ".join(f"'{column}', '{dim}', CAST({column} AS BIGINT)" for column, dim in columns.items())
-        return star[fact].selectExpr(
-            f"{literal(fact)} AS fact_name", f"stack({len(columns)}, {triples}) AS (key_column, dimension, member)"
-        )
+        triples = [
+            f"{relations.index((fact, column))}, {dimensions.index(dimension)}, CAST({column} AS BIGINT)"
+            for column, dimension in RELATIONS[fact].items()
+        ]
+        return star[fact].selectExpr(f"stack({len(triples)}, {', '.join(triples)}) AS (relation, dimension, member)")
 
-    def members_of(dim: str) -> DataFrame:
-        (key,) = DIMENSION_KEYS[dim]
-        return star[dim].selectExpr(f"'{dim}' AS dimension", f"CAST({key} AS BIGINT) AS member", "true AS is_member")
+    def members_of(number: int, dimension: str) -> DataFrame:
+        [key] = DIMENSION_KEYS[dimension]
+        return star[dimension].select(*named(dimension=str(number), member=f"CAST({key} AS BIGINT)", is_member="true"))
 
-    keys = union_all(map(keys_of, RELATIONS))
-    members = union_all(map(members_of, sorted({dim for _, _, dim in relations}))).distinct()
+    members = union_all(members_of(*each) for each in enumerate(dimensions)).distinct()
     counted = (
-        keys.groupBy(*keys.columns)
+        union_all(map(keys_of, RELATIONS))
+        .groupBy("relation", "dimension", "member")
         .count()
         .join(members, ["dimension", "member"], "left")
-        .groupBy("fact_name", "key_column")
+        .groupBy("relation")
         .agg(*named(fact_rows="sum(count)", orphan_rows="sum(IF(is_member, 0, count))"))
     )
-    checks = literal_frame(keys.sparkSession, [each[:2] for each in relations], "fact_name string, key_column string")
-    return checks.join(counted, checks.columns, "left").fillna(0).selectExpr("*", "orphan_rows = 0 AS ok")
+    numbered = [(number, *relation) for number, relation in enumerate(relations)]
+    checks = literal_frame(counted.sparkSession, numbered, "relation int, fact_name string, key_column string")
+    return checks.join(counted, "relation", "left").fillna(0).selectExpr("* EXCEPT (relation)", "orphan_rows = 0 AS ok")
 
 
 def check_conversion(star: Tables, bands: Sequence[AcceptanceBand]) -> DataFrame:
@@ -147,3 +149,18 @@ def position_vs_headers(silver: Silver) -> DataFrame:
     return measure_rows(placed, counts, "phase_group", "counts", "ARRAY<BIGINT>").selectExpr(
         "phase_group", "counts[0] AS position_count", "counts[1] AS current_count", "counts[0] - counts[1] AS difference"
     )
+
+
+def served_vs_gold(gold_quotes: DataFrame, served_quotes: DataFrame) -> DataFrame:
+    """Per year, a quote fact in gold beside its served copy, which shows how far years not reloaded have drifted."""
+    sides = {"true": gold_quotes, "false": served_quotes}
+    rows = union_all(side.selectExpr("fact_year", "phase", "net", f"{flag} AS in_gold") for flag, side in sides.items())
+    return rows.groupBy("fact_year").agg(
+        *named(
+            gold_rows="count_if(in_gold)",
+            gold_net=total("net", "in_gold"),
+            served_rows="count_if(NOT in_gold)",
+            served_won=f"count_if(NOT in_gold AND {IS_WON})",
+            served_net=total("net", "NOT in_gold"),
+        )
+    )

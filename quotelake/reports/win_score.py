@@ -16,10 +16,10 @@ from quotelake.plans.silver import Silver
 from quotelake.reports.cuts import quotes_in_scope
 from quotelake.sources.location import new_scratch
 
-_CATEGORIES = ("unit_id", "seller_id", "channel_id", "partner_id", "designer_id")
-_HASH_SLOTS = 2**16
+_CATEGORIES = ("unit_id", "seller_id", "channel_id", "designer_id")
+_HASH_SLOTS = 2**15
 
-# Shrinks the weight of a member towards 0 the rarer it is, so that a lucky partner doesn't stand out.
+# Shrinks the weight of a member towards 0 the rarer it is, so that a lucky newcomer doesn't stand out.
 _RIDGE_PENALTY = 1e-3
 
 # Ticket sizes are measured against this one, which keeps the feature near 0.
@@ -33,12 +33,13 @@ def score_quotes(silver: Silver, cutoff: datetime) -> DataFrame:
     """A ``win_score`` for every quote registered from ``cutoff`` on, with its ``outcome`` if it is closed.
 
     A logistic regression is fitted to the closed quotes registered before the cutoff. It sees only
-    what is known when a quote is made: who is involved, the channel, the size and the date. Members
-    are hashed, so no list of them is collected and a new one simply has no weight yet. Unless the
-    earlier quotes hold both outcomes there is nothing to learn, and every score is 0.5.
+    what is known when a quote is made: the staff, the channel, whether there is a partner, the size and
+    the date. Members are hashed, so no list of them is collected and a new one simply has no weight yet.
+    Unless the earlier quotes hold both outcomes there is nothing to learn, and every score is 0.5.
     """
     measures = {
         "log_size": f"IF(gross > 0, ln(CAST(gross AS DOUBLE) / {_TYPICAL_GROSS}), 0)",
+        "has_partner": flag("partner_id IS NOT NULL"),
         "has_no_value": flag("gross <= 0"),
         "years_since_cutoff": f"{days_between(literal(cutoff), 'registered_at')} / 365.25D",
     }
@@ -57,7 +58,7 @@ def score_quotes(silver: Silver, cutoff: datetime) -> DataFrame:
     try:
         if not training.selectExpr("min(outcome) < max(outcome)").first()[0]:
             return later.selectExpr("quote_id", "0.5D AS win_score", "outcome")
-        learner = LogisticRegression(labelCol="outcome", regParam=_RIDGE_PENALTY, standardization=False)
+        learner = LogisticRegression(labelCol="outcome", regParam=_RIDGE_PENALTY, standardization=False, tol=1e-4)
         stored_model = new_scratch(described.sparkSession, "model").path
         learner.fit(hasher.transform(training)).save(stored_model)
     finally:

@@ -8,35 +8,62 @@ after an upsert, never between, and untouched buckets are neither read nor writt
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quotelake.functions.columns import named
+from quotelake.operators.joins import MAX_BROADCAST_KEYS, keep_keys
 from quotelake.operators.merge import ACTION_COLUMN, INSERT, IS_CHANGE, KEPT, UPDATE, merge_rows
 from quotelake.sources.control import Journal, Record
 from quotelake.sources.location import Location
 from quotelake.sources.table_folder import COMPRESSION
 from quotelake.sources.tables import literal_frame
 
+MAX_BUCKETS = 4096
+_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class Bucketing:
-    """Blocks of consecutive ids, dealt in turn to a bounded number of buckets.
+    """Blocks of consecutive ids, dealt in turn to a number of buckets that fits the table's size.
 
     New and recently changed rows have neighbouring ids, so a day's delta falls into few buckets.
     Hashing the ids would spread every delta over all of them.
     """
 
-    ids_per_block: int = 2**24
-    bucket_count: int = 4096
+    ids_per_block: int = 2**20
+    bucket_count: int = 1
 
     def of(self, key: str) -> str:
         return f"CAST(pmod({key} DIV {self.ids_per_block}, {self.bucket_count}) AS INT)"
 
+    def grown_for(self, row_count: int) -> Bucketing:
+        """This bucketing if it has room for so many rows, else one with more buckets or, at last, larger ones."""
+        if row_count <= self.ids_per_block * self.bucket_count:
+            return self
+        if self.bucket_count < MAX_BUCKETS:
+            return replace(self, bucket_count=self.bucket_count * _GROWTH).grown_for(row_count)
+        return replace(self, ids_per_block=self.ids_per_block * _GROWTH).grown_for(row_count)
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One state of a table: which write holds each bucket, and what its writer noted."""
+
+    number: int
+    bucketing: Bucketing
+    row_count: int = 0
+    writes: Mapping[str, str] = field(default_factory=dict)
+    notes: Record = field(default_factory=dict)
+
+    @property
+    def folders(self) -> set[str]:
+        return {f"{write}/{bucket}" for bucket, write in self.writes.items()}
+
 
 @dataclass(frozen=True)
 class UpsertCounts:
@@ -47,23 +74,25 @@ class UpsertCounts:
     updated: int = 0
     highest_version: int | None = None
 
+    @property
+    def changed(self) -> int:
+        return self.inserted + self.updated
+
 
 @dataclass(frozen=True)
-class Snapshot:
-    """One state of a table: which write holds each bucket, and what its writer noted."""
+class Upsert:
+    """An upsert that has been written, with the table's states on either side of it."""
 
-    number: int
-    bucketing: Bucketing
-    row_count: int = 0
-    writes: Mapping[str, str] = field(default_factory=dict)
-    notes: Record = field(default_factory=dict)
+    before: Snapshot
+    after: Snapshot
+    counts: UpsertCounts
 
 
 class KeyedTable:
     """A stored table with one row per key. One run writes it at a time; a second one fails on commit.
 
-    ``version`` names the column that orders a key's rows, or is None if a delta always wins.
-    ``bucketing`` applies while the table is empty; after that the table keeps the one it has.
+    ``version`` names the column that orders a key's rows, or is None if a delta always wins. A table
+    starts with ``bucketing``, and is rewritten once each time it has grown to four times the size.
     """
 
     def __init__(
@@ -78,95 +107,114 @@ class KeyedTable:
         self.schema = schema
         self.key = key
         self._version = version
-        self._bucketing = bucketing or Bucketing()
+        self._first_bucketing = bucketing or Bucketing()
         self._commits = Journal(folder / "_commits")
 
     def snapshot(self) -> Snapshot:
         """The published state."""
-        number = self._commits.last_number()
-        if not number:
-            return Snapshot(0, self._bucketing)
-        record = self._commits.read(number)
-        bucketing = Bucketing(**record["bucketing"]) if record["writes"] else self._bucketing
-        return Snapshot(**{**record, "bucketing": bucketing})
+        record = self._commits.latest()
+        if record is None:
+            return Snapshot(0, self._first_bucketing)
+        return Snapshot(**{**record, "bucketing": Bucketing(**record["bucketing"])})
 
-    def read(self, snapshot: Snapshot | None = None, buckets: Iterable[str] | None = None) -> DataFrame:
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a state, by default the published one. Later upserts don't disturb the frame."""
-        return self._stored_rows(snapshot or self.snapshot(), buckets).drop(ACTION_COLUMN)
+        return self._rows((snapshot or self.snapshot()).folders)
 
-    def read_with_actions(self, upsert: PendingUpsert) -> DataFrame:
+    def read_with_actions(self, upsert: Upsert) -> DataFrame:
         """The table after an upsert, with what that upsert did to each row."""
-        untouched = self.read(upsert.after, upsert.after.writes.keys() - set(upsert.buckets))
-        touched = self._stored_rows(upsert.after, upsert.buckets)
-        return touched.unionByName(untouched.withColumn(ACTION_COLUMN, F.lit(KEPT)))
+        written = self._rows(upsert.after.folders - upsert.before.folders, with_actions=True)
+        return written.unionByName(_as_kept(self._rows(upsert.after.folders & upsert.before.folders)))
 
-    def changed_rows(self, upsert: PendingUpsert) -> DataFrame:
+    def changed_rows(self, upsert: Upsert) -> DataFrame:
         """The rows that an upsert inserts or updates, as they are after it."""
-        return self._stored_rows(upsert.after, upsert.buckets).where(IS_CHANGE).drop(ACTION_COLUMN)
+        written = self._rows(upsert.after.folders - upsert.before.folders, with_actions=True)
+        return written.where(IS_CHANGE).drop(ACTION_COLUMN)
 
-    def replaced_rows(self, upsert: PendingUpsert) -> DataFrame:
+    def replaced_rows(self, upsert: Upsert) -> DataFrame:
         """The rows that an upsert updates, as they were before it."""
-        changed_keys = self.changed_rows(upsert).select(self.key)
-        return self.read(upsert.before, upsert.buckets).join(changed_keys, self.key, "left_semi")
+        rewritten = self._rows(upsert.before.folders - upsert.after.folders)
+        return keep_keys(rewritten, self.changed_rows(upsert).select(self.key), upsert.counts.changed)
 
-    def upsert(self, delta: DataFrame, compared: Sequence[str] | None = None) -> PendingUpsert:
+    def upsert(self, delta: DataFrame, compared: Sequence[str] | None = None) -> Upsert:
         """Merge a delta into the table and publish the result."""
         upsert = self.prepare(delta, compared)
         self.commit(upsert)
         return upsert
 
-    def prepare(self, delta: DataFrame, compared: Sequence[str] | None = None) -> PendingUpsert:
+    def prepare(self, delta: DataFrame, compared: Sequence[str] | None = None) -> Upsert:
         """Write the merged buckets without publishing them. See :func:`merge_rows` for the rules."""
         before = self.snapshot()
-        bucket_of_key = before.bucketing.of(self.key)
-        buckets = [f"bucket={number}" for (number,) in delta.selectExpr(bucket_of_key).distinct().collect()]
-        if not buckets:
-            return PendingUpsert(before, before, buckets, UpsertCounts())
+        delta = delta.selectExpr(*self.schema.names)
+        per_bucket = delta.groupBy(*named(bucket=before.bucketing.of(self.key))).count().collect()
+        delta_rows = sum(count for _, count in per_bucket)
+        if not delta_rows:
+            return Upsert(before, before, UpsertCounts())
+
+        bucketing = before.bucketing.grown_for(before.row_count + delta_rows)
+        keeps_layout = bucketing == before.bucketing
+        touched = {f"bucket={number}" for number, _ in per_bucket} if keeps_layout else before.writes.keys()
+        untouched = {bucket: write for bucket, write in before.writes.items() if bucket not in touched}
+        to_rewrite = before.folders - replace(before, writes=untouched).folders
+        stored = self._rows(to_rewrite) if to_rewrite else None
+        is_small_change = keeps_layout and delta_rows <= MAX_BROADCAST_KEYS
+        merged = self._merged(stored, delta, compared, bucketing, is_small_change)
 
-        stored = self.read(before, buckets) if before.writes.keys() & buckets else None
-        merged = merge_rows(stored, delta.selectExpr(*self.schema.names), self.key, self._version, compared)
         write = f"write-{before.number + 1:012d}-{uuid.uuid4().hex[:8]}"
-        counts = self._write(merged.selectExpr("*", f"{bucket_of_key} AS bucket"), write, len(buckets))
-
-        written = (self.folder / write).names("bucket=*")
-        if not set(written) <= set(buckets):
+        counts = self._write(merged, self.folder / write)
+        written = dict.fromkeys((self.folder / write).names("bucket=*"), write)
+        if written.keys() & untouched.keys():
             raise RuntimeError(f"the delta for {self.folder} changed while it was read; nothing was published")
-        writes = {**before.writes, **dict.fromkeys(written, write)}
-        after = Snapshot(before.number + 1, before.bucketing, before.row_count + counts.inserted, writes)
-        return PendingUpsert(before, after, written, counts)
+        after = Snapshot(before.number + 1, bucketing, before.row_count + counts.inserted, untouched | written)
+        return Upsert(before, after, counts)
 
-    def commit(self, upsert: PendingUpsert, **notes: object) -> None:
+    def commit(self, upsert: Upsert, **notes: object) -> None:
         """Publish a prepared upsert, together with ``notes``, in one atomic step."""
-        if upsert.buckets:
-            self._commits.append({**vars(upsert.after), "notes": notes}, after=upsert.before.number)
+        if upsert.counts.changed:
+            self._commits.append(replace(upsert.after, notes=notes), after=upsert.before.number)
 
     def clear(self) -> None:
         """Publish the table as empty."""
         number = self._commits.last_number()
-        self._commits.append(Snapshot(number + 1, self._bucketing), after=number)
+        self._commits.append(Snapshot(number + 1, self._first_bucketing), after=number)
 
     def superseded_folders(self) -> list[str]:
         """Bucket folders that the published state no longer uses, for a retention job to expire."""
         published = self.snapshot()
-        return [
-            (self.folder / write / bucket).path
-            for write in self.folder.names("write-*")
-            if int(write.split("-")[1]) <= published.number
-            for bucket in (self.folder / write).names("bucket=*")
-            if published.writes.get(bucket) != write
-        ]
-
-    def _stored_rows(self, snapshot: Snapshot, buckets: Iterable[str] | None) -> DataFrame:
-        schema = StructType([*self.schema.fields, StructField(ACTION_COLUMN, StringType())])
-        chosen = snapshot.writes.keys() if buckets is None else snapshot.writes.keys() & buckets
-        paths = [(self.folder / snapshot.writes[bucket] / bucket).path for bucket in sorted(chosen)]
-        spark = self.folder.spark
-        return spark.read.schema(schema).parquet(*paths) if paths else literal_frame(spark, [], schema)
-
-    def _write(self, merged: DataFrame, write: str, bucket_count: int) -> UpsertCounts:
-        if bucket_count > 1:
-            # Groups the rows of a bucket into few files, and splits a large bucket over many tasks.
-            merged = merged.hint("rebalance", "bucket")
+        settled = [write for write in self.folder.names("write-*") if int(write.split("-")[1]) <= published.number]
+        stored = {f"{write}/{bucket}" for write in settled for bucket in (self.folder / write).names("bucket=*")}
+        return [(self.folder / name).path for name in sorted(stored - published.folders)]
+
+    def _rows(self, folders: Collection[str], with_actions: bool = False) -> DataFrame:
+        schema = StructType(self.schema.fields + [StructField(ACTION_COLUMN, StringType())] * with_actions)
+        if not folders:
+            return literal_frame(self.folder.spark, [], schema)
+        return self.folder.spark.read.schema(schema).parquet(*((self.folder / name).path for name in sorted(folders)))
+
+    def _merged(
+        self,
+        stored: DataFrame | None,
+        delta: DataFrame,
+        compared: Sequence[str] | None,
+        bucketing: Bucketing,
+        is_small_change: bool,
+    ) -> DataFrame:
+        """The new content of the touched buckets, arranged so that each is written to few files."""
+        bucket = f"{bucketing.of(self.key)} AS bucket"
+
+        def merged_into(target: DataFrame | None) -> DataFrame:
+            rows = merge_rows(target, delta, self.key, self._version, compared).selectExpr("*", bucket)
+            # Unlike a repartition, a rebalance spreads a large bucket over many tasks.
+            return rows.hint("rebalance", "bucket") if bucketing.bucket_count > 1 else rows
+
+        if stored is None or bucketing.bucket_count == 1 or not is_small_change:
+            return merged_into(stored)
+        # The stored rows that the delta doesn't name go from file to file without a shuffle.
+        keys = F.broadcast(delta.select(self.key))
+        bystanders = _as_kept(stored.join(keys, self.key, "left_anti")).selectExpr("*", bucket)
+        return merged_into(stored.join(keys, self.key, "left_semi")).unionByName(bystanders)
+
+    def _write(self, merged: DataFrame, target: Location) -> UpsertCounts:
         from_delta = f"{ACTION_COLUMN} <> '{KEPT}'"
         measures = named(
             rows_read=f"count_if({from_delta})",
@@ -178,19 +226,9 @@ class KeyedTable:
         # Counted in the writing stage, where a task that runs again after a failure counts once.
         observation = Observation()
         writer = merged.observe(observation, *measures).write.option("compression", COMPRESSION)
-        writer.partitionBy("bucket").parquet((self.folder / write).path)
+        writer.partitionBy("bucket").parquet(target.path)
         return UpsertCounts(**observation.get)
 
 
-@dataclass(frozen=True)
-class PendingUpsert:
-    """An upsert that has been written: the states on either side, and the buckets that differ."""
-
-    before: Snapshot
-    after: Snapshot
-    buckets: Sequence[str]
-    counts: UpsertCounts
-
-    @property
-    def has_changes(self) -> bool:
-        return self.counts.inserted + self.counts.updated > 0
+def _as_kept(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"'{KEPT}' AS {ACTION_COLUMN}")

@@ -50,6 +50,7 @@ class TableFolder:
 
     def replace(self, name: str, table: DataFrame) -> None:
         """Store a table in place of its earlier build, all years included."""
+        self._claim(name)
         self._writer(table, "static").parquet((self.root / name).path)
         (self.root / name / _SCHEMA_FILE).create_text(table.schema.json())
 
@@ -75,6 +76,14 @@ class TableFolder:
         else:
             self.replace(name, rows)
 
+    def _claim(self, name: str) -> None:
+        """Note that a table's folder is this class's own, so that a wrong root can't cost anyone their files."""
+        claim = self.root / "_tables" / name
+        if not claim.exists():
+            if (self.root / name).exists():
+                raise FileExistsError(f"{self.root / name} wasn't written by this library, and won't be replaced")
+            claim.create_text("")
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(json.loads((self.root / name / _SCHEMA_FILE).read_text()))
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from quotelake.concurrency import run_concurrently
 from quotelake.functions.numbers import MONEY, MONEY_TOTAL, money
-from quotelake.operators.joins import lookup, with_rollup
+from quotelake.operators.joins import keep_keys, with_rollup
 from quotelake.sources.keyed_table import KeyedTable
 from quotelake.sources.location import Location
 from quotelake.sources.schemas import source_columns
@@ -51,7 +51,8 @@ class BalanceStream:
             lambda: self._instalments.prepare(versions.where("NOT is_payment"), BY_VERSION),
             lambda: self._payments.prepare(versions.where("is_payment"), BY_VERSION),
         )
-        if not (of_instalments.has_changes or of_payments.has_changes):
+        most_affected = of_instalments.counts.changed + of_payments.counts.changed + of_payments.counts.updated
+        if not most_affected:
             return
         affected = union_all(
             [
@@ -60,8 +61,8 @@ class BalanceStream:
                 self._payments.replaced_rows(of_payments).select("instalment_id"),
             ]
         ).distinct()
-        instalments = self._instalments.read(of_instalments.after).join(affected.toDF("id"), "id", "left_semi")
-        payments = lookup(self._payments.read(of_payments.after), affected, "instalment_id", "left_semi")
+        instalments = keep_keys(self._instalments.read(of_instalments.after), affected.toDF("id"), most_affected)
+        payments = keep_keys(self._payments.read(of_payments.after), affected, most_affected)
         self._balances.upsert(_balances(instalments, payments))
         self._instalments.commit(of_instalments)
         self._payments.commit(of_payments)

@@ -39,7 +39,7 @@ class FunnelStream:
 
     def apply_batch(self, versions: DataFrame, batch_id: int) -> None:
         upsert = self._quotes.prepare(versions, BY_VERSION)
-        if not upsert.has_changes:
+        if not upsert.counts.changed:
             return
         terms = [
             self._totals_of(upsert.before),

@@ -4,6 +4,7 @@ import math
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from quotelake.sources.schemas import TABLE_NAMES
 
@@ -16,6 +17,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after the frame has been collected, the one that adaptive execution ended with."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact = [position for position, column in enumerate(table.schema) if not pa.types.is_floating(column.type)]
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)

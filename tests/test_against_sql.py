@@ -1,11 +1,14 @@
 """Every query against its plain SQL: on the sample tables, on awkward ones, and on none."""
 
+import re
+
 import pytest
 
 from quotelake.plain_sql import PlainSql
 from quotelake.query_index import named_queries
-from tests.support.comparison import assert_same_rows, run_sql
+from tests.support.comparison import assert_same_rows, plan_of, run_sql
 
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|Python|Pandas")
 STATEMENTS = PlainSql()
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in STATEMENTS]
@@ -18,7 +21,9 @@ ROWS_EVEN_WITHOUT_DATA = [
 
 
 def compare(spark, name, export):
-    assert_same_rows(QUERIES[name](spark, export).toArrow(), run_sql(STATEMENTS.statement(name), export))
+    result = QUERIES[name](spark, export)
+    assert_same_rows(result.toArrow(), run_sql(STATEMENTS.statement(name), export))
+    assert not UNSCALABLE_STEPS.search(plan_of(result))
 
 
 @pytest.mark.parametrize("name", STATED)

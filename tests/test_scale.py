@@ -6,19 +6,16 @@ import pytest
 
 from quotelake.lake import open_silver
 from quotelake.operators.ordering import ordered_slices
+from quotelake.plans.customers import with_canonical_id
 from quotelake.plans.facts import fact_follow_ups
 from quotelake.query_index import named_queries
 from quotelake.sources.feeds import TableSource
 from quotelake.sources.tables import read_source_files
+from tests.support.comparison import plan_of
 
 QUERIES = named_queries()
 
 
-def plan_of(frame):
-    """The physical plan; after the frame has been collected, the one that adaptive execution ended with."""
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def executed_plan_of(frame):
     frame.collect()
     return plan_of(frame).split("== Initial Plan ==")[0]
@@ -40,15 +37,15 @@ def as_if_large(settings):
     )
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if "jobs" not in query.__module__])
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(spark, clean_export, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan_of(QUERIES[name](spark, clean_export)))
-
-
 def test_a_hot_parent_is_split_over_several_tasks(spark, odd_export, as_if_large):
     assert "SortMergeJoin(skew=true)" in executed_plan_of(fact_follow_ups(open_silver(spark, odd_export)))
 
 
+def test_a_walk_in_name_is_split_over_several_tasks(spark, as_if_large):
+    customers = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 'walk-in', string(id)) AS normalized_name")
+    assert "SortMergeJoin(skew=true)" in executed_plan_of(with_canonical_id(customers))
+
+
 def test_a_hot_key_is_sliced_evenly_even_within_one_instant(spark, as_if_large):
     rows = spark.range(8000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key", "0 AS instant")
     sizes = ordered_slices(rows, "key", ["instant", "id"]).groupBy("key", "slice_no").count()

@@ -1,9 +1,11 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import types as T
 
+from quotelake.sources import keyed_table
 from quotelake.sources.control import Journal, Marks
 from quotelake.sources.keyed_table import Bucketing, KeyedTable, UpsertCounts
 from quotelake.sources.load_history import LoadHistory
@@ -54,21 +56,40 @@ def test_marks_are_kept_per_table_and_can_be_dropped(folder):
 
 
 def test_upsert_rewrites_only_the_buckets_that_it_touches(spark, folder):
-    table = KeyedTable(folder, NOTES, bucketing=Bucketing(ids_per_block=10, bucket_count=4))
+    table = KeyedTable(folder, NOTES, bucketing=Bucketing(ids_per_block=10, bucket_count=8))
     table.upsert(notes(spark, *((key, 1, "old") for key in range(-5, 45))))
     files_before = set(table.read().inputFiles())
 
-    upsert = KeyedTable(folder, NOTES).upsert(notes(spark, (3, 2, "new"), (4, 0, "stale"), (47, 3, "new")))
+    upsert = KeyedTable(folder, NOTES).upsert(notes(spark, (3, 2, "new"), (4, 0, "stale"), (87, 3, "new")))
 
     assert upsert.counts == UpsertCounts(rows_read=3, inserted=1, updated=1, highest_version=3)
     assert upsert.after.row_count == 51
     actions = by_key(table.read_with_actions(upsert), "id", "merge_action", "note")
-    changes = {3: ("update", "new"), 4: ("stale", "old"), 47: ("insert", "new")}
+    changes = {3: ("update", "new"), 4: ("stale", "old"), 87: ("insert", "new")}
     assert actions == dict.fromkeys(range(-5, 45), ("kept", "old")) | changes
     assert {Path(file).parent.name for file in files_before ^ set(table.read().inputFiles())} == {"bucket=0"}
     assert [Path(path).name for path in table.superseded_folders()] == ["bucket=0"]
 
 
+def test_a_growing_table_gets_more_buckets_and_keeps_every_row(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 5)
+    table = KeyedTable(folder, NOTES, bucketing=Bucketing(ids_per_block=8))
+    rng, expected, bucket_counts = random.Random(3), {}, []
+    for version, size in enumerate([6, 20, 4, 40, 9]):
+        keys = rng.sample([*range(-10, 60), 2**62], size)
+        upsert = table.upsert(notes(spark, *((key, version, None) for key in keys)))
+        replaced = by_key(table.replaced_rows(upsert), "id", "row_version")
+        assert replaced == {key: expected[key] for key in keys if key in expected}
+        expected |= dict.fromkeys(keys, version)
+        bucket_counts.append(upsert.after.bucketing.bucket_count)
+    assert by_key(table.read(), "id", "row_version") == expected
+    assert (table.snapshot().row_count, bucket_counts) == (len(expected), [1, 4, 4, 16, 16])
+
+
+def test_buckets_stay_bounded_in_number():
+    assert Bucketing().grown_for(10**12) == Bucketing(ids_per_block=2**28, bucket_count=4096)
+
+
 def test_an_upsert_is_invisible_until_committed_and_a_rival_fails(spark, folder):
     table = KeyedTable(folder, NOTES)
     table.upsert(notes(spark, (1, 1, "first")))
@@ -110,6 +131,13 @@ def test_table_folder_replaces_whole_tables_or_single_years(spark, folder):
     assert store.years("fact") == {2026}
 
 
+def test_table_folder_never_replaces_what_it_did_not_write(spark, folder):
+    (folder / "letters" / "letter.txt").create_text("keep me")
+    with pytest.raises(FileExistsError):
+        TableFolder(folder).replace("letters", notes(spark))
+    assert (folder / "letters" / "letter.txt").read_text() == "keep me"
+
+
 def test_scratch_lies_in_the_configured_checkpoint_folder(spark, settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     settings({"spark.checkpoint.dir": str(tmp_path)})
