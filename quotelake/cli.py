@@ -4,6 +4,7 @@ A job prints its report as JSON, and exits with 1 if its checks failed.
 """
 
 import inspect
+import logging
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -24,7 +25,7 @@ from quotelake.lake import Lake
 from quotelake.plans.current import current_tables
 from quotelake.quality.catalogue import AUDITS
 from quotelake.query_index import named_queries
-from quotelake.session import build_session
+from quotelake.session import build_session, size_shuffles
 from quotelake.settings.bands import load_acceptance_bands, load_service_levels
 from quotelake.sources.control import to_json
 from quotelake.sources.database import Database, DatabaseSource
@@ -203,6 +204,7 @@ def queries(spark: SparkSession, options: Namespace) -> Outcome:
 
 
 _OPTIONS = {
+    "--conf": dict(type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"),
     "--lake": dict(required=True, help="root folder of the lake"),
     "--source": dict(required=True, help="folder of exported tables, or a JDBC URL"),
     "--source-properties": dict(metavar="FILE", help="name=value lines for the connection, such as credentials"),
@@ -259,7 +261,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="quotelake", description=__doc__)
-    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="Spark setting")
+    parser.add_argument("--conf", **_OPTIONS["--conf"])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, option_names in _COMMANDS.items():
         name = command.__name__.replace("_", "-")
@@ -270,10 +272,22 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _start_session(options: Namespace) -> SparkSession:
+    """A session whose shuffles fit the largest input that the command names."""
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session(f"quotelake {options.command.__name__}", dict(options.conf))
+    given = vars(options)
+    paths = [given.get("source"), given.get("folder"), given.get("lake") and f"{options.lake}/bronze"]
+    inputs = [Location(spark, path) for path in paths if path and not path.startswith("jdbc:")]
+    size_shuffles(spark, max((place.size() for place in inputs if place.exists()), default=0))
+    return spark
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command, in a new session unless one is given, and return its exit code."""
     options = build_parser().parse_args(arguments)
-    spark = spark or build_session(f"quotelake {options.command.__name__}", dict(options.conf))
+    spark = spark or _start_session(options)
     started = time.perf_counter()
     succeeded, report = options.command(spark, options)
     if report is not None:

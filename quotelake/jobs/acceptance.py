@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from quotelake.concurrency import map_concurrently
 from quotelake.jobs.runs import Run
 from quotelake.lake import Lake
+from quotelake.plans.current import Current
 from quotelake.quality.acceptance import FAMILIES, check_family
 from quotelake.quality.profile import PROFILED_CHILDREN, stored_profile
 from quotelake.settings.bands import AcceptanceBand
 from quotelake.sources.control import Record
-from quotelake.sources.tables import Tables, collect_report
+from quotelake.sources.tables import collect_report
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class AcceptanceReport:
     approved: bool
 
 
-def run_acceptance(lake: Lake, target: str, current: Tables, bands: Sequence[AcceptanceBand]) -> AcceptanceReport:
+def run_acceptance(lake: Lake, target: str, current: Current, bands: Sequence[AcceptanceBand]) -> AcceptanceReport:
     """Check the ``current`` rows of a target against the bands, and store the report in the lake."""
     run = Run()
     families = list(dict.fromkeys(band.family for band in bands))

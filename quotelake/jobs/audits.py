@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from quotelake.functions.columns import named
 from quotelake.jobs.runs import Run, with_titles
 from quotelake.lake import Lake
+from quotelake.plans.current import Current
 from quotelake.quality.catalogue import AUDITS, FINDINGS
 from quotelake.quality.evaluation import INDICATORS, compare_indicators, evaluate_model
 from quotelake.quality.findings import site_work
@@ -28,7 +29,7 @@ def _evidence_table(finding_no: int) -> str:
     return f"evidence_{FINDINGS[finding_no].evidence.__name__}"
 
 
-def run_audit(lake: Lake, name: str, current: Tables) -> DataFrame:
+def run_audit(lake: Lake, name: str, current: Current) -> DataFrame:
     """Store one of the :data:`AUDITS` under ``reports/audit_<name>``, and return its metrics.
 
     The report holds the metrics and each finding's evidence as tables, and a Markdown summary that

@@ -8,6 +8,7 @@ from quotelake.concurrency import map_concurrently
 from quotelake.functions.columns import literal
 from quotelake.jobs.runs import Run
 from quotelake.lake import Lake
+from quotelake.operators.measures import count_ids
 from quotelake.sources.load_history import LOAD_COLUMN
 from quotelake.sources.tables import Tables
 
@@ -74,19 +75,18 @@ def write_load(lake: Lake, name: str, staged: DataFrame, run: Run, catch_up: boo
         history.append(run.id, delta.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()})" for c in declared)))
         loads.append(run.id)
 
-    written_now = f"count_if({LOAD_COLUMN} = {literal(run.id)})"
-    bronze_rows, bronze_ids, written = history.read(loads).selectExpr("count(*)", "count(DISTINCT id)", written_now).first()
-    if written != rows_read:
-        raise RuntimeError(f"bronze load {run.id} of {name} read {rows_read} rows but holds {written}")
+    stored = count_ids(history.read(loads), written=f"{LOAD_COLUMN} = {literal(run.id)}").first()
+    if stored.written != rows_read:
+        raise RuntimeError(f"bronze load {run.id} of {name} read {rows_read} rows but holds {stored.written}")
     return BronzeLoad(
         table_name=name,
-        rows_written=written,
+        rows_written=stored.written,
         mark_before=mark or 0,
         mark_after=(highest if new_rows else mark) or 0,
         mark_moves=new_rows > 0,
         staged_rows=staged_rows,
         load_count=len(loads),
-        bronze_rows=bronze_rows,
-        bronze_ids=bronze_ids,
-        ok=bronze_rows >= staged_rows and bronze_ids == staged_rows,
+        bronze_rows=stored.row_count,
+        bronze_ids=stored.id_count,
+        ok=stored.row_count >= staged_rows and stored.id_count == staged_rows,
     )

@@ -26,7 +26,7 @@ from quotelake.quality.evaluation import EVALUATED_TABLES, INDICATOR_TABLES
 from quotelake.settings.bands import load_acceptance_bands
 from quotelake.sources.feeds import TableSource
 from quotelake.sources.location import new_scratch, temporary_scratch
-from quotelake.sources.tables import Tables, literal_frame, record_frame
+from quotelake.sources.tables import LazyTables, Tables, literal_frame, record_frame
 from quotelake.sources.warehouses import FolderWarehouse
 
 
@@ -65,7 +65,7 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """A silver build with the export as its history: rows before and after per table, and the verdict."""
     with throwaway_lake(spark) as lake:
-        report = build_silver(lake, open_versions(spark, folder))
+        report = build_silver(lake, open_current(spark, folder))
     schema = "table_name string, treatment string, bronze_rows bigint, current_rows bigint, silver_rows bigint"
     return record_frame(spark, report.tables, schema).withColumn("approved", F.lit(report.approved))
 

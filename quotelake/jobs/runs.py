@@ -1,11 +1,14 @@
 """What every job records about a run."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from quotelake.sources.control import Journal, Record, utc_now
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -20,7 +23,9 @@ class Run:
 
     def record(self, manifests: Journal, **details: object) -> None:
         """Store the run's manifest: its id, start and end, and the job's own ``details``."""
-        manifests.append({"run_id": self.id, "started_at": self.started_at, "finished_at": utc_now(), **details})
+        finished_at = utc_now()
+        manifests.append({"run_id": self.id, "started_at": self.started_at, "finished_at": finished_at, **details})
+        log.info("run %s took %s; its manifest is in %s", self.id, finished_at - self.started_at, manifests.folder)
 
 
 def with_titles(results: Iterable[Record], number: str, titles: Mapping[int, str]) -> list[Record]:

@@ -6,11 +6,14 @@
     <root>/gold/<table>/[fact_year=*/]   the star schema
     <root>/reports/<report>/<table>/     audits and evaluations
     <root>/<area>/_control/              marks, logs and manifests
+
+A query's ``folder`` is either such a lake, whose stored layers are then read, or an export of the
+source tables, from which the layers are derived on the fly.
 """
 
 from pyspark.sql import SparkSession
 
-from quotelake.plans.current import current_tables
+from quotelake.plans.current import Current, current_tables
 from quotelake.plans.silver import DerivedSilver, Silver
 from quotelake.plans.star import derive_star
 from quotelake.sources.control import Journal, Marks
@@ -47,17 +50,18 @@ class Lake:
         """One record per run of a job."""
         return Journal(self.root / area / "_control" / job)
 
-    def staged(self) -> Tables:
+    def staged(self) -> Current:
         """The staged tables."""
-        return LazyTables(TABLE_NAMES, lambda name: self.staging_table(name).read())
+        tables = LazyTables(TABLE_NAMES, lambda name: self.staging_table(name).read())
+        return Current(tables, lambda name: tables[name])
 
     def bronze_versions(self) -> Tables:
         """Every row in bronze."""
         return LazyTables(TABLE_NAMES, lambda name: self.bronze_history(name).read())
 
-    def bronze_current(self) -> Tables:
+    def bronze_current(self) -> Current:
         """Bronze with each id once, at its highest version."""
-        return LazyTables(TABLE_NAMES, lambda name: self.bronze_history(name).current().drop(LOAD_COLUMN))
+        return Current(self.bronze_versions(), lambda name: self.bronze_history(name).current().drop(LOAD_COLUMN))
 
     def stored_silver(self) -> Silver:
         return Silver(self.silver.names(), self.silver.read)
@@ -72,20 +76,15 @@ class Lake:
         return (self.root / layer).exists()
 
 
-# A query's ``folder`` is either a lake, whose stored layers are then read, or an export of the source
-# tables, from which the layers are derived on the fly.
+def open_current(spark: SparkSession, folder: str) -> Current:
+    """The current rows in a lake or an export."""
+    lake = Lake(spark, folder)
+    return lake.bronze_current() if lake.has("bronze") else current_tables(read_source_files(spark, folder))
 
 
 def open_versions(spark: SparkSession, folder: str) -> Tables:
     """Every row version in a lake or an export."""
-    lake = Lake(spark, folder)
-    return lake.bronze_versions() if lake.has("bronze") else read_source_files(spark, folder)
-
-
-def open_current(spark: SparkSession, folder: str) -> Tables:
-    """The current rows in a lake or an export."""
-    lake = Lake(spark, folder)
-    return lake.bronze_current() if lake.has("bronze") else current_tables(read_source_files(spark, folder))
+    return open_current(spark, folder).versions
 
 
 def open_silver(spark: SparkSession, folder: str) -> Silver:

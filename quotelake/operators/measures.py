@@ -1,10 +1,10 @@
 """Many measurements from one pass over a table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from quotelake.functions.columns import literal
+from quotelake.functions.columns import literal, named
 
 
 def measure_rows(
@@ -16,3 +16,17 @@ def measure_rows(
     """
     pairs = ", ".join(f"{literal(name)}, CAST({sql} AS {value_type})" for name, sql in aggregates.items())
     return rows.selectExpr(f"stack({len(aggregates)}, {pairs}) AS ({label}, {value})")
+
+
+def count_ids(versions: DataFrame, groups: Sequence[str] = (), **conditions: str) -> DataFrame:
+    """``row_count``, the exact number of distinct ids as ``id_count``, and the rows that meet each condition.
+
+    Ids are counted as bits of 64-bit words. The source numbers them consecutively, so a task shuffles
+    up to 64 times fewer rows than for a distinct count, and never more.
+    """
+    counts = {"row_count": "count(*)"} | {name: f"count_if({condition})" for name, condition in conditions.items()}
+    words = versions.groupBy(*groups, *named(word="shiftright(id, 6)")).agg(
+        *named(bits="bit_or(shiftleft(1L, CAST(id & 63 AS INT)))", **counts)
+    )
+    totals = {name: f"coalesce(sum({name}), 0)" for name in counts}
+    return words.groupBy(*groups).agg(*named(id_count="coalesce(sum(bit_count(bits)), 0)", **totals))

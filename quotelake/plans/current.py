@@ -1,15 +1,36 @@
 """The current state of the source, and the clock that goes with it."""
 
+from __future__ import annotations
+
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 
 from quotelake.functions.columns import literal
+from quotelake.operators.measures import count_ids
 from quotelake.operators.versions import current_rows
 from quotelake.sources.tables import LazyTables, Tables
 
 
-def current_tables(versions: Tables) -> Tables:
+class Current(LazyTables):
+    """Tables with each id once, together with the ``versions`` that they were reduced from."""
+
+    def __init__(self, versions: Tables, open_current: Callable[[str], DataFrame]):
+        super().__init__(versions, open_current)
+        self.versions = versions
+
+    def id_count(self, name: str) -> DataFrame:
+        """One row with a table's ``id_count``. Counting needs no choice between versions, so none is made."""
+        return count_ids(self.versions[name])
+
+    def overlaid(self, stored: Tables) -> Current:
+        """The same tables, but read from ``stored`` where that has them."""
+        return Current(self.versions, lambda name: stored[name] if name in stored else self[name])
+
+
+def current_tables(versions: Tables) -> Current:
     """Every table with each id once, at its highest version."""
-    return LazyTables(versions, lambda name: current_rows(versions[name]))
+    return Current(versions, lambda name: current_rows(versions[name]))
 
 
 def registry_rows(tables: Tables, kind: str) -> DataFrame:

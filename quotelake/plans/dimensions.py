@@ -41,9 +41,10 @@ def dim_customer(silver: Silver) -> DataFrame:
     quotes = silver.quotes().where("in_scope")
     records = with_child_count(silver.named_customers(), quotes, "customer_id", "quote_count")
     attributes = "id, full_name, person_type, registered_at, unit_id, channel_id, referrer_id, partner_id"
+    oldest = f"min_by(struct({attributes}), id)"
     canonical = (
         records.groupBy("normalized_name")
-        .agg(*named(oldest=f"min_by(struct({attributes}), id)", record_count="count(*)", quote_count="sum(quote_count)"))
+        .agg(*named(oldest=oldest, record_count="count(*)", quote_count="sum(quote_count)"))
         .selectExpr("oldest.*", "record_count", "quote_count")
     )
     placed = with_main_address(canonical, silver["customer_addresses"])

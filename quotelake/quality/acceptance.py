@@ -17,7 +17,7 @@ from quotelake.functions.numbers import ratio, share
 from quotelake.operators.joins import lookup, with_rollup
 from quotelake.operators.measures import measure_rows
 from quotelake.operators.percentiles import exact_percentiles
-from quotelake.plans.current import business_time, registry_rows
+from quotelake.plans.current import Current, business_time, registry_rows
 from quotelake.quality.profile import DIFFERS_FROM_ITEMS, PROFILED_CHILDREN, profiled_quotes
 from quotelake.settings.bands import ALL_YEARS, AcceptanceBand
 from quotelake.sources.tables import Tables, literal_frame, union_all
@@ -62,14 +62,14 @@ def measure_yearly(quotes: DataFrame, /, **aggregates: str) -> DataFrame:
     )
 
 
-def measure_volume(current: Tables) -> DataFrame:
+def measure_volume(current: Current) -> DataFrame:
     """Quotes and active sellers per year, and the sizes of the two largest tables."""
     quotes = current["quote_headers"].where(IN_SCOPE)
     return union_all(
         [
             measure_yearly(quotes, quotes="count(*)", sellers="count(DISTINCT seller_id)"),
-            _overall(current["quote_items"], items="count(*)"),
-            _overall(current["quote_audit"], audit_rows="count(*)"),
+            _overall(current.id_count("quote_items"), items="max(id_count)"),
+            _overall(current.id_count("quote_audit"), audit_rows="max(id_count)"),
         ]
     )
 
@@ -187,6 +187,6 @@ def judge(measurements: DataFrame, bands: Sequence[AcceptanceBand]) -> DataFrame
     )
 
 
-def check_family(current: Tables, family: str, bands: Sequence[AcceptanceBand]) -> DataFrame:
+def check_family(current: Current, family: str, bands: Sequence[AcceptanceBand]) -> DataFrame:
     """The checks of one family."""
     return judge(FAMILIES[family](current), [band for band in bands if band.family == family])

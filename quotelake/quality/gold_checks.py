@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from quotelake.domain import IS_OPEN, IS_WON, LOST_GROUP, OPEN_GROUP, PHASE_GROUP, UNKNOWN_KEY, WON_GROUP
-from quotelake.functions.columns import literal, named, one_of
+from quotelake.functions.columns import named, one_of
 from quotelake.functions.numbers import MONEY_TOTAL, total
 from quotelake.operators.joins import with_rollup
 from quotelake.operators.measures import measure_rows
@@ -136,7 +136,7 @@ def check_conversion(star: Tables, bands: Sequence[AcceptanceBand]) -> DataFrame
 
 
 def position_vs_headers(silver: Silver) -> DataFrame:
-    """Per phase group, the quotes that their trail puts there on the business date, and those that their header does."""
+    """Per phase group, the quotes that are there on the business date by their trail, and by their header."""
     quotes = silver.quotes()
     elapsed = silver["quote_phases"].withColumn("today", business_date(quotes)).where("to_date(entered_at) <= today")
     placed = with_rollup(
@@ -147,7 +147,10 @@ def position_vs_headers(silver: Silver) -> DataFrame:
         for group in (OPEN_GROUP, WON_GROUP, LOST_GROUP)
     }
     return measure_rows(placed, counts, "phase_group", "counts", "ARRAY<BIGINT>").selectExpr(
-        "phase_group", "counts[0] AS position_count", "counts[1] AS current_count", "counts[0] - counts[1] AS difference"
+        "phase_group",
+        "counts[0] AS position_count",
+        "counts[1] AS current_count",
+        "counts[0] - counts[1] AS difference",
     )
 
 

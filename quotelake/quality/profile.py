@@ -3,7 +3,6 @@
 This is deliberately separate from the silver rules: it shows the source before any cleaning.
 """
 
-from collections import ChainMap
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from quotelake.domain import ITEM_TOLERANCE
 from quotelake.operators.joins import with_rollup
+from quotelake.plans.current import Current
 from quotelake.sources.location import temporary_scratch
 from quotelake.sources.table_folder import TableFolder
 from quotelake.sources.tables import Tables
@@ -45,10 +45,10 @@ def profiled_quotes(current: Tables, *children: str) -> DataFrame:
 
 
 @contextmanager
-def stored_profile(current: Tables, *children: str) -> Iterator[Tables]:
+def stored_profile(current: Current, *children: str) -> Iterator[Current]:
     """The same tables with the quotes profiled once and stored, for a block that measures them many times."""
     quotes = profiled_quotes(current, *children)
     with temporary_scratch(quotes.sparkSession, "profile") as scratch:
         store = TableFolder(scratch)
         store.replace("quote_headers", quotes)
-        yield ChainMap(store.tables(), current)
+        yield current.overlaid(store.tables())

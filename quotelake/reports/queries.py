@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.lake import open_silver
 from quotelake.reports import estimates, finance, funnel, lineage, sales, win_score
 from quotelake.settings.bands import load_service_levels
+from quotelake.sources.location import new_scratch
 
 REVIEW_YEAR = 2026
 TRAINING_CUTOFF = datetime(2025, 1, 1)
@@ -141,9 +142,9 @@ def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def quote_win_score(spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """The chance of winning each newer quote, learnt from the older closed ones."""
-    return win_score.score_quotes(open_silver(spark, folder), cutoff)
+    return win_score.publish_scores(open_silver(spark, folder), cutoff, new_scratch(spark, "scores")).read("scores")
 
 
 def win_score_quality(spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """How well the win scores rank the newer quotes that have closed since."""
-    return win_score.ranking_quality(quote_win_score(spark, folder, cutoff))
+    return win_score.ranking_quality(win_score.score_quotes(open_silver(spark, folder), cutoff))

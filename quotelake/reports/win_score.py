@@ -1,5 +1,6 @@
 """How likely a quote is to be won, learnt from the closed quotes before it."""
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -14,7 +15,11 @@ from quotelake.functions.keys import member_key
 from quotelake.functions.numbers import ratio
 from quotelake.plans.silver import Silver
 from quotelake.reports.cuts import quotes_in_scope
-from quotelake.sources.location import new_scratch
+from quotelake.sources.control import Journal
+from quotelake.sources.location import Location, new_scratch
+from quotelake.sources.table_folder import TableFolder
+
+log = logging.getLogger(__name__)
 
 _CATEGORIES = ("unit_id", "seller_id", "channel_id", "designer_id")
 _HASH_SLOTS = 2**15
@@ -88,3 +93,13 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
             brier_score=ratio("sum(error)", "sum(won + lost)"),
         )
     )
+
+
+def publish_scores(silver: Silver, cutoff: datetime, folder: Location) -> TableFolder:
+    """Store the ``scores`` table in a folder, and add its ranking quality to the history that is kept there."""
+    tables = TableFolder(folder)
+    tables.replace("scores", score_quotes(silver, cutoff))
+    quality = ranking_quality(tables.read("scores")).first().asDict()
+    Journal(folder / "_quality").append({"cutoff": cutoff, **quality})
+    log.info("win scores on the quotes closed since %s: %s", cutoff, quality)
+    return tables

@@ -1,5 +1,6 @@
 """A Spark session for the command line. The library itself works with whichever session it is given."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,25 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Compressed Parquet grows about eightfold as rows in memory, so this much of it sorts in a task without spilling.
+_STORED_BYTES_PER_PARTITION = 32 * 2**20
+_MOST_PARTITIONS = 200_000
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Start shuffles with enough partitions for this much input, unless that number was set by hand.
+
+    Adaptive execution merges partitions that turn out small, but it can't split those of a sort or
+    an aggregation, so too few is the costly mistake.
+    """
+    needed = min(math.ceil(stored_bytes / _STORED_BYTES_PER_PARTITION), _MOST_PARTITIONS)
+    is_unset = spark.conf.get(_INITIAL_PARTITIONS, None) is None
+    if is_unset and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)

@@ -7,6 +7,7 @@ after an upsert, never between, and untouched buckets are neither read nor writt
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -23,6 +24,8 @@ from quotelake.sources.location import Location
 from quotelake.sources.table_folder import COMPRESSION
 from quotelake.sources.tables import literal_frame
 
+log = logging.getLogger(__name__)
+
 MAX_BUCKETS = 4096
 _GROWTH = 4
 
@@ -172,6 +175,7 @@ class KeyedTable:
         """Publish a prepared upsert, together with ``notes``, in one atomic step."""
         if upsert.counts.changed:
             self._commits.append(replace(upsert.after, notes=notes), after=upsert.before.number)
+        log.info("%s: %d rows inserted, %d updated", self.folder, upsert.counts.inserted, upsert.counts.updated)
 
     def clear(self) -> None:
         """Publish the table as empty."""

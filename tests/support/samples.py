@@ -29,6 +29,7 @@ _EDGE_TIMES = (
     *("2025-01-01", "2025-06-30 18:00", "2025-06-30 18:00:00.5", "2025-08-01", "2026-03-08 02:30", "2026-08-30 18:00"),
     *("2026-09-01 09:00", "2026-09-04 18:00"),
 )
+_NEAR_PLACEHOLDER = ("1900-01-01", "1899-12-31", "1900-01-02")
 _SUBTYPES = {
     "unit": (None,),
     "staff": ("VENDEDOR", "VENDEDOR", "SUPERVISOR", "PROJETISTA_3D", "MEDIDOR"),
@@ -93,7 +94,7 @@ def odd_source(seed: int = 7) -> dict[str, Rows]:
         "commission_type": pick("VENDEDOR", "PARCEIRO", "3D", "SUPERVISOR", "vendedor"),
         "competence": pick("2024-02", "2019-12", "2026-09", "2024-13", "2024-2", "02/2024", "2024-02\n", " 2024-02"),
         "entered_at": lambda: moment() if rng.random() < 0.9 else rng.choice(("2026-09-04 23:00", "2028-03-01")),
-        "finished_at": lambda: moment() if rng.random() < 0.8 else rng.choice(("1900-01-01", "1899-12-31", "1900-01-02")),
+        "finished_at": lambda: moment() if rng.random() < 0.8 else rng.choice(_NEAR_PLACEHOLDER),
         "loaded_at": pick("2025-01-01 02:00", "2025-09-01 02:00", "2026-01-01", "2026-03-01 02:00"),
     }
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from quotelake.operators.chains import trace_roots
+from quotelake.operators.measures import count_ids
 from quotelake.operators.merge import merge_rows
 from quotelake.operators.percentiles import exact_percentiles
 from quotelake.operators.versions import current_rows
@@ -15,7 +16,8 @@ VERSIONS = "id bigint, row_version bigint, note string"
 
 
 def test_the_current_row_is_the_highest_version_whole(spark):
-    versions = literal_frame(spark, [(1, 5, "old"), (1, 9, None), (1, 9, None), (1, 7, "late"), (2, -3, "only")], VERSIONS)
+    rows = [(1, 5, "old"), (1, 9, None), (1, 9, None), (1, 7, "late"), (2, -3, "only")]
+    versions = literal_frame(spark, rows, VERSIONS)
     assert by_key(current_rows(versions), "id", "row_version", "note") == {1: (9, None), 2: (-3, "only")}
 
 
@@ -37,6 +39,12 @@ def test_merge_is_null_safe_and_repeatable(spark):
     assert set(by_key(again, "id", "merge_action").values()) == {"kept", "stale", "unchanged"}
 
 
+def test_ids_are_counted_exactly_over_their_whole_range(spark):
+    ids = [*range(-130, 130), *range(0, 200, 7), 2**63 - 1, -(2**63), 2**40, 2**40]
+    counted = count_ids(literal_frame(spark, zip(ids), "id bigint"), negative="id < 0").first()
+    assert counted.asDict() == {"id_count": len(set(ids)), "row_count": len(ids), "negative": 131}
+
+
 def test_percentiles_equal_those_of_a_full_sort(spark):
     rng = random.Random(1)
     series = {

@@ -100,7 +100,8 @@ def test_silver_exits_with_one_unless_approved(spark, command, lake):
     lake.bronze_history("quote_headers").append("1", frame(spark, "quote_headers", [dict(phase=6)]))
     code, report = command("silver", "--lake", lake.root)
     assert code == 1
-    assert [check["title"] for check in report["checks"] if not check["ok"]] == ["every closed quote has a closing date"]
+    failed = [check["title"] for check in report["checks"] if not check["ok"]]
+    assert failed == ["every closed quote has a closing date"]
 
 
 def test_a_query_takes_parameters_and_writes_its_result(spark, command, refreshed, tmp_path):

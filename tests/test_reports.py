@@ -30,7 +30,8 @@ def roc_area(scores, is_won):
 
 
 def test_service_levels_include_their_upper_limit_and_leave_out_zero(spark):
-    quotes = closed_quotes(2021, 1, 9) + closed_quotes(2022, 1, 8) + closed_quotes(2023, 2, 3) + closed_quotes(2024, 0, 2)
+    outcomes = {2021: (1, 9), 2022: (1, 8), 2023: (2, 3), 2024: (0, 2)}
+    quotes = [quote for year, counts in outcomes.items() for quote in closed_quotes(year, *counts)]
     silver, levels = silver_of(spark, quote_headers=quotes), load_service_levels()
     banded = {2021: (Decimal("10.0"), "Crítico"), 2022: (Decimal("11.1"), "Ruim"), 2023: (Decimal("40.0"), "Boa")}
     columns = ("registered_year", "conversion_pct", "conversion_band")
@@ -40,7 +41,8 @@ def test_service_levels_include_their_upper_limit_and_leave_out_zero(spark):
 
 def test_service_levels_are_edited_as_rows(spark, clean_export, tmp_path):
     levels = tmp_path / "levels.csv"
-    levels.write_text("rate,title,above,up_to\nCONVERSAO,It's fine,0,50.5\nCONVERSAO,Great,50.5,100\nPERDA,Any,-1,100\n")
+    rows = ["rate,title,above,up_to", "CONVERSAO,It's fine,0,50.5", "CONVERSAO,Great,50.5,100", "PERDA,Any,-1,100"]
+    levels.write_text("\n".join(rows))
     result = queries.conversion_sla_by_year(spark, clean_export, str(levels))
     assert by_key(result, "registered_year", "conversion_band") == {2024: "It's fine", 2025: "Great"}
 

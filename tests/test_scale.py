@@ -9,6 +9,7 @@ from quotelake.operators.ordering import ordered_slices
 from quotelake.plans.customers import with_canonical_id
 from quotelake.plans.facts import fact_follow_ups
 from quotelake.query_index import named_queries
+from quotelake.session import size_shuffles
 from quotelake.sources.feeds import TableSource
 from quotelake.sources.tables import read_source_files
 from tests.support.comparison import plan_of
@@ -63,6 +64,14 @@ def test_the_version_mark_reaches_the_scan(spark, odd_export, as_if_large):
     assert "GreaterThan(row_version,42)" in plan_of(delta)
 
 
+def test_shuffles_start_with_more_partitions_for_a_large_input(spark):
+    session, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    size_shuffles(session, 2**20)
+    assert session.conf.get(setting, None) is None
+    size_shuffles(session, 2**40)
+    assert session.conf.get(setting) == "32768"
+
+
 def test_unused_rollups_are_not_read(spark, odd_export):
     tables = {file.rsplit("/", 1)[1] for file in QUERIES["fact_quotes"](spark, odd_export).inputFiles()}
     assert tables == {"quote_headers.parquet", "quote_phases.parquet", "customer_records.parquet"}

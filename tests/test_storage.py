@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import types as T
 
 from quotelake.sources import keyed_table
@@ -103,6 +104,18 @@ def test_an_upsert_is_invisible_until_committed_and_a_rival_fails(spark, folder)
     assert by_key(table.read(), "id", "note") == {1: "first", 2: "rival"}
 
 
+def test_a_task_that_fails_midway_is_written_and_counted_once(spark, folder):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    rows = spark.range(50_000, numPartitions=2).selectExpr("id", "id AS row_version", "'text' AS note")
+    table = KeyedTable(folder, NOTES, version=None)
+    upsert = table.upsert(rows.mapInArrow(fail_at_the_end_of_the_first_attempt, rows.schema))
+    assert upsert.counts.inserted == table.read().count() == 50_000
+
+
 def test_history_matches_columns_by_name_and_skips_unfinished_loads(spark, folder):
     history = LoadHistory(folder, NOTES, defaults={"note": "none"})
     assert history.current().count() == 0
