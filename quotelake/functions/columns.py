@@ -1,6 +1,6 @@
 """Small helpers for writing columns as SQL text."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -15,6 +15,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def summed(names: Iterable[str]) -> list[Column]:
+    """The sum of each column under its own name, to roll partial totals up further."""
+    return named(**{name: f"sum({name})" for name in names})
+
+
 def literal(value: Scalar) -> str:
     """A Python value as a SQL literal. Times carry no zone, like every time in the source."""
     if value is None:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotelake.domain import IS_WON
+from quotelake.functions.keys import value_band_key
 from quotelake.operators.joins import lookup
 from quotelake.plans.facts import CUT_KEYS
 from quotelake.plans.rollups import with_closing
@@ -18,6 +19,7 @@ CUTS = {
     "channel": CUT_KEYS["channel_key"],
     "partner": CUT_KEYS["partner_key"],
     "customer": "customer_key",
+    "value_band": value_band_key("gross"),
 }
 PERIODS = ("week", "month", "year")
 

@@ -1,5 +1,7 @@
 """Commissions, receivables, margins and renegotiations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from quotelake.domain import IS_NET_REVISION, IS_WON
@@ -10,20 +12,29 @@ from quotelake.functions.numbers import mean, ratio, total
 from quotelake.operators.joins import lookup
 from quotelake.operators.ordering import ordered_slices
 from quotelake.plans.silver import Silver
-from quotelake.reports.cuts import quotes_in_scope
+from quotelake.reports.cuts import in_every_cut, quotes_in_scope
+
+_COMMISSION_TOTALS = {
+    "commission_count": "count(*)",
+    "base_total": total("base_amount"),
+    "assessed_total": total("amount"),
+    "paid_total": total("amount", "is_paid"),
+}
 
 
 def commissions_by_competence(silver: Silver) -> DataFrame:
     """Commission assessed and paid per month of competence and type. A malformed month keeps its own rows."""
     months = silver["commissions"].where("in_scope").groupBy("competence", "commission_type")
-    return months.agg(
-        *named(
-            commission_count="count(*)",
-            base_total=total("base_amount"),
-            assessed_total=total("amount"),
-            paid_total=total("amount", "is_paid"),
-        )
-    )
+    return months.agg(*named(**_COMMISSION_TOTALS))
+
+
+def commissions_by_cut(silver: Silver, cuts: Sequence[str] = ("unit", "seller", "channel", "partner")) -> DataFrame:
+    """The same totals per cut and member of the commission's quote: what each one's business cost in commission."""
+    quotes = quotes_in_scope(silver).withColumnRenamed("id", "quote_id")
+    own_columns = ("quote_id", "competence", "commission_type", "base_amount", "amount", "is_paid")
+    commissions = in_every_cut(silver, lookup(silver["commissions"].select(*own_columns), quotes, "quote_id"), cuts)
+    members = commissions.groupBy("competence", "commission_type", "cut_name", "member_key")
+    return members.agg(*named(**_COMMISSION_TOTALS))
 
 
 def receivables(silver: Silver) -> DataFrame:

@@ -17,6 +17,10 @@ def _years_up_to(year: int, count: int = 3) -> range:
     return range(year - count + 1, year + 1)
 
 
+def _single_cut(report: DataFrame, key: str) -> DataFrame:
+    return report.drop("cut_name").withColumnRenamed("member_key", key)
+
+
 def conversion_sla_by_year(spark: SparkSession, folder: str, service_levels: str | None = None) -> DataFrame:
     """Yearly conversion and loss over closed quotes, each placed in its service level."""
     return funnel.conversion_by_year(open_silver(spark, folder), load_service_levels(service_levels))
@@ -27,6 +31,17 @@ def conversion_sla_by_cut(spark: SparkSession, folder: str, service_levels: str
     return funnel.conversion_by_cut(open_silver(spark, folder), load_service_levels(service_levels))
 
 
+def conversion_sla_by_period(spark: SparkSession, folder: str, service_levels: str | None = None) -> DataFrame:
+    """Conversion and loss per week, month and year, overall and per seller, channel and partner."""
+    return funnel.conversion_by_period(open_silver(spark, folder), load_service_levels(service_levels))
+
+
+def conversion_sla_by_value_band(spark: SparkSession, folder: str, service_levels: str | None = None) -> DataFrame:
+    """Yearly conversion and loss by the size of the quote."""
+    rates = funnel.conversion_by_cut(open_silver(spark, folder), load_service_levels(service_levels), ["value_band"])
+    return _single_cut(rates, "value_band_key")
+
+
 def seller_ranking_sla(
     spark: SparkSession, folder: str, year: int = REVIEW_YEAR, service_levels: str | None = None
 ) -> DataFrame:
@@ -39,6 +54,11 @@ def quoted_by_period_and_cut(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.quoted_by_period(open_silver(spark, folder))
 
 
+def quoted_by_period_and_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes made per week, month and year for each canonical customer."""
+    return _single_cut(funnel.quoted_by_period(open_silver(spark, folder), ["customer"]), "customer_key")
+
+
 def half_year_review(spark: SparkSession, folder: str, year: int = REVIEW_YEAR, last_month: int = 7) -> DataFrame:
     """The quotes made from January to July in a year and the two before, and their outcomes."""
     return funnel.outcomes_of_months(open_silver(spark, folder), _years_up_to(year), last_month)
@@ -59,6 +79,11 @@ def open_portfolio_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.open_portfolio(open_silver(spark, folder))
 
 
+def open_portfolio_by_cut(spark: SparkSession, folder: str) -> DataFrame:
+    """The quotes that stood open at each month end, per unit, seller, channel and partner."""
+    return funnel.open_portfolio_by_cut(open_silver(spark, folder))
+
+
 def sold_by_period_and_cut(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per week, month and year, overall and per seller, channel and partner."""
     return sales.sold_by_period(open_silver(spark, folder))
@@ -66,8 +91,7 @@ def sold_by_period_and_cut(spark: SparkSession, folder: str) -> DataFrame:
 
 def sold_by_period_and_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per week, month and year for each canonical customer."""
-    per_customer = sales.sold_by_period(open_silver(spark, folder), ["customer"])
-    return per_customer.drop("cut_name").withColumnRenamed("member_key", "customer_key")
+    return _single_cut(sales.sold_by_period(open_silver(spark, folder), ["customer"]), "customer_key")
 
 
 def top_partners(spark: SparkSession, folder: str, year: int = REVIEW_YEAR) -> DataFrame:
@@ -105,6 +129,11 @@ def commissions_by_competence(spark: SparkSession, folder: str) -> DataFrame:
     return finance.commissions_by_competence(open_silver(spark, folder))
 
 
+def commissions_by_cut(spark: SparkSession, folder: str) -> DataFrame:
+    """Commission by month of competence and type, per unit, seller, channel and partner of its quote."""
+    return finance.commissions_by_cut(open_silver(spark, folder))
+
+
 def receivables_by_due_month(spark: SparkSession, folder: str) -> DataFrame:
     """Amounts due, received and overdue, by due month and payment form."""
     return finance.receivables(open_silver(spark, folder))

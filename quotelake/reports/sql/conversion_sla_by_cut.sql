@@ -1,12 +1,3 @@
-WITH members AS (
-    SELECT cut_name, member_key, registered_year, count(*) AS quote_count,
-           count(*) FILTER (phase = 6) AS won_count, count(*) FILTER (phase = 7) AS lost_count
-    FROM quotes_in_cuts WHERE cut_name IN ('unit', 'seller', 'channel', 'partner') GROUP BY ALL
-), rates AS (
-    SELECT *, 100 * won_count / quote_count AS conversion_all, 100 * lost_count / quote_count AS loss_all,
-           100 * won_count / nullif(won_count + lost_count, 0) AS conversion_closed,
-           100 * lost_count / nullif(won_count + lost_count, 0) AS loss_closed
-    FROM members
-)
-SELECT rates.*, conversion_band
-FROM rates LEFT JOIN service_levels ON conversion_closed > above AND conversion_closed <= up_to
+SELECT cut_name, member_key, year(period_start)::INTEGER AS registered_year,
+       * EXCLUDE (period_kind, period_start, cut_name, member_key)
+FROM conversion_by_period WHERE period_kind = 'year' AND cut_name IN ('unit', 'seller', 'channel', 'partner')
