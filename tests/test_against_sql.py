@@ -1,6 +1,7 @@
 """Every query against its plain SQL: on the sample tables, on awkward ones, and on none."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,6 +19,11 @@ ROWS_EVEN_WITHOUT_DATA = [
     *("silver_rule_accounts", "funnel_position_vs_current", "finding_phase_vs_trail", "quote_revision_roots"),
     *("quality_audit_funnel", "quality_audit_finance", "daily_refresh"),
 ]
+CASES = [
+    *((name, "sample_export") for name in STATED),
+    *((name, "odd_export") for name in WITHOUT_STORED_LAYERS),
+    *((name, "empty_export") for name in ROWS_EVEN_WITHOUT_DATA),
+]
 
 
 def compare(spark, name, export):
@@ -26,19 +32,21 @@ def compare(spark, name, export):
     assert not UNSCALABLE_STEPS.search(plan_of(result))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, name, sample_export):
-    compare(spark, name, sample_export)
-
-
-@pytest.mark.parametrize("name", WITHOUT_STORED_LAYERS)
-def test_on_awkward_tables(spark, name, odd_export):
-    compare(spark, name, odd_export)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running a few at a time: on small tables one query can't keep the cores busy."""
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, export): pool.submit(compare, spark, name, request.getfixturevalue(export))
+            for name, export in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ROWS_EVEN_WITHOUT_DATA)
-def test_on_empty_tables(spark, name, empty_export):
-    compare(spark, name, empty_export)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_agrees_with_its_plain_sql(comparisons, case):
+    comparisons[case].result()
 
 
 def test_only_estimates_and_sizes_lack_plain_sql():
