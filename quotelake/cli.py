@@ -3,12 +3,10 @@
 A job prints its report as JSON, and exits with 1 if its checks failed.
 """
 
-import inspect
 import logging
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -22,9 +20,9 @@ from quotelake.jobs.silver import build_silver
 from quotelake.jobs.staging import load_staging, read_load_log
 from quotelake.jobs.warehouse import load_warehouse
 from quotelake.lake import Lake
-from quotelake.plans.current import current_tables
+from quotelake.plans.current import Current
 from quotelake.quality.catalogue import AUDITS
-from quotelake.query_index import named_queries
+from quotelake.query_index import describe_queries, named_queries, parse_parameters
 from quotelake.session import build_session, size_shuffles
 from quotelake.settings.bands import load_acceptance_bands, load_service_levels
 from quotelake.sources.control import to_json
@@ -102,7 +100,7 @@ def superseded(spark: SparkSession, options: Namespace) -> Outcome:
 
 def bronze(spark: SparkSession, options: Namespace) -> Outcome:
     """Append what changed in staging to the bronze history."""
-    loads = load_bronze(Lake(spark, options.lake), catch_up=options.catch_up)
+    loads = load_bronze(Lake(spark, options.lake))
     return all(load.ok for load in loads), loads
 
 
@@ -132,7 +130,7 @@ def warehouse(spark: SparkSession, options: Namespace) -> Outcome:
 
 def accept_source(spark: SparkSession, options: Namespace) -> Outcome:
     """Run the acceptance checks on the source."""
-    current = current_tables(all_versions(_source(spark, options)))
+    current = Current(all_versions(_source(spark, options)))
     report = run_acceptance(Lake(spark, options.lake), "source", current, load_acceptance_bands(options.bands))
     return report.approved, report
 
@@ -166,7 +164,7 @@ def evaluate(spark: SparkSession, options: Namespace) -> Outcome:
 def indicators(spark: SparkSession, options: Namespace) -> Outcome:
     """Compare the star schema's indicators with the source's."""
     lake = Lake(spark, options.lake)
-    report = run_indicator_tests(lake, lake.gold.tables(), current_tables(all_versions(_source(spark, options))))
+    report = run_indicator_tests(lake, lake.gold.tables(), Current(all_versions(_source(spark, options))))
     return report.ok, report.verdicts
 
 
@@ -187,10 +185,7 @@ def stream(spark: SparkSession, options: Namespace) -> Outcome:
 def query(spark: SparkSession, options: Namespace) -> Outcome:
     """Run a ready-made query, and show the start of its result or write all of it."""
     function = named_queries()[options.name]
-    declared = inspect.signature(function).parameters
-    readers = {int: int, datetime: datetime.fromisoformat}
-    arguments = {name: readers.get(declared[name].annotation, str)(text) for name, text in options.set}
-    result = function(spark, options.folder, **arguments)
+    result = function(spark, options.folder, **parse_parameters(function, dict(options.set)))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -198,11 +193,6 @@ def query(spark: SparkSession, options: Namespace) -> Outcome:
     return True, {"output": options.output} if options.output else None
 
 
-def queries(spark: SparkSession, options: Namespace) -> Outcome:
-    """List the ready-made queries."""
-    return True, {name: inspect.getdoc(function) for name, function in named_queries().items()}
-
-
 _OPTIONS = {
     "--conf": dict(type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"),
     "--lake": dict(required=True, help="root folder of the lake"),
@@ -220,7 +210,6 @@ _OPTIONS = {
     "--gate-on-conversion": dict(action="store_true", help="also check gold's yearly conversion against the bands"),
     "--full": dict(action="store_true", help="add the source checks before, and audits and indicator tests after"),
     "--reset": dict(action="store_true", help="empty staging, its marks and its log, then load in full"),
-    "--catch-up": dict(action="store_true", help="ignore the marks and append every staged version that is missing"),
     "--measurements": dict(required=True, help="Parquet table with a done_at time"),
     "--installations": dict(required=True, help="Parquet table with finished_at and has_problem"),
     "job": dict(choices=["history", "current-state", "funnel", "balances"]),
@@ -240,7 +229,7 @@ _WAREHOUSE = ("--warehouse", "--warehouse-properties", "--warehouse-schema", "--
 _COMMANDS: dict[Command, tuple[str, ...]] = {
     refresh: ("--lake", *_SOURCE, *_WAREHOUSE, "--full", "--gate-on-conversion", "--bands", "--service-levels"),
     staging: ("--lake", *_SOURCE, "--reset"),
-    bronze: ("--lake", "--catch-up"),
+    bronze: ("--lake",),
     silver: ("--lake",),
     gold: ("--lake", "--service-levels"),
     gold_checks: ("--lake", "--gate-on-conversion", "--bands"),
@@ -255,7 +244,6 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     superseded: ("--lake",),
     stream: ("job", "--inbox", "--folder", "--table", "--interval", "--files-per-batch"),
     query: ("name", "--folder", "--set", "--output", "--rows"),
-    queries: (),
 }
 
 
@@ -269,6 +257,7 @@ def build_parser() -> ArgumentParser:
         command_parser.set_defaults(command=command)
         for option in option_names:
             command_parser.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     return parser
 
 
@@ -287,6 +276,9 @@ def _start_session(options: Namespace) -> SparkSession:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command, in a new session unless one is given, and return its exit code."""
     options = build_parser().parse_args(arguments)
+    if options.command is None:
+        print(describe_queries())
+        return 0
     spark = spark or _start_session(options)
     started = time.perf_counter()
     succeeded, report = options.command(spark, options)

@@ -32,17 +32,16 @@ class BronzeLoad:
     ok: bool
 
 
-def load_bronze(lake: Lake, staged: Tables | None = None, catch_up: bool = False) -> list[BronzeLoad]:
+def load_bronze(lake: Lake, staged: Tables | None = None) -> list[BronzeLoad]:
     """Append each staged table's rows above its bronze mark, move the mark, and write a manifest.
 
-    ``staged`` defaults to the lake's staging. With ``catch_up`` the marks are ignored and every staged
-    version that bronze lacks is appended: run that after a staging reset has recovered late versions.
+    ``staged`` defaults to the lake's staging.
     """
     run = Run()
     tables = lake.staged() if staged is None else staged
 
     def load_table(name: str) -> BronzeLoad:
-        load = write_load(lake, name, tables[name], run, catch_up)
+        load = write_load(lake, name, tables[name], run)
         if load.mark_moves:
             lake.marks("bronze").save(name, load.mark_after, run.id)
         return load
@@ -52,20 +51,21 @@ def load_bronze(lake: Lake, staged: Tables | None = None, catch_up: bool = False
     return loads
 
 
-def write_load(lake: Lake, name: str, staged: DataFrame, run: Run, catch_up: bool = False) -> BronzeLoad:
+def write_load(lake: Lake, name: str, staged: DataFrame, run: Run) -> BronzeLoad:
     """Write and verify one table's load, without moving its mark. An empty delta writes no folder.
 
     Loads newer than the mark come from a run that stopped before saving it. Their versions are not
-    written again, so a restart doubles nothing.
+    written again, so a restart doubles nothing. Without a mark, as after a staging reset, the same
+    holds for all loads, and exactly the versions that bronze lacks are appended.
     """
     history = lake.bronze_history(name)
     loads = history.load_names()
     mark, marked_by = lake.marks("bronze").get_with_run(name)
 
-    is_new = "true" if catch_up or mark is None else f"row_version > {mark:d}"
+    is_new = "true" if mark is None else f"row_version > {mark:d}"
     staged_rows, new_rows, highest = staged.selectExpr("count(*)", f"count_if({is_new})", "max(row_version)").first()
     delta, rows_read = staged.where(is_new), new_rows
-    overlapping = [load for load in loads if catch_up or load > (marked_by or "")]
+    overlapping = [load for load in loads if mark is None or load > marked_by]
     if new_rows and overlapping:
         delta = delta.join(history.read(overlapping), ["id", "row_version"], "left_anti")
         rows_read = delta.count()

@@ -13,7 +13,7 @@ from quotelake.jobs.silver import build_silver
 from quotelake.jobs.staging import load_staging
 from quotelake.jobs.warehouse import load_warehouse
 from quotelake.lake import Lake
-from quotelake.plans.current import current_tables
+from quotelake.plans.current import Current
 from quotelake.quality.catalogue import AUDITS
 from quotelake.settings.bands import AcceptanceBand, ServiceLevel, load_acceptance_bands, load_service_levels
 from quotelake.sources.feeds import Source, all_versions
@@ -93,7 +93,7 @@ class Refresh:
         return {"source_checks": self._source_checks, **daily, "audits": self._audits, "indicators": self._indicators}
 
     def _source_checks(self) -> Outcome:
-        report = run_acceptance(self.lake, "source", current_tables(all_versions(self.source)), self.bands)
+        report = run_acceptance(self.lake, "source", Current(all_versions(self.source)), self.bands)
         return report.approved, sum(not check["ok"] for check in report.checks)
 
     def _staging(self) -> Outcome:
@@ -124,5 +124,5 @@ class Refresh:
     def _indicators(self) -> Outcome:
         star = self.lake.gold.tables()
         run_evaluation(self.lake, star)
-        report = run_indicator_tests(self.lake, star, current_tables(all_versions(self.source)))
+        report = run_indicator_tests(self.lake, star, Current(all_versions(self.source)))
         return report.ok, sum(not verdict["ok"] for verdict in report.verdicts)

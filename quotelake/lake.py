@@ -13,12 +13,12 @@ source tables, from which the layers are derived on the fly.
 
 from pyspark.sql import SparkSession
 
-from quotelake.plans.current import Current, current_tables
+from quotelake.plans.current import Current
 from quotelake.plans.silver import DerivedSilver, Silver
 from quotelake.plans.star import derive_star
 from quotelake.sources.control import Journal, Marks
 from quotelake.sources.keyed_table import KeyedTable
-from quotelake.sources.load_history import LOAD_COLUMN, LoadHistory
+from quotelake.sources.load_history import LOAD_COLUMN, LoadHistory, latest_loaded
 from quotelake.sources.location import Location
 from quotelake.sources.schemas import DEFAULT_SOURCE_NAME, TABLE_NAMES, staged_schema
 from quotelake.sources.table_folder import TableFolder
@@ -53,7 +53,7 @@ class Lake:
     def staged(self) -> Current:
         """The staged tables."""
         tables = LazyTables(TABLE_NAMES, lambda name: self.staging_table(name).read())
-        return Current(tables, lambda name: tables[name])
+        return Current(tables, settled=tables)
 
     def bronze_versions(self) -> Tables:
         """Every row in bronze."""
@@ -61,7 +61,7 @@ class Lake:
 
     def bronze_current(self) -> Current:
         """Bronze with each id once, at its highest version."""
-        return Current(self.bronze_versions(), lambda name: self.bronze_history(name).current().drop(LOAD_COLUMN))
+        return Current(self.bronze_versions(), lambda rows: latest_loaded(rows).drop(LOAD_COLUMN))
 
     def stored_silver(self) -> Silver:
         return Silver(self.silver.names(), self.silver.read)
@@ -79,7 +79,7 @@ class Lake:
 def open_current(spark: SparkSession, folder: str) -> Current:
     """The current rows in a lake or an export."""
     lake = Lake(spark, folder)
-    return lake.bronze_current() if lake.has("bronze") else current_tables(read_source_files(spark, folder))
+    return lake.bronze_current() if lake.has("bronze") else Current(read_source_files(spark, folder))
 
 
 def open_versions(spark: SparkSession, folder: str) -> Tables:

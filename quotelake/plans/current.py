@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,34 @@ from quotelake.sources.tables import LazyTables, Tables
 
 
 class Current(LazyTables):
-    """Tables with each id once, together with the ``versions`` that they were reduced from."""
+    """Tables with each id once, at its highest version.
 
-    def __init__(self, versions: Tables, open_current: Callable[[str], DataFrame]):
-        super().__init__(versions, open_current)
+    ``reduce`` picks those rows out of a table's ``versions``. A table among the ``settled`` ones
+    has each id once already, and is taken as it is.
+    """
+
+    def __init__(
+        self,
+        versions: Tables,
+        reduce: Callable[[DataFrame], DataFrame] = current_rows,
+        settled: Tables | None = None,
+    ):
+        super().__init__(versions, self.with_columns)
         self.versions = versions
+        self._reduce = reduce
+        self._settled = settled or {}
+
+    def with_columns(self, name: str, *expressions: str) -> DataFrame:
+        """A table with further columns that depend only on their own row.
+
+        They are computed before the versions are shuffled, so a long text that is needed for nothing
+        else never leaves the task that read it.
+        """
+        is_settled = name in self._settled
+        rows = self._settled[name] if is_settled else self.versions[name]
+        if expressions:
+            rows = rows.selectExpr("*", *expressions)
+        return rows if is_settled else self._reduce(rows)
 
     def id_count(self, name: str) -> DataFrame:
         """One row with a table's ``id_count``. Counting needs no choice between versions, so none is made."""
@@ -25,12 +49,7 @@ class Current(LazyTables):
 
     def overlaid(self, stored: Tables) -> Current:
         """The same tables, but read from ``stored`` where that has them."""
-        return Current(self.versions, lambda name: stored[name] if name in stored else self[name])
-
-
-def current_tables(versions: Tables) -> Current:
-    """Every table with each id once, at its highest version."""
-    return Current(versions, lambda name: current_rows(versions[name]))
+        return Current(self.versions, self._reduce, ChainMap(stored, self._settled))
 
 
 def registry_rows(tables: Tables, kind: str) -> DataFrame:

@@ -6,11 +6,10 @@ from quotelake.domain import IS_CLOSED, IS_NET_REVISION, IS_WON, ITEM_TOLERANCE,
 from quotelake.functions.dates import days_between
 from quotelake.functions.numbers import money
 from quotelake.operators.joins import lookup, with_child_count, with_rollup
-from quotelake.plans.current import registry_rows
-from quotelake.sources.tables import Tables
+from quotelake.plans.current import Current, registry_rows
 
 
-def with_closing(quotes: DataFrame, current: Tables) -> DataFrame:
+def with_closing(quotes: DataFrame, current: Current) -> DataFrame:
     """Date a closed quote by its first entry into a closing phase; the typed closing time isn't trusted."""
     entries = current["quote_phases"].where(IS_CLOSED)
     closed_at = f"IF({IS_CLOSED}, first_closing, NULL)"
@@ -21,7 +20,7 @@ def with_closing(quotes: DataFrame, current: Tables) -> DataFrame:
     )
 
 
-def with_item_totals(quotes: DataFrame, current: Tables) -> DataFrame:
+def with_item_totals(quotes: DataFrame, current: Current) -> DataFrame:
     """Total the live items, and flag a header that disagrees. The header stays the truth for values."""
     items = current["quote_items"].where("cancelled_at IS NULL")
     totalled = with_rollup(quotes, items, "quote_id", lines="count(*)", price="sum(line_total)", cost="sum(line_cost)")
@@ -35,17 +34,18 @@ def with_item_totals(quotes: DataFrame, current: Tables) -> DataFrame:
     )
 
 
-def with_follow_up_count(quotes: DataFrame, current: Tables) -> DataFrame:
+def with_follow_up_count(quotes: DataFrame, current: Current) -> DataFrame:
     """Count the contacts with the customer."""
     return with_child_count(quotes, current["follow_ups"], "quote_id", "follow_up_count")
 
 
-def with_revision_count(quotes: DataFrame, current: Tables) -> DataFrame:
+def with_revision_count(quotes: DataFrame, current: Current) -> DataFrame:
     """Count how often the net value was changed."""
-    return with_child_count(quotes, current["quote_audit"].where(IS_NET_REVISION), "quote_id", "revision_count")
+    revisions = current.with_columns("quote_audit", f"{IS_NET_REVISION} AS is_revision").where("is_revision")
+    return with_child_count(quotes, revisions, "quote_id", "revision_count")
 
 
-def with_work_status(quotes: DataFrame, current: Tables) -> DataFrame:
+def with_work_status(quotes: DataFrame, current: Current) -> DataFrame:
     """Name the latest live work stage, and flag a won quote without any."""
     titles = registry_rows(current, "stage").selectExpr("id AS stage_id", "title")
     stages = lookup(current["quote_stages"].where("cancelled_at IS NULL"), titles, "stage_id")
@@ -56,7 +56,7 @@ def with_work_status(quotes: DataFrame, current: Tables) -> DataFrame:
     )
 
 
-def with_receipt_flag(quotes: DataFrame, current: Tables) -> DataFrame:
+def with_receipt_flag(quotes: DataFrame, current: Current) -> DataFrame:
     """Flag a won quote for which no instalment was ever issued."""
     return with_rollup(quotes, current["instalments"], "quote_id", issued="count(*)").selectExpr(
         "* EXCEPT (issued)", f"{IS_WON} AND issued IS NULL AS won_without_receipt"

@@ -16,12 +16,12 @@ from quotelake.functions.numbers import brazilian_amount, money
 from quotelake.functions.text import normalized_name, noted_partner
 from quotelake.operators.joins import lookup, with_rollup
 from quotelake.plans import rollups
-from quotelake.plans.current import business_date, registry_rows
+from quotelake.plans.current import Current, business_date, registry_rows
 from quotelake.plans.customers import with_canonical_id, with_main_address
 from quotelake.sources.schemas import TABLE_NAMES
-from quotelake.sources.tables import LazyTables, Tables
+from quotelake.sources.tables import LazyTables
 
-Rollup = Callable[[DataFrame, Tables], DataFrame]
+Rollup = Callable[[DataFrame, Current], DataFrame]
 
 QUOTE_ROLLUPS: tuple[Rollup, ...] = (
     rollups.with_closing,
@@ -33,40 +33,39 @@ QUOTE_ROLLUPS: tuple[Rollup, ...] = (
 )
 
 
-def name_customers(current: Tables) -> DataFrame:
+def name_customers(current: Current) -> DataFrame:
     """Customers with the form of their name that spelling doesn't affect."""
-    return current["customer_records"].selectExpr("*", f"{normalized_name('full_name')} AS normalized_name")
+    return current.with_columns("customer_records", f"{normalized_name('full_name')} AS normalized_name")
 
 
-def clean_customers(current: Tables) -> DataFrame:
+def clean_customers(current: Current) -> DataFrame:
     """Customers with their main address, and one canonical id for all spellings of a name."""
     return with_main_address(with_canonical_id(name_customers(current)), current["customer_addresses"])
 
 
-def clean_addresses(current: Tables) -> DataFrame:
+def clean_addresses(current: Current) -> DataFrame:
     """Addresses, flagged where the postcode or district is null. An empty text counts as given."""
     return current["customer_addresses"].selectExpr(
         "*", "postcode IS NULL AS lacks_postcode", "district IS NULL AS lacks_district"
     )
 
 
-def clean_quotes(current: Tables, wanted: tuple[Rollup, ...] = QUOTE_ROLLUPS) -> DataFrame:
+def clean_quotes(current: Current, wanted: tuple[Rollup, ...] = QUOTE_ROLLUPS) -> DataFrame:
     """Quotes with their scope, flags for bad dates and values, any noted partner, and the wanted rollups."""
-    quotes = current["quote_headers"].selectExpr(
+    quotes = current.with_columns("quote_headers", f"{noted_partner('objective')} AS free_text_partner").selectExpr(
         "*",
         f"{domain.PHASE_GROUP} AS phase_group",
         f"{domain.IN_SCOPE} AS in_scope",
         f"{domain.CLOSED_AT_PLACEHOLDER} AS is_sentinel",
         f"{domain.CLOSED_BEFORE_REGISTERED} AS is_early_close",
         "gross = 0 AS is_zero_value",
-        f"{noted_partner('objective')} AS free_text_partner",
     )
     for add_columns in wanted:
         quotes = add_columns(quotes, current)
     return quotes
 
 
-def clean_items(current: Tables) -> DataFrame:
+def clean_items(current: Current) -> DataFrame:
     """Items with their product's category, a cancellation flag and their margin over cost."""
     items = current["quote_items"]
     products = registry_rows(current, "product").selectExpr("id AS product_id", "category_id")
@@ -78,7 +77,7 @@ def clean_items(current: Tables) -> DataFrame:
     )
 
 
-def clean_stages(current: Tables) -> DataFrame:
+def clean_stages(current: Current) -> DataFrame:
     """Work stages, named, and flagged if finished after their due day or still open past it.
 
     A live stage without a due day is neither late nor on time, so its flag is null.
@@ -94,7 +93,7 @@ def clean_stages(current: Tables) -> DataFrame:
     )
 
 
-def clean_audit(current: Tables) -> DataFrame:
+def clean_audit(current: Current) -> DataFrame:
     """Audit rows, with the texts of money fields read as exact amounts."""
     is_money = one_of("field_name", (domain.NET_FIELD, domain.DISCOUNT_FIELD, domain.GROSS_FIELD))
     return current["quote_audit"].selectExpr(
@@ -104,7 +103,7 @@ def clean_audit(current: Tables) -> DataFrame:
     )
 
 
-def clean_instalments(current: Tables) -> DataFrame:
+def clean_instalments(current: Current) -> DataFrame:
     """Instalments with what was paid and when, whether they are overdue, and the days of delay."""
     paid = with_rollup(
         current["instalments"],
@@ -120,7 +119,7 @@ def clean_instalments(current: Tables) -> DataFrame:
     )
 
 
-def clean_commissions(current: Tables) -> DataFrame:
+def clean_commissions(current: Current) -> DataFrame:
     """Commissions compared with the percentage agreed on their quote.
 
     They also take over the quote's scope, unit and channel, which saves every reader the same join.
@@ -142,7 +141,7 @@ def clean_commissions(current: Tables) -> DataFrame:
 
 
 # The tables that have rules. The others pass through as their current rows.
-RULES: dict[str, Callable[[Tables], DataFrame]] = {
+RULES: dict[str, Callable[[Current], DataFrame]] = {
     "customer_records": clean_customers,
     "customer_addresses": clean_addresses,
     "quote_headers": clean_quotes,
@@ -176,7 +175,7 @@ class Silver(LazyTables):
 class DerivedSilver(Silver):
     """Silver as plans over current rows. A query joins in only the children that it asks for."""
 
-    def __init__(self, current: Tables):
+    def __init__(self, current: Current):
         super().__init__(TABLE_NAMES, lambda name: RULES[name](current) if name in RULES else current[name])
         self._current = current
 

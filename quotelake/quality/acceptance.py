@@ -116,17 +116,14 @@ def measure_value(current: Tables) -> DataFrame:
         "days_to_lose": ("to_lose", 0.5),
     }
     percentiles = exact_percentiles(tickets.unionByName(durations), wanted)
-    return union_all(
-        [
-            percentiles.selectExpr("label AS check_name", "percentile AS observed", f"{ALL_YEARS} AS check_year"),
-            _overall(
-                quotes.where(IS_WON),
-                discount=ratio("sum(gross) - sum(net)", "sum(gross)"),
-                seller_fee_share=ratio("sum(seller_fee)", "sum(net)"),
-            ),
-            _overall(quotes.groupBy("customer_id").count(), recurrent_share=share("count > 1")),
-        ]
+    sold = {amount: f"sum(IF({IS_WON}, {amount}, NULL))" for amount in ("gross", "net", "seller_fee")}
+    shares = _overall(
+        quotes.groupBy("customer_id").agg(*named(quote_count="count(*)", **sold)),
+        discount=ratio("sum(gross) - sum(net)", "sum(gross)"),
+        seller_fee_share=ratio("sum(seller_fee)", "sum(net)"),
+        recurrent_share=share("quote_count > 1"),
     )
+    return shares.union(percentiles.selectExpr("label", "percentile", str(ALL_YEARS)))
 
 
 def measure_dirt(current: Tables) -> DataFrame:

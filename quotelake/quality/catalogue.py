@@ -11,11 +11,11 @@ from quotelake.functions.columns import one_of
 from quotelake.functions.numbers import brazilian_number, brazilian_percent, ratio
 from quotelake.operators.joins import lookup
 from quotelake.operators.measures import measure_rows
-from quotelake.plans.current import business_date, registry_rows
+from quotelake.plans.current import Current, business_date, registry_rows
 from quotelake.plans.silver import name_customers
 from quotelake.quality import findings
 from quotelake.quality.profile import DIFFERS_FROM_ITEMS, PROFILED_CHILDREN, profiled_quotes
-from quotelake.sources.tables import Tables, union_all
+from quotelake.sources.tables import union_all
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class Finding:
     """A known defect. Its metric is a share of rows, or a number of rows if ``is_count``."""
 
     title: str
-    evidence: Callable[[Tables], DataFrame]
+    evidence: Callable[[Current], DataFrame]
     rule: str
     is_count: bool = False
 
@@ -128,7 +128,7 @@ def _with_metric(*tallies: DataFrame) -> DataFrame:
     return union_all(tallies).selectExpr("*", f"{metric} AS metric").selectExpr("*", f"{shown} AS metric_text")
 
 
-def funnel_metrics(current: Tables) -> DataFrame:
+def funnel_metrics(current: Current) -> DataFrame:
     """The metrics of the findings about master data and the funnel."""
     channels = registry_rows(current, "channel").selectExpr("id AS channel_id", "subtype AS channel_group")
     quotes = profiled_quotes(current, *_FUNNEL_CHILDREN)
@@ -151,16 +151,18 @@ def funnel_metrics(current: Tables) -> DataFrame:
     )
 
 
-def finance_metrics(current: Tables) -> DataFrame:
+def finance_metrics(current: Current) -> DataFrame:
     """The metrics of the findings about commissions, instalments and money."""
     instalments = current["instalments"].withColumn("today", business_date(current["quote_headers"]))
-    money_changes = _cases(f"new_text <> '{domain.CREATION_TEXT}'", findings.IS_MONEY_CHANGE)
+    audit = current.with_columns(
+        "quote_audit", f"{findings.IS_MONEY_CHANGE} AS is_money", f"new_text <> '{domain.CREATION_TEXT}' AS is_change"
+    )
     unbilled_sales = _cases("instalment_rows IS NULL", f"{IN_SCOPE} AND {IS_WON}")
     other_rates = _cases("pct <> agreed_pct", f"NOT {domain.IS_SUPERVISION}")
     return _with_metric(
         _tally(findings.commissions_with_terms(current), {12: other_rates}),
         _tally(instalments, {13: _cases(findings.IS_PAST_DUE)}),
-        _tally(current["quote_audit"], {14: money_changes}),
+        _tally(audit, {14: _cases("is_change", "is_money")}),
         _tally(profiled_quotes(current, "instalments"), {15: unbilled_sales}),
     )
 
@@ -171,7 +173,7 @@ class Audit:
 
     title: str
     finding_numbers: range
-    metrics: Callable[[Tables], DataFrame]
+    metrics: Callable[[Current], DataFrame]
     children: tuple[str, ...]
 
 

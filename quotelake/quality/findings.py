@@ -10,11 +10,10 @@ from quotelake.functions.dates import days_between
 from quotelake.functions.numbers import rounded_ratio, share
 from quotelake.operators.joins import lookup, with_rollup
 from quotelake.operators.ordering import ordered_slices
-from quotelake.plans.current import business_date, registry_rows
+from quotelake.plans.current import Current, business_date, registry_rows
 from quotelake.plans.members import NO_CODE
 from quotelake.plans.silver import name_customers
 from quotelake.quality.profile import DIFFERS_FROM_ITEMS, profiled_quotes
-from quotelake.sources.tables import Tables
 
 # A payment within this many days of its due day doesn't count as late.
 GRACE_DAYS = 5
@@ -25,7 +24,7 @@ IS_PAST_DUE = "(NOT is_paid AND due_on < today)"
 _SPELLING_SEPARATOR = " | "
 
 
-def sentinel_closes(current: Tables) -> DataFrame:
+def sentinel_closes(current: Current) -> DataFrame:
     """Per closing phase, how many quotes carry the 1900 placeholder as their closing time."""
     closed = current["quote_headers"].where(f"{IN_SCOPE} AND {IS_CLOSED}")
     return closed.groupBy("phase").agg(
@@ -33,7 +32,7 @@ def sentinel_closes(current: Tables) -> DataFrame:
     )
 
 
-def earliest_closes(current: Tables, limit: int = 15) -> DataFrame:
+def earliest_closes(current: Current, limit: int = 15) -> DataFrame:
     """The quotes whose typed closing time lies longest before their registration."""
     early = current["quote_headers"].where(f"{IN_SCOPE} AND {IS_CLOSED} AND {domain.CLOSED_BEFORE_REGISTERED}")
     gap = days_between("registered_at", "finished_at")
@@ -41,7 +40,7 @@ def earliest_closes(current: Tables, limit: int = 15) -> DataFrame:
     return gaps.orderBy("day_gap", "quote_id").limit(limit)
 
 
-def funnel_portrait(current: Tables) -> DataFrame:
+def funnel_portrait(current: Current) -> DataFrame:
     """Per year of registration: outcomes, conversion, value, and the quotes without any value."""
     years = current["quote_headers"].where(IN_SCOPE).groupBy(*named(registered_year="year(registered_at)"))
     return years.agg(
@@ -57,7 +56,7 @@ def funnel_portrait(current: Tables) -> DataFrame:
     )
 
 
-def header_vs_items(current: Tables) -> DataFrame:
+def header_vs_items(current: Current) -> DataFrame:
     """Per year, headers that disagree with their live items, and how many still include cancelled ones."""
     quotes = profiled_quotes(current, "quote_items").where("cancelled_at IS NULL")
     matches_all_items = f"abs(gross - coalesce(item_total, 0)) <= {domain.ITEM_TOLERANCE}"
@@ -70,7 +69,7 @@ def header_vs_items(current: Tables) -> DataFrame:
     )
 
 
-def spelling_duplicates(current: Tables, limit: int = 15) -> DataFrame:
+def spelling_duplicates(current: Current, limit: int = 15) -> DataFrame:
     """The names registered most often, each with all its spellings in id order.
 
     Names are ranked by count alone, so spellings are gathered only for the winners. These are sorted
@@ -95,7 +94,7 @@ def spelling_duplicates(current: Tables, limit: int = 15) -> DataFrame:
     )
 
 
-def address_gaps(current: Tables) -> DataFrame:
+def address_gaps(current: Current) -> DataFrame:
     """Missing postcodes and districts per type of address."""
     types = current["customer_addresses"].groupBy("address_type")
     return types.agg(
@@ -105,7 +104,7 @@ def address_gaps(current: Tables) -> DataFrame:
     )
 
 
-def free_text_partners(current: Tables) -> DataFrame:
+def free_text_partners(current: Current) -> DataFrame:
     """Per channel code, the quotes whose objective starts with a note about a partner."""
     channels = registry_rows(current, "channel").selectExpr(
         "id AS channel_id", f"coalesce(code, '{NO_CODE}') AS channel_code"
@@ -116,7 +115,7 @@ def free_text_partners(current: Tables) -> DataFrame:
     )
 
 
-def missing_follow_ups(current: Tables, least_quotes: int = 100) -> DataFrame:
+def missing_follow_ups(current: Current, least_quotes: int = 100) -> DataFrame:
     """The share of quotes without any contact, per seller's name with enough quotes to tell a habit."""
     staff = registry_rows(current, "staff").selectExpr("id AS seller_id", "title AS seller_title")
     quotes = lookup(profiled_quotes(current, "follow_ups").where(IN_SCOPE), staff, "seller_id")
@@ -125,13 +124,13 @@ def missing_follow_ups(current: Tables, least_quotes: int = 100) -> DataFrame:
     return sellers.where(f"quote_count >= {least_quotes:d}")
 
 
-def out_of_scope(current: Tables) -> DataFrame:
+def out_of_scope(current: Current) -> DataFrame:
     """Live and cancelled quotes per type. Reports count only the live sales."""
     types = current["quote_headers"].groupBy("quote_type")
     return types.agg(*named(active_count="count_if(cancelled_at IS NULL)", cancelled_count="count(cancelled_at)"))
 
 
-def phase_vs_trail(current: Tables) -> DataFrame:
+def phase_vs_trail(current: Current) -> DataFrame:
     """How often a live header's phase and closing time agree with the last entry of its trail."""
     quotes = profiled_quotes(current, "quote_phases").where("cancelled_at IS NULL")
     return quotes.agg(
@@ -144,7 +143,7 @@ def phase_vs_trail(current: Tables) -> DataFrame:
     )
 
 
-def won_gaps(current: Tables) -> DataFrame:
+def won_gaps(current: Current) -> DataFrame:
     """Per year of registration, sales without any work stage, receipt or commission."""
     sales = profiled_quotes(current, "quote_stages", "instalments", "commissions").where(f"{IN_SCOPE} AND {IS_WON}")
     return sales.groupBy(*named(registered_year="year(registered_at)")).agg(
@@ -157,19 +156,19 @@ def won_gaps(current: Tables) -> DataFrame:
     )
 
 
-def commissions_with_terms(current: Tables) -> DataFrame:
+def commissions_with_terms(current: Current) -> DataFrame:
     """The commissions of existing quotes, with the quote's ``agreed_pct`` for their type."""
     terms = current["quote_headers"].selectExpr("id AS quote_id", "seller_pct", "partner_pct", "designer_pct")
     return lookup(current["commissions"], terms, "quote_id").selectExpr("*", f"{domain.AGREED_PCT} AS agreed_pct")
 
 
-def commission_rates(current: Tables) -> DataFrame:
+def commission_rates(current: Current) -> DataFrame:
     """Per type, the commissions assessed at another percentage than their quote agreed."""
     types = commissions_with_terms(current).groupBy("commission_type")
     return types.agg(*named(commission_count="count(*)", divergent_count="count_if(pct <> agreed_pct)"))
 
 
-def overdue_instalments(current: Tables) -> DataFrame:
+def overdue_instalments(current: Current) -> DataFrame:
     """Per due year, the instalments that are unpaid past their day and those with a late payment."""
     instalments = with_rollup(current["instalments"], current["payments"], "instalment_id", last_paid_on="max(paid_on)")
     dated = instalments.withColumn("today", business_date(current["quote_headers"]))
@@ -182,7 +181,7 @@ def overdue_instalments(current: Tables) -> DataFrame:
     )
 
 
-def money_as_text(current: Tables) -> DataFrame:
+def money_as_text(current: Current) -> DataFrame:
     """Per money field, its changes and their extremes as text, which show that text doesn't sort like money."""
     fields = current["quote_audit"].where(IS_MONEY_CHANGE).groupBy("field_name")
     return fields.agg(*named(change_count="count(*)", lowest_text="min(new_text)", highest_text="max(new_text)"))

@@ -1,7 +1,8 @@
 """The library's ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -24,3 +25,25 @@ def named_queries() -> dict[str, Query]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
     }
+
+
+def _own_parameters(query: Query) -> dict[str, inspect.Parameter]:
+    return dict(list(inspect.signature(query).parameters.items())[2:])
+
+
+def parse_parameters(query: Query, texts: Mapping[str, str]) -> dict[str, object]:
+    """Values given as text, in the types that the query declares for them."""
+    declared = _own_parameters(query)
+    if not texts.keys() <= declared.keys():
+        raise ValueError(f"the parameters of {query.__name__} are: {', '.join(declared) or 'none'}")
+    readers = {int: int, datetime: datetime.fromisoformat}
+    return {name: readers.get(declared[name].annotation, str)(text) for name, text in texts.items()}
+
+
+def describe_queries() -> str:
+    """Each query with its parameters, their defaults, and what it returns."""
+    lines = []
+    for name, query in named_queries().items():
+        defaults = [f"{parameter.name}={parameter.default}" for parameter in _own_parameters(query).values()]
+        lines += ["  ".join([name, *defaults]), f"    {inspect.getdoc(query)}"]
+    return "\n".join(lines)

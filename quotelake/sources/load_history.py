@@ -13,6 +13,11 @@ from quotelake.sources.tables import literal_frame
 LOAD_COLUMN = "load_name"
 
 
+def latest_loaded(rows: DataFrame) -> DataFrame:
+    """Each id of a history at its highest version. A version stored twice comes from the later load."""
+    return current_rows(rows, tie_breaker=LOAD_COLUMN)
+
+
 class LoadHistory:
     """Loads stored as ``load_name=<name>`` folders and read together under one declared schema.
 
@@ -32,7 +37,8 @@ class LoadHistory:
 
     def append(self, load_name: str, rows: DataFrame) -> None:
         """Write a new load. A name that is taken is an error, since loads never change."""
-        rows.write.option("compression", COMPRESSION).parquet(self._path(load_name))
+        writer = rows.write.option("compression", COMPRESSION)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(load_name))
 
     def read(self, load_names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named loads, or of all, each with the name of its load."""
@@ -45,8 +51,8 @@ class LoadHistory:
         return rows.fillna(self._defaults) if self._defaults else rows
 
     def current(self) -> DataFrame:
-        """Each id once, at its highest version. A version stored twice comes from the later load."""
-        return current_rows(self.read(), tie_breaker=LOAD_COLUMN)
+        """Each id once, with the name of the load that brought its current row."""
+        return latest_loaded(self.read())
 
     def _path(self, load_name: str) -> str:
         return (self.folder / f"{LOAD_COLUMN}={load_name}").path

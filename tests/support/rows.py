@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quotelake.plans.current import current_tables
+from quotelake.plans.current import Current
 from quotelake.plans.silver import DerivedSilver, Silver
 from quotelake.sources.schemas import TABLE_NAMES, source_schema
 from quotelake.sources.tables import LazyTables, Tables
@@ -99,7 +99,7 @@ def versions_of(spark: SparkSession, **tables: Rows) -> Tables:
 
 
 def current_of(spark: SparkSession, **tables: Rows) -> Tables:
-    return current_tables(versions_of(spark, **tables))
+    return Current(versions_of(spark, **tables))
 
 
 def silver_of(spark: SparkSession, **tables: Rows) -> Silver:

@@ -64,18 +64,22 @@ def test_a_stop_between_upsert_and_mark_is_harmless(lake, monkeypatch):
     assert sorted(lake.staged()["payments"].collect()) == before_restart
 
 
-def test_a_reset_and_a_catch_up_recover_late_versions(lake):
+def test_a_reset_recovers_late_versions_for_staging_and_bronze(lake):
     stage(lake, FIRST)
     assert to_bronze(lake) == (2, 1, 20, True)
     assert stage(lake, FIRST + LATE) == (0, 0, 0, 20)
 
     assert stage(lake, FIRST + LATE, reset=True) == (3, 3, 0, 20)
     assert read_load_log(lake).count() == 1
-    assert to_bronze(lake) == (0, 1, 20, False)
-    assert to_bronze(lake, catch_up=True) == (2, 2, 20, True)
+    assert to_bronze(lake) == (2, 2, 20, True)
     assert by_key(lake.bronze_current()["payments"], "id", "row_version") == {1: 15, 2: 20, 4: 16}
 
 
+def test_bronze_fails_its_check_if_staging_has_an_id_below_the_mark(lake):
+    to_bronze(lake, FIRST)
+    assert to_bronze(lake, [*FIRST, LATE[1]]) == (0, 1, 20, False)
+
+
 def test_bronze_doubles_nothing_after_a_stop_before_its_mark(spark, lake):
     to_bronze(lake, FIRST)
     write_load(lake, "payments", frame(spark, "payments", [FIRST[0], *CHANGES[:2]]), Run())
