@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import named
 
-# Up to this many counted integer keys are broadcast, which takes some tens of megabytes.
+# Up to this many counted keys are broadcast, which takes in the order of a hundred megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
 

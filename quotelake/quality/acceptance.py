@@ -171,7 +171,7 @@ FAMILIES = {
 }
 
 
-def judge(measurements: DataFrame, bands: Sequence[AcceptanceBand]) -> DataFrame:
+def against_bands(measurements: DataFrame, bands: Sequence[AcceptanceBand]) -> DataFrame:
     """One row per band, with what was observed and whether it lies within. No observation is a failure."""
     expected = literal_frame(
         measurements.sparkSession,
@@ -186,4 +186,4 @@ def judge(measurements: DataFrame, bands: Sequence[AcceptanceBand]) -> DataFrame
 
 def check_family(current: Current, family: str, bands: Sequence[AcceptanceBand]) -> DataFrame:
     """The checks of one family."""
-    return judge(FAMILIES[family](current), [band for band in bands if band.family == family])
+    return against_bands(FAMILIES[family](current), [band for band in bands if band.family == family])

@@ -14,7 +14,7 @@ from quotelake.plans.current import business_date, business_time
 from quotelake.plans.rollups import with_item_totals
 from quotelake.plans.silver import Silver
 from quotelake.plans.star import DIMENSION_KEYS, RELATIONS
-from quotelake.quality.acceptance import SETTLED_CONVERSION, judge, measure_yearly
+from quotelake.quality.acceptance import SETTLED_CONVERSION, against_bands, measure_yearly
 from quotelake.settings.bands import AcceptanceBand
 from quotelake.sources.tables import Tables, literal_frame, union_all
 
@@ -132,7 +132,7 @@ def check_conversion(star: Tables, bands: Sequence[AcceptanceBand]) -> DataFrame
     """The yearly conversion read from the star, against the bands that the source has to meet."""
     quotes = star["fact_quotes"]
     measured = measure_yearly(quotes.withColumn("now", business_time(quotes)), conversion=SETTLED_CONVERSION)
-    return judge(measured, [band for band in bands if band.check_name == "conversion"]).drop("family")
+    return against_bands(measured, [band for band in bands if band.check_name == "conversion"]).drop("family")
 
 
 def position_vs_headers(silver: Silver) -> DataFrame:

@@ -16,7 +16,7 @@ from quotelake.functions.numbers import ratio
 from quotelake.plans.silver import Silver
 from quotelake.reports.cuts import quotes_in_scope
 from quotelake.sources.control import Journal
-from quotelake.sources.location import Location, new_scratch
+from quotelake.sources.location import Location, materialize, new_scratch
 from quotelake.sources.table_folder import TableFolder
 
 log = logging.getLogger(__name__)
@@ -57,17 +57,17 @@ def score_quotes(silver: Silver, cutoff: datetime) -> DataFrame:
             **measures,
         )
     )
-    training = described.where("is_earlier AND outcome IS NOT NULL").persist()
+    # Fitting makes many passes, and each should meet few, full partitions.
+    described = materialize(described, "features")
+    training = described.where("is_earlier AND outcome IS NOT NULL")
     later = described.where("NOT is_earlier")
+    if not training.selectExpr("min(outcome) < max(outcome)").first()[0]:
+        return later.selectExpr("quote_id", "0.5D AS win_score", "outcome")
+
     hasher = FeatureHasher(numFeatures=_HASH_SLOTS, inputCols=[*_CATEGORIES, *measures], outputCol="features")
-    try:
-        if not training.selectExpr("min(outcome) < max(outcome)").first()[0]:
-            return later.selectExpr("quote_id", "0.5D AS win_score", "outcome")
-        learner = LogisticRegression(labelCol="outcome", regParam=_RIDGE_PENALTY, standardization=False, tol=1e-4)
-        stored_model = new_scratch(described.sparkSession, "model").path
-        learner.fit(hasher.transform(training)).save(stored_model)
-    finally:
-        training.unpersist()
+    learner = LogisticRegression(labelCol="outcome", regParam=_RIDGE_PENALTY, standardization=False, tol=1e-4)
+    stored_model = new_scratch(described.sparkSession, "model").path
+    learner.fit(hasher.transform(training)).save(stored_model)
     # A freshly fitted model holds its training summary and, through it, the session, which tasks can't be sent.
     scored = LogisticRegressionModel.load(stored_model).transform(hasher.transform(later))
     return scored.select("quote_id", vector_to_array("probability")[1].alias("win_score"), "outcome")

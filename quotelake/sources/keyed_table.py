@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation
@@ -65,7 +65,10 @@ class Snapshot:
 
     @property
     def folders(self) -> set[str]:
-        return {f"{write}/{bucket}" for bucket, write in self.writes.items()}
+        return self.folders_of(self.writes)
+
+    def folders_of(self, buckets: Iterable[str]) -> set[str]:
+        return {f"{self.writes[bucket]}/{bucket}" for bucket in buckets if bucket in self.writes}
 
 
 @dataclass(frozen=True)
@@ -94,8 +97,9 @@ class Upsert:
 class KeyedTable:
     """A stored table with one row per key. One run writes it at a time; a second one fails on commit.
 
-    ``version`` names the column that orders a key's rows, or is None if a delta always wins. A table
-    starts with ``bucketing``, and is rewritten once each time it has grown to four times the size.
+    ``version`` names the column that orders a key's rows, or is None if a delta always wins. Rows are
+    bucketed by their key, or by the integer column ``bucket_by``, which must never change for a key.
+    A table starts with ``bucketing``, and is rewritten once each time it has grown to four times the size.
     """
 
     def __init__(
@@ -104,12 +108,14 @@ class KeyedTable:
         schema: StructType,
         key: str = "id",
         version: str | None = "row_version",
+        bucket_by: str | None = None,
         bucketing: Bucketing | None = None,
     ):
         self.folder = folder
         self.schema = schema
         self.key = key
         self._version = version
+        self._bucket_by = bucket_by or key
         self._first_bucketing = bucketing or Bucketing()
         self._commits = Journal(folder / "_commits")
 
@@ -124,6 +130,16 @@ class KeyedTable:
         """The rows of a state, by default the published one. Later upserts don't disturb the frame."""
         return self._rows((snapshot or self.snapshot()).folders)
 
+    def find(self, wanted: DataFrame, most_wanted: int, snapshot: Snapshot | None = None) -> DataFrame:
+        """The rows whose bucketed column has a ``wanted`` value, read from only the buckets that can hold them.
+
+        ``wanted`` has one column and is known to have at most ``most_wanted`` rows.
+        """
+        state = snapshot or self.snapshot()
+        values = wanted.toDF(self._bucket_by)
+        buckets = self._rows_per_bucket(values, state) if len(state.writes) > 1 else state.writes
+        return keep_keys(self._rows(state.folders_of(buckets)), values.distinct(), most_wanted)
+
     def read_with_actions(self, upsert: Upsert) -> DataFrame:
         """The table after an upsert, with what that upsert did to each row."""
         written = self._rows(upsert.after.folders - upsert.before.folders, with_actions=True)
@@ -149,16 +165,16 @@ class KeyedTable:
         """Write the merged buckets without publishing them. See :func:`merge_rows` for the rules."""
         before = self.snapshot()
         delta = delta.selectExpr(*self.schema.names)
-        per_bucket = delta.groupBy(*named(bucket=before.bucketing.of(self.key))).count().collect()
-        delta_rows = sum(count for _, count in per_bucket)
+        per_bucket = self._rows_per_bucket(delta, before)
+        delta_rows = sum(per_bucket.values())
         if not delta_rows:
             return Upsert(before, before, UpsertCounts())
 
         bucketing = before.bucketing.grown_for(before.row_count + delta_rows)
         keeps_layout = bucketing == before.bucketing
-        touched = {f"bucket={number}" for number, _ in per_bucket} if keeps_layout else before.writes.keys()
+        touched = per_bucket if keeps_layout else before.writes
         untouched = {bucket: write for bucket, write in before.writes.items() if bucket not in touched}
-        to_rewrite = before.folders - replace(before, writes=untouched).folders
+        to_rewrite = before.folders_of(touched)
         stored = self._rows(to_rewrite) if to_rewrite else None
         is_small_change = keeps_layout and delta_rows <= MAX_BROADCAST_KEYS
         merged = self._merged(stored, delta, compared, bucketing, is_small_change)
@@ -189,6 +205,10 @@ class KeyedTable:
         stored = {f"{write}/{bucket}" for write in settled for bucket in (self.folder / write).names("bucket=*")}
         return [(self.folder / name).path for name in sorted(stored - published.folders)]
 
+    def _rows_per_bucket(self, rows: DataFrame, state: Snapshot) -> dict[str, int]:
+        counts = rows.groupBy(*named(bucket=state.bucketing.of(self._bucket_by))).count()
+        return {f"bucket={number}": count for number, count in counts.collect()}
+
     def _rows(self, folders: Collection[str], with_actions: bool = False) -> DataFrame:
         schema = StructType(self.schema.fields + [StructField(ACTION_COLUMN, StringType())] * with_actions)
         if not folders:
@@ -204,7 +224,7 @@ class KeyedTable:
         is_small_change: bool,
     ) -> DataFrame:
         """The new content of the touched buckets, arranged so that each is written to few files."""
-        bucket = f"{bucketing.of(self.key)} AS bucket"
+        bucket = f"{bucketing.of(self._bucket_by)} AS bucket"
 
         def merged_into(target: DataFrame | None) -> DataFrame:
             rows = merge_rows(target, delta, self.key, self._version, compared).selectExpr("*", bucket)

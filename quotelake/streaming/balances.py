@@ -6,14 +6,16 @@ from pyspark.sql.types import StructType
 
 from quotelake.concurrency import run_concurrently
 from quotelake.functions.numbers import MONEY, MONEY_TOTAL, money
-from quotelake.operators.joins import keep_keys, with_rollup
-from quotelake.sources.keyed_table import KeyedTable
+from quotelake.operators.joins import with_rollup
+from quotelake.sources.keyed_table import KeyedTable, Upsert
 from quotelake.sources.location import Location
 from quotelake.sources.schemas import source_columns
-from quotelake.sources.tables import union_all
 from quotelake.streaming.arrivals import read_arrivals, start_job
 from quotelake.streaming.current_state import BY_VERSION
 
+_INSTALMENTS = source_columns("instalments", "quote_id", "due_on", "amount", "cancelled_on")
+_PAYMENTS = source_columns("payments", "instalment_id", "paid_on", "amount")
+_LEDGER = f"entry string, row_version bigint, instalment_id bigint, paid_on date, amount {MONEY}, is_valid boolean"
 _BALANCES = (
     f"instalment_id bigint, quote_id bigint, due_on date, amount {MONEY}, payment_count bigint,"
     f" paid_total {MONEY_TOTAL}, first_paid_on date, balance {MONEY_TOTAL}, cancelled_on date"
@@ -23,46 +25,38 @@ _BALANCES = (
 class BalanceStream:
     """Keeps what is paid and still owed on each instalment, whether it or its payments arrive first.
 
-    A batch recomputes only the instalments that it affects, including one that a corrected payment
-    has moved away from. Balances are published before the state that they come from: after a stop in
-    between, the replayed batch finds the same instalments and writes the same values.
+    Payments are kept twice: by their own id, to tell what a correction replaces, and in a ledger by
+    instalment, so that a batch reads only the buckets of the instalments that it affects.
+
+    Ledger and balances are published before the state that they come from. After a stop in between,
+    the replayed batch finds the same changes and writes the same values.
     """
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self._instalments = KeyedTable(
-            folder / "instalments", source_columns("instalments", "quote_id", "due_on", "amount", "cancelled_on")
-        )
-        self._payments = KeyedTable(
-            folder / "payments", source_columns("payments", "instalment_id", "paid_on", "amount")
-        )
+        self._instalments = KeyedTable(folder / "instalments", _INSTALMENTS)
+        self._payments = KeyedTable(folder / "payments", _PAYMENTS)
+        self._ledger = KeyedTable(folder / "ledger", StructType.fromDDL(_LEDGER), "entry", bucket_by="instalment_id")
         self._balances = KeyedTable(folder / "balances", StructType.fromDDL(_BALANCES), "instalment_id", version=None)
 
     def start(self, inbox: Location, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        instalments = read_arrivals(inbox, "instalments", files_per_batch).selectExpr("*", "false AS is_payment")
-        payments = read_arrivals(inbox, "payments", files_per_batch).selectExpr("*", "true AS is_payment")
-        needed = {"is_payment", *self._instalments.schema.names, *self._payments.schema.names}
-        both = instalments.unionByName(payments, allowMissingColumns=True).selectExpr(*sorted(needed))
+        instalments = read_arrivals(inbox, "instalments", files_per_batch).selectExpr(*_INSTALMENTS.names)
+        payments = read_arrivals(inbox, "payments", files_per_batch).selectExpr(*_PAYMENTS.names, "true AS is_payment")
+        both = instalments.unionByName(payments, allowMissingColumns=True)
         return start_job(both.writeStream.foreachBatch(self.apply_batch), self.folder, interval)
 
     def apply_batch(self, versions: DataFrame, batch_id: int) -> None:
-        of_instalments, of_payments = run_concurrently(
+        of_instalments, (of_payments, entries) = run_concurrently(
             self.folder.spark,
-            lambda: self._instalments.prepare(versions.where("NOT is_payment"), BY_VERSION),
-            lambda: self._payments.prepare(versions.where("is_payment"), BY_VERSION),
+            lambda: self._instalments.prepare(versions.where("is_payment IS NULL"), BY_VERSION),
+            lambda: self._post_payments(versions.where("is_payment")),
         )
         most_affected = of_instalments.counts.changed + of_payments.counts.changed + of_payments.counts.updated
         if not most_affected:
             return
-        affected = union_all(
-            [
-                self._instalments.changed_rows(of_instalments).selectExpr("id AS instalment_id"),
-                self._payments.changed_rows(of_payments).select("instalment_id"),
-                self._payments.replaced_rows(of_payments).select("instalment_id"),
-            ]
-        ).distinct()
-        instalments = keep_keys(self._instalments.read(of_instalments.after), affected.toDF("id"), most_affected)
-        payments = keep_keys(self._payments.read(of_payments.after), affected, most_affected)
+        affected = self._instalments.changed_rows(of_instalments).select("id").union(entries.select("instalment_id"))
+        instalments = self._instalments.find(affected, most_affected, of_instalments.after)
+        payments = self._ledger.find(affected, most_affected).where("is_valid")
         self._balances.upsert(_balances(instalments, payments))
         self._instalments.commit(of_instalments)
         self._payments.commit(of_payments)
@@ -71,6 +65,19 @@ class BalanceStream:
         """The balances of the live instalments."""
         return self._balances.read().where("cancelled_on IS NULL").drop("cancelled_on")
 
+    def _post_payments(self, versions: DataFrame) -> tuple[Upsert, DataFrame]:
+        """Prepare the payments' upsert, and post its entries to the ledger.
+
+        A corrected payment voids its old entry. If it stays with its instalment the new entry has the
+        same key, and wins by its higher version.
+        """
+        upsert = self._payments.prepare(versions, BY_VERSION)
+        posted = self._payments.changed_rows(upsert).selectExpr("*", "true AS is_valid")
+        voided = self._payments.replaced_rows(upsert).selectExpr("*", "false AS is_valid")
+        entries = posted.unionByName(voided).selectExpr("*", "concat(instalment_id, '/', id) AS entry")
+        self._ledger.upsert(entries)
+        return upsert, entries
+
 
 def _balances(instalments: DataFrame, payments: DataFrame) -> DataFrame:
     paid = with_rollup(

@@ -87,6 +87,14 @@ def test_a_growing_table_gets_more_buckets_and_keeps_every_row(spark, folder, mo
     assert (table.snapshot().row_count, bucket_counts) == (len(expected), [1, 4, 4, 16, 16])
 
 
+def test_rows_are_found_by_a_column_other_than_the_key_in_its_buckets_only(spark, folder):
+    table = KeyedTable(folder, NOTES, key="note", bucket_by="id", bucketing=Bucketing(ids_per_block=10, bucket_count=8))
+    table.upsert(notes(spark, *((key // 2, 1, f"note {key}") for key in range(80))))
+    found = table.find(literal_frame(spark, [[12], [12], [35], [999]], "wanted bigint"), most_wanted=4)
+    assert by_key(found, "note", "id") == {"note 24": 12, "note 25": 12, "note 70": 35, "note 71": 35}
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"bucket=1", "bucket=3"}
+
+
 def test_buckets_stay_bounded_in_number():
     assert Bucketing().grown_for(10**12) == Bucketing(ids_per_block=2**28, bucket_count=4096)
 
