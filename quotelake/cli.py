@@ -28,6 +28,7 @@ from quotelake.settings.bands import load_acceptance_bands, load_service_levels
 from quotelake.sources.control import to_json
 from quotelake.sources.database import Database, DatabaseSource
 from quotelake.sources.feeds import Source, TableSource, all_versions
+from quotelake.sources.keyed_table import superseded_below
 from quotelake.sources.location import Location
 from quotelake.sources.schemas import DEFAULT_SOURCE_NAME, TABLE_NAMES
 from quotelake.sources.tables import collect_report, read_source_files
@@ -63,6 +64,7 @@ def _source(spark: SparkSession, options: Namespace) -> Source:
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     if options.warehouse.startswith("jdbc:"):
         database = _database(spark, options.warehouse, options.warehouse_properties, options.warehouse_schema)
+        database.create_missing_schema()
         return DatabaseWarehouse(database)
     return FolderWarehouse(Location(spark, options.warehouse))
 
@@ -93,9 +95,8 @@ def load_log(spark: SparkSession, options: Namespace) -> Outcome:
 
 
 def superseded(spark: SparkSession, options: Namespace) -> Outcome:
-    """List the staging folders that are no longer in use, for a retention job to expire."""
-    lake = Lake(spark, options.lake)
-    return True, [folder for name in TABLE_NAMES for folder in lake.staging_table(name).superseded_folders()]
+    """List the folders that upserts have replaced, for a retention job to expire."""
+    return True, superseded_below(Location(spark, options.tables))
 
 
 def bronze(spark: SparkSession, options: Namespace) -> Outcome:
@@ -203,7 +204,7 @@ _OPTIONS = {
     "--upper-bound": dict(type=int, help="read no version above this one"),
     "--warehouse": dict(required=True, help="folder to serve to, or a JDBC URL"),
     "--warehouse-properties": dict(metavar="FILE", help="name=value lines for the connection, such as credentials"),
-    "--warehouse-schema": dict(help="existing database schema for the served tables"),
+    "--warehouse-schema": dict(help="database schema for the served tables; created if missing"),
     "--years": dict(type=int, nargs="+", help="serve only these years of the facts"),
     "--bands": dict(metavar="CSV", help="acceptance bands in place of the default ones"),
     "--service-levels": dict(metavar="CSV", help="service levels in place of the default ones"),
@@ -212,6 +213,7 @@ _OPTIONS = {
     "--reset": dict(action="store_true", help="empty staging, its marks and its log, then load in full"),
     "--measurements": dict(required=True, help="Parquet table with a done_at time"),
     "--installations": dict(required=True, help="Parquet table with finished_at and has_problem"),
+    "--tables": dict(required=True, help="a lake's staging folder, or the folder of a stream"),
     "job": dict(choices=["history", "current-state", "funnel", "balances"]),
     "--inbox": dict(required=True, help="folder in which files arrive, in one subfolder per table"),
     "--table": dict(choices=TABLE_NAMES, default="quote_headers", help="table for history and current-state"),
@@ -241,7 +243,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     evaluate: ("--lake",),
     indicators: ("--lake", *_SOURCE),
     load_log: ("--lake",),
-    superseded: ("--lake",),
+    superseded: ("--tables",),
     stream: ("job", "--inbox", "--folder", "--table", "--interval", "--files-per-batch"),
     query: ("name", "--folder", "--set", "--output", "--rows"),
 }

@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 MAX_BUCKETS = 4096
 _GROWTH = 4
+_COMMITS = "_commits"
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,7 @@ class KeyedTable:
         self._version = version
         self._bucket_by = bucket_by or key
         self._first_bucketing = bucketing or Bucketing()
-        self._commits = Journal(folder / "_commits")
+        self._commits = Journal(folder / _COMMITS)
 
     def snapshot(self) -> Snapshot:
         """The published state."""
@@ -254,5 +255,11 @@ class KeyedTable:
         return UpsertCounts(**observation.get)
 
 
+def superseded_below(parent: Location) -> list[str]:
+    """The superseded folders of all keyed tables in a folder, such as a lake's staging or a stream's state."""
+    tables = (KeyedTable(parent / name, StructType()) for name in parent.folders_holding(_COMMITS))
+    return [folder for table in tables for folder in table.superseded_folders()]
+
+
 def _as_kept(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"'{KEPT}' AS {ACTION_COLUMN}")

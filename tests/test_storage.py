@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from quotelake.sources import keyed_table
 from quotelake.sources.control import Journal, Marks
-from quotelake.sources.keyed_table import Bucketing, KeyedTable, UpsertCounts
+from quotelake.sources.keyed_table import Bucketing, KeyedTable, UpsertCounts, superseded_below
 from quotelake.sources.load_history import LoadHistory
 from quotelake.sources.location import materialize, new_scratch, temporary_scratch
 from quotelake.sources.schemas import TABLE_NAMES, source_schema, stored_schema, stored_type
@@ -57,11 +57,11 @@ def test_marks_are_kept_per_table_and_can_be_dropped(folder):
 
 
 def test_upsert_rewrites_only_the_buckets_that_it_touches(spark, folder):
-    table = KeyedTable(folder, NOTES, bucketing=Bucketing(ids_per_block=10, bucket_count=8))
+    table = KeyedTable(folder / "notes", NOTES, bucketing=Bucketing(ids_per_block=10, bucket_count=8))
     table.upsert(notes(spark, *((key, 1, "old") for key in range(-5, 45))))
     files_before = set(table.read().inputFiles())
 
-    upsert = KeyedTable(folder, NOTES).upsert(notes(spark, (3, 2, "new"), (4, 0, "stale"), (87, 3, "new")))
+    upsert = KeyedTable(folder / "notes", NOTES).upsert(notes(spark, (3, 2, "new"), (4, 0, "stale"), (87, 3, "new")))
 
     assert upsert.counts == UpsertCounts(rows_read=3, inserted=1, updated=1, highest_version=3)
     assert upsert.after.row_count == 51
@@ -69,7 +69,7 @@ def test_upsert_rewrites_only_the_buckets_that_it_touches(spark, folder):
     changes = {3: ("update", "new"), 4: ("stale", "old"), 87: ("insert", "new")}
     assert actions == dict.fromkeys(range(-5, 45), ("kept", "old")) | changes
     assert {Path(file).parent.name for file in files_before ^ set(table.read().inputFiles())} == {"bucket=0"}
-    assert [Path(path).name for path in table.superseded_folders()] == ["bucket=0"]
+    assert [Path(path).name for path in superseded_below(folder)] == ["bucket=0"]
 
 
 def test_a_growing_table_gets_more_buckets_and_keeps_every_row(spark, folder, monkeypatch):

@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -6,12 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quotelake.sources.keyed_table import KeyedTable
+from quotelake.cli import main
+from quotelake.plain_sql import PlainSql
+from quotelake.sources import keyed_table
+from quotelake.sources.keyed_table import Bucketing, KeyedTable
 from quotelake.streaming.balances import BalanceStream
 from quotelake.streaming.current_state import CurrentStateStream
 from quotelake.streaming.funnel import FunnelStream
 from quotelake.streaming.history import HistoryStream
+from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.rows import arrow_table, by_key
+from tests.support.samples import odd_source
 
 
 @pytest.fixture
@@ -95,3 +101,19 @@ def test_balances_follow_early_and_corrected_payments_even_across_a_stop(folder,
         patch.setattr(KeyedTable, "commit", failing_commit_of("payments"))
         run(job, instalments=[dict(id=3, row_version=9, cancelled_on="2024-02-01")], payments=[moved])
     assert balances(run(job)) == {1: (1, date(2024, 3, 1), 0), 2: (1, date(2024, 1, 6), 60)}
+
+
+@pytest.mark.parametrize(
+    ("command", "job", "statement"),
+    [("funnel", FunnelStream, "funnel_totals"), ("balances", BalanceStream, "open_balances")],
+)
+def test_shuffled_batches_and_many_buckets_change_nothing(folder, odd_export, monkeypatch, command, job, statement):
+    monkeypatch.setattr(keyed_table, "Bucketing", partial(Bucketing, ids_per_block=200))
+    inbox = Path(folder.path, "inbox")
+    for table, rows in odd_source().items():
+        (inbox / table).mkdir(parents=True)
+        for number, part in enumerate([rows[:100], rows[100:-20], rows[-20:]]):
+            pq.write_table(arrow_table(table, part), inbox / table / f"{number}.parquet")
+    places = ["--inbox", str(inbox), "--folder", (folder / "job").path]
+    assert main(["stream", command, *places, "--files-per-batch", "1"], folder.spark) == 0
+    assert_same_rows(job(folder / "job").read().toArrow(), run_sql(PlainSql().statement(statement), odd_export))
