@@ -8,6 +8,14 @@ from quotelake.functions.columns import named
 # Up to this many counted keys are broadcast, which takes in the order of a hundred megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A key is hot above this many rows, and is then cut into parts of about that size.
+ROWS_PER_SALT = 100_000
+_MAX_SALTS = 65_536
+_MAX_HOT_KEYS = 64
+
+# One task handles a table below this size with ease, so its keys aren't even counted.
+LEAST_BYTES_TO_SALT = 8 * 2**20
+
 
 def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many ``rows`` to their one parent on the column ``key``, which both sides have.
@@ -20,6 +28,36 @@ def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") ->
     return rows.join(parents.withColumn(key, F.expr(f"greatest({key}, {key})")), key, how)
 
 
+def salted_lookup(rows: DataFrame, parents: DataFrame, key: str, census: DataFrame, how: str = "inner") -> DataFrame:
+    """A :func:`lookup` between two large tables that spreads the hottest keys itself.
+
+    Their rows are salted by ``id``, and only their parents are repeated, once per salt. That works
+    whatever the session's settings, and leaves adaptive execution just the lesser skew.
+
+    The keys are counted in ``census``, a table that is cheap to scan and has them about as often as
+    ``rows`` has. It only decides how the work is divided, never the result.
+    """
+    if _estimated_bytes(census) < LEAST_BYTES_TO_SALT:
+        return lookup(rows, parents, key, how)
+    hottest = census.groupBy(key).count().where(f"count > {ROWS_PER_SALT} AND {key} IS NOT NULL")
+    salts = f"CAST(least(ceil(count / {ROWS_PER_SALT}), {_MAX_SALTS}) AS INT)"
+    salts_by_key = (
+        hottest.orderBy(F.desc("count"), key)
+        .limit(_MAX_HOT_KEYS)
+        .selectExpr(f"map_from_entries(collect_list(struct({key}, {salts})))")
+        .scalar()
+    )
+    salt_count = F.coalesce(F.try_element_at(salts_by_key, F.col(key)), F.lit(1))
+    salted_rows = rows.withColumn("_salt", F.coalesce(F.pmod(F.hash("id"), salt_count), F.lit(0)))
+    repeated_parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return salted_rows.join(repeated_parents, [key, "_salt"], how).drop("_salt")
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark plans with; for a stored table, that of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def keep_keys(rows: DataFrame, keys: DataFrame, most_keys: int) -> DataFrame:
     """The rows whose key is in the one column of ``keys``, which is known to have at most ``most_keys`` rows.
 

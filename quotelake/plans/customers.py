@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from quotelake.functions.columns import named
-from quotelake.operators.joins import lookup
+from quotelake.operators.joins import salted_lookup
 from quotelake.operators.versions import first_per_key
 
 
@@ -19,7 +19,7 @@ def with_canonical_id(customers: DataFrame) -> DataFrame:
         .where("record_count > 1")
         .drop("record_count")
     )
-    return lookup(customers, shared_names, "normalized_name", "left").selectExpr(
+    return salted_lookup(customers, shared_names, "normalized_name", customers, "left").selectExpr(
         *customers.columns, "coalesce(first_id, id) AS canonical_id", "coalesce(first_id, id) <> id AS is_duplicate"
     )
 

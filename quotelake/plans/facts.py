@@ -7,7 +7,7 @@ from quotelake.functions.columns import flag, named
 from quotelake.functions.dates import competence_start, date_key, year_key
 from quotelake.functions.keys import member_key, partner_key, value_band_key
 from quotelake.functions.numbers import money, ratio
-from quotelake.operators.joins import lookup, with_rollup
+from quotelake.operators.joins import with_rollup
 from quotelake.plans.funnel import funnel_positions
 from quotelake.plans.rollups import with_closing, with_item_totals, with_receipt_flag
 from quotelake.plans.silver import QUOTE_ROLLUPS, Silver
@@ -50,9 +50,9 @@ _QUOTE_COLUMNS = {
 }
 
 
-def _quote_context(silver: Silver, *columns: str) -> DataFrame:
+def _as_parents(quotes: DataFrame, *columns: str) -> DataFrame:
     """The quotes in scope as parents for a child fact: ``quote_id``, the cut keys and further columns."""
-    return silver.quotes().where("in_scope").select(*named(quote_id="id", **CUT_KEYS), *columns)
+    return quotes.where("in_scope").select(*named(quote_id="id", **CUT_KEYS), *columns)
 
 
 def _first_quotes(quotes: DataFrame, customer_keys: DataFrame) -> DataFrame:
@@ -68,10 +68,9 @@ def _first_quotes(quotes: DataFrame, customer_keys: DataFrame) -> DataFrame:
 
 def fact_quotes(silver: Silver) -> DataFrame:
     """One row per quote in its current situation, by year of registration."""
-    customer_keys = silver.customer_keys()
-    first_quotes = _first_quotes(silver.quotes().where("in_scope"), customer_keys)
+    first_quotes = _first_quotes(silver.quotes().where("in_scope"), silver.customer_keys())
     quotes = silver.quotes(*QUOTE_ROLLUPS).where("in_scope").join(first_quotes, "id", "left")
-    return lookup(quotes, customer_keys, "customer_id").select(
+    return silver.with_customer_key(quotes).select(
         *named(
             **_QUOTE_COLUMNS,
             phase="phase",
@@ -104,7 +103,7 @@ def fact_won_quotes(silver: Silver) -> DataFrame:
         first_paid_on="min(first_paid_on)",
         overdue_count="count_if(is_overdue)",
     )
-    return lookup(sales, silver.customer_keys(), "customer_id").select(
+    return silver.with_customer_key(sales).select(
         *named(
             **_QUOTE_COLUMNS,
             won_key=date_key("closed_at"),
@@ -163,7 +162,7 @@ def fact_funnel_position(silver: Silver) -> DataFrame:
 
 def fact_quote_items(silver: Silver) -> DataFrame:
     """One row per item, cancelled or not, by the year its quote was registered."""
-    return lookup(silver["quote_items"], _quote_context(silver, "registered_at", "phase"), "quote_id").select(
+    return silver.children_of(_as_parents(silver.quotes(), "registered_at", "phase"), "quote_items").select(
         *named(
             item_id="id",
             quote_id="quote_id",
@@ -189,8 +188,8 @@ def fact_quote_items(silver: Silver) -> DataFrame:
 
 def fact_instalments(silver: Silver) -> DataFrame:
     """One row per live instalment, by the year it is due."""
-    quotes = lookup(_quote_context(silver, "customer_id"), silver.customer_keys(), "customer_id")
-    return lookup(silver["instalments"].where("cancelled_on IS NULL"), quotes, "quote_id").select(
+    quotes = _as_parents(silver.with_customer_key(silver.quotes()), "customer_key")
+    return silver.children_of(quotes, "instalments").where("cancelled_on IS NULL").select(
         *named(
             instalment_id="id",
             quote_id="quote_id",
@@ -214,7 +213,7 @@ def fact_instalments(silver: Silver) -> DataFrame:
 
 def fact_follow_ups(silver: Silver) -> DataFrame:
     """One row per contact, by its year. The seller is whoever made the contact, not the quote's."""
-    return lookup(silver["follow_ups"], _quote_context(silver), "quote_id").select(
+    return silver.children_of(_as_parents(silver.quotes()), "follow_ups").select(
         *named(
             follow_up_id="id",
             quote_id="quote_id",

@@ -14,7 +14,7 @@ from quotelake import domain
 from quotelake.functions.columns import one_of
 from quotelake.functions.numbers import brazilian_amount, money
 from quotelake.functions.text import normalized_name, noted_partner
-from quotelake.operators.joins import lookup, with_rollup
+from quotelake.operators.joins import lookup, salted_lookup, with_rollup
 from quotelake.plans import rollups
 from quotelake.plans.current import Current, business_date, registry_rows
 from quotelake.plans.customers import with_canonical_id, with_main_address
@@ -131,7 +131,7 @@ def clean_commissions(current: Current) -> DataFrame:
         *("unit_id", "channel_id", "seller_pct", "partner_pct", "designer_pct"),
     )
     owed_pct = f"IF({domain.HAS_AGREED_PCT}, coalesce({domain.AGREED_PCT}, 0.00), pct)"
-    return lookup(commissions, terms, "quote_id").selectExpr(
+    return salted_lookup(commissions, terms, "quote_id", current.versions["commissions"]).selectExpr(
         *commissions.columns,
         *("in_scope", "unit_id", "channel_id"),
         f"{domain.AGREED_PCT} AS expected_pct",
@@ -168,9 +168,20 @@ class Silver(LazyTables):
         """Each ``customer_id`` with the ``customer_key`` of its canonical record."""
         return self._canonical_customers().selectExpr("id AS customer_id", "canonical_id AS customer_key")
 
+    def with_customer_key(self, quotes: DataFrame) -> DataFrame:
+        """Add the canonical customer's key to quotes. Those whose customer is missing are left out."""
+        return salted_lookup(quotes, self.customer_keys(), "customer_id", self._census("quote_headers"))
+
+    def children_of(self, quotes: DataFrame, table: str) -> DataFrame:
+        """The rows of a child table that belong to ``quotes``, keyed by ``quote_id``, with their quote's columns."""
+        return salted_lookup(self[table], quotes, "quote_id", self._census(table))
+
     def _canonical_customers(self) -> DataFrame:
         return self["customer_records"]
 
+    def _census(self, table: str) -> DataFrame:
+        return self[table]
+
 
 class DerivedSilver(Silver):
     """Silver as plans over current rows. A query joins in only the children that it asks for."""
@@ -187,3 +198,6 @@ class DerivedSilver(Silver):
 
     def _canonical_customers(self) -> DataFrame:
         return with_canonical_id(self.named_customers())
+
+    def _census(self, table: str) -> DataFrame:
+        return self._current.versions[table]

@@ -8,9 +8,9 @@ from quotelake.domain import CALENDAR_START, IN_SCOPE, IS_WON, PHASE_GROUP
 from quotelake.functions.columns import flag, literal, named
 from quotelake.functions.dates import competence_start, year_key
 from quotelake.functions.numbers import MONEY, money
-from quotelake.operators.joins import lookup, with_rollup
+from quotelake.operators.joins import lookup, salted_lookup, with_rollup
 from quotelake.operators.measures import measure_rows
-from quotelake.plans.current import business_date, registry_rows
+from quotelake.plans.current import Current, business_date, registry_rows
 from quotelake.plans.star import DIMENSION_KEYS
 from quotelake.sources.table_folder import WHOLE_TABLE
 from quotelake.sources.tables import Tables, union_all
@@ -100,13 +100,16 @@ def _star_indicators(star: Tables) -> DataFrame:
     )
 
 
-def _source_indicators(current: Tables) -> DataFrame:
+def _source_indicators(current: Current) -> DataFrame:
     """The indicators without silver or gold, so that an error in either shows as a difference."""
     quotes = current["quote_headers"].where(IN_SCOPE)
-    in_scope = quotes.selectExpr("id AS quote_id")
+
+    def children(table: str) -> DataFrame:
+        return salted_lookup(current[table], quotes.selectExpr("id AS quote_id"), "quote_id", current.versions[table])
+
     dated = with_rollup(quotes, current["quote_phases"].where(IS_WON), "quote_id", first_win="min(entered_at)")
     channels = registry_rows(current, "channel").selectExpr("id AS channel_id", "subtype")
-    instalments = lookup(current["instalments"].where("cancelled_on IS NULL"), in_scope, "quote_id", "left_semi")
+    instalments = children("instalments").where("cancelled_on IS NULL")
     won_year = f"IF({IS_WON}, year(first_win), NULL)"
     return _indicator_values(
         "source_value",
@@ -123,10 +126,7 @@ def _source_indicators(current: Tables) -> DataFrame:
                 9: (f"IF({IS_WON}, seller_id, NULL)", "net"),
             },
         ),
-        _contributions(
-            lookup(current["commissions"], in_scope, "quote_id", "left_semi"),
-            {5: (year_key(competence_start("competence")), "amount")},
-        ),
+        _contributions(children("commissions"), {5: (year_key(competence_start("competence")), "amount")}),
         _contributions(
             instalments.withColumn("today", business_date(current["quote_headers"])),
             {10: ("year(due_on)", flag("NOT is_paid AND due_on < today"))},
@@ -134,7 +134,7 @@ def _source_indicators(current: Tables) -> DataFrame:
     )
 
 
-def compare_indicators(star: Tables, current: Tables) -> DataFrame:
+def compare_indicators(star: Tables, current: Current) -> DataFrame:
     """Each of the :data:`INDICATORS` per group, from the star and from the source. A missing side counts as 0."""
     both = _star_indicators(star).join(_source_indicators(current), ["test_no", "group_key"], "full")
     return both.select(

@@ -8,7 +8,7 @@ from quotelake.domain import IN_SCOPE, IS_CLOSED, IS_LOST, IS_OPEN, IS_WON
 from quotelake.functions.columns import literal, named, one_of
 from quotelake.functions.dates import days_between
 from quotelake.functions.numbers import rounded_ratio, share
-from quotelake.operators.joins import lookup, with_rollup
+from quotelake.operators.joins import lookup, salted_lookup, with_rollup
 from quotelake.operators.ordering import ordered_slices
 from quotelake.plans.current import Current, business_date, registry_rows
 from quotelake.plans.members import NO_CODE
@@ -159,7 +159,8 @@ def won_gaps(current: Current) -> DataFrame:
 def commissions_with_terms(current: Current) -> DataFrame:
     """The commissions of existing quotes, with the quote's ``agreed_pct`` for their type."""
     terms = current["quote_headers"].selectExpr("id AS quote_id", "seller_pct", "partner_pct", "designer_pct")
-    return lookup(current["commissions"], terms, "quote_id").selectExpr("*", f"{domain.AGREED_PCT} AS agreed_pct")
+    commissions = salted_lookup(current["commissions"], terms, "quote_id", current.versions["commissions"])
+    return commissions.selectExpr("*", f"{domain.AGREED_PCT} AS agreed_pct")
 
 
 def commission_rates(current: Current) -> DataFrame:

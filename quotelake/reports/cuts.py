@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from quotelake.domain import IS_WON
 from quotelake.functions.keys import value_band_key
-from quotelake.operators.joins import lookup
 from quotelake.plans.facts import CUT_KEYS
 from quotelake.plans.rollups import with_closing
 from quotelake.plans.silver import Rollup, Silver
@@ -42,7 +41,7 @@ def in_every_cut(silver: Silver, quotes: DataFrame, cuts: Sequence[str]) -> Data
     the cuts' totals equal.
     """
     if "customer" in cuts:
-        quotes = lookup(quotes, silver.customer_keys(), "customer_id")
+        quotes = silver.with_customer_key(quotes)
     members = ", ".join(f"'{cut}', CAST({CUTS[cut]} AS BIGINT)" for cut in cuts)
     return quotes.selectExpr("*", f"stack({len(cuts)}, {members}) AS (cut_name, member_key)")
 

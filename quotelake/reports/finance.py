@@ -9,7 +9,6 @@ from quotelake.functions.columns import flag, named
 from quotelake.functions.dates import seconds_between, year_month
 from quotelake.functions.keys import member_key
 from quotelake.functions.numbers import mean, ratio, total
-from quotelake.operators.joins import lookup
 from quotelake.operators.ordering import ordered_slices
 from quotelake.plans.silver import Silver
 from quotelake.reports.cuts import in_every_cut, quotes_in_scope
@@ -30,9 +29,8 @@ def commissions_by_competence(silver: Silver) -> DataFrame:
 
 def commissions_by_cut(silver: Silver, cuts: Sequence[str] = ("unit", "seller", "channel", "partner")) -> DataFrame:
     """The same totals per cut and member of the commission's quote: what each one's business cost in commission."""
-    quotes = quotes_in_scope(silver).withColumnRenamed("id", "quote_id")
-    own_columns = ("quote_id", "competence", "commission_type", "base_amount", "amount", "is_paid")
-    commissions = in_every_cut(silver, lookup(silver["commissions"].select(*own_columns), quotes, "quote_id"), cuts)
+    quotes = in_every_cut(silver, quotes_in_scope(silver), cuts).selectExpr("id AS quote_id", "cut_name", "member_key")
+    commissions = silver.children_of(quotes, "commissions")
     members = commissions.groupBy("competence", "commission_type", "cut_name", "member_key")
     return members.agg(*named(**_COMMISSION_TOTALS))
 
@@ -40,7 +38,7 @@ def commissions_by_cut(silver: Silver, cuts: Sequence[str] = ("unit", "seller",
 def receivables(silver: Silver) -> DataFrame:
     """Per due month and payment form: what is due, received and overdue, and how late payments come."""
     in_scope = quotes_in_scope(silver).selectExpr("id AS quote_id")
-    instalments = lookup(silver["instalments"].where("cancelled_on IS NULL"), in_scope, "quote_id", "left_semi")
+    instalments = silver.children_of(in_scope, "instalments").where("cancelled_on IS NULL")
     return instalments.groupBy(*named(due_month=year_month("due_on")), "payment_form_id").agg(
         *named(
             instalment_count="count(*)",
@@ -56,7 +54,7 @@ def receivables(silver: Silver) -> DataFrame:
 def category_margins(silver: Silver) -> DataFrame:
     """Value quoted and sold, and margin over cost, per year, category and room, before the quote's discount."""
     quotes = quotes_in_scope(silver).selectExpr("id AS quote_id", "phase", "year(registered_at) AS registered_year")
-    items = lookup(silver["quote_items"].where("NOT is_cancelled"), quotes, "quote_id")
+    items = silver.children_of(quotes, "quote_items").where("NOT is_cancelled")
     keys = named(category_key=member_key("category_id"), room_key=member_key("room_id"))
     totals = items.groupBy("registered_year", *keys).agg(
         *named(

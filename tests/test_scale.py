@@ -5,14 +5,16 @@ import re
 import pytest
 
 from quotelake.lake import open_silver
+from quotelake.operators import joins
 from quotelake.operators.ordering import ordered_slices
+from quotelake.plain_sql import PlainSql
 from quotelake.plans.customers import with_canonical_id
 from quotelake.plans.facts import fact_follow_ups
 from quotelake.query_index import named_queries
 from quotelake.session import size_shuffles
 from quotelake.sources.feeds import TableSource
 from quotelake.sources.tables import read_source_files
-from tests.support.comparison import plan_of
+from tests.support.comparison import assert_same_rows, plan_of, run_sql
 
 QUERIES = named_queries()
 
@@ -47,6 +49,32 @@ def test_a_walk_in_name_is_split_over_several_tasks(spark, as_if_large):
     assert "SortMergeJoin(skew=true)" in executed_plan_of(with_canonical_id(customers))
 
 
+@pytest.fixture
+def salting_early(monkeypatch):
+    monkeypatch.setattr(joins, "LEAST_BYTES_TO_SALT", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+
+
+def test_salting_evens_out_the_tasks_without_adaptive_execution(spark, settings, as_if_large, salting_early):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    children = spark.range(8000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id > 1 THEN id END AS key")
+    parents = spark.range(7000).selectExpr("id AS key", "true AS has_parent")
+    joined = joins.salted_lookup(children, parents, "key", children, "left")
+    tasks = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert sorted(tasks.id) == list(range(8000))
+    assert tasks.has_parent.isna().sum() == 501
+    assert tasks.task.value_counts().max() < 1500
+
+
+@pytest.mark.parametrize(
+    "name", ["silver_customers", "fact_quotes", "fact_instalments", "fact_commissions", "category_margins"]
+)
+def test_salting_changes_no_result(spark, odd_export, salting_early, name):
+    result = QUERIES[name](spark, odd_export)
+    assert "_salt" in plan_of(result)
+    assert_same_rows(result.toArrow(), run_sql(PlainSql().statement(name), odd_export))
+
+
 def test_a_hot_key_is_sliced_evenly_even_within_one_instant(spark, as_if_large):
     rows = spark.range(8000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key", "0 AS instant")
     sizes = ordered_slices(rows, "key", ["instant", "id"]).groupBy("key", "slice_no").count()
