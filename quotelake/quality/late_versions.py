@@ -6,11 +6,12 @@ load moves the mark past that number meanwhile, no later load by mark will ever
 
 from pyspark.sql import DataFrame
 
-from quotelake.functions.columns import named
+from quotelake.functions.columns import mapped, named
 from quotelake.sources.location import materialize
-from quotelake.sources.tables import Tables, literal_frame, stack_tables
+from quotelake.sources.tables import Tables, literal_frame, stack_tables, union_all
 
-_LOAD = ["table_name", "loaded_at"]
+_LOAD = ["table_no", "loaded_at"]
+_IS_LATE = "row_version <= mark_before"
 
 
 def audit_late_versions(versions: Tables) -> DataFrame:
@@ -18,31 +19,33 @@ def audit_late_versions(versions: Tables) -> DataFrame:
 
     A late version is lost if it is its id's highest, so that no later change makes up for it.
     """
-    rows = stack_tables(versions, "id", "row_version", "loaded_at")
-    earlier_loads = "PARTITION BY table_name ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    marks = (
-        rows.groupBy(*_LOAD)
-        .agg(*named(highest="max(row_version)"))
-        .selectExpr(*_LOAD, f"max(highest) OVER ({earlier_loads}) AS mark_before")
+    names = dict(enumerate(versions))
+    rows = union_all(
+        versions[name].selectExpr(f"{number} AS table_no", "id", "row_version", "loaded_at")
+        for number, name in names.items()
     )
+    earlier_loads = "PARTITION BY table_no ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    loads = rows.groupBy(*_LOAD).agg(*named(highest="max(row_version)"))
     # The first full load holds most rows. Knowing how few the marks are, Spark needn't shuffle by load.
-    judged = rows.join(materialize(marks, "marks"), _LOAD).selectExpr(
-        "*", "coalesce(row_version <= mark_before, false) AS is_late"
-    )
+    marks = materialize(loads.selectExpr(*_LOAD, f"max(highest) OVER ({earlier_loads}) AS mark_before"), "marks")
+
     per_load = (
-        judged.distinct()
+        rows.distinct()
+        .join(marks, _LOAD)
         .groupBy(*_LOAD, "mark_before")
-        .agg(*named(version_count="count(*)", late_versions="count_if(is_late)"))
+        .agg(*named(version_count="count(*)", late_versions=f"count_if({_IS_LATE})"))
     )
     lost = (
-        judged.groupBy("table_name", "id")
-        .agg(*named(loaded_at="max_by(loaded_at, row_version)", is_lost="max_by(is_late, row_version)"))
-        .where("is_lost")
+        rows.groupBy("table_no", "id")
+        .agg(*named(loaded_at="max_by(loaded_at, row_version)", row_version="max(row_version)"))
+        .join(marks, _LOAD)
+        .where(_IS_LATE)
         .groupBy(*_LOAD)
         .count()
     )
     return per_load.join(lost, _LOAD, "left").selectExpr(
-        *_LOAD, "version_count", "mark_before", "late_versions", "coalesce(count, 0) AS lost_versions"
+        f"{mapped('table_no', names)} AS table_name",
+        *("loaded_at", "version_count", "mark_before", "late_versions", "coalesce(count, 0) AS lost_versions"),
     )
 
 
