@@ -1,3 +1,5 @@
+"""Makes ``python -m quotelake`` and ``spark-submit`` run the command line."""
+
 import sys
 
 from quotelake.cli import main

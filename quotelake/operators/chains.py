@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 
 from quotelake.functions.columns import named
-from quotelake.operators.joins import lookup
+from quotelake.operators.joins import salted_lookup
 from quotelake.sources.location import materialize
 from quotelake.sources.tables import union_all
 
@@ -23,7 +23,7 @@ def trace_roots(nodes: DataFrame, parent: str) -> DataFrame:
     reach, so a pass in which no node arrives proves that all the others circle.
     """
     links = nodes.where(f"{parent} IS NOT NULL").selectExpr("id", f"{parent} AS target")
-    links = lookup(links, nodes.selectExpr("id AS target"), "target", "left_semi")
+    links = salted_lookup(links, nodes.selectExpr("id AS target"), "target", links, "left_semi")
     under_way = materialize(links.selectExpr("id", "target", "1L AS depth", "false AS arrived"), "chain")
 
     finished: list[DataFrame] = []
@@ -31,7 +31,7 @@ def trace_roots(nodes: DataFrame, parent: str) -> DataFrame:
         pointers = union_all([*finished, under_way])
         moved = under_way
         for _ in range(_JUMPS_PER_PASS):
-            moved = _jump(moved, pointers)
+            moved = _jump(moved, pointers, census=under_way)
         progress = Observation()
         counts = named(arrived_count="count_if(arrived)", node_count="count(*)")
         moved = materialize(moved.observe(progress, *counts), "chain")
@@ -45,12 +45,12 @@ def trace_roots(nodes: DataFrame, parent: str) -> DataFrame:
     )
 
 
-def _jump(walkers: DataFrame, pointers: DataFrame) -> DataFrame:
+def _jump(walkers: DataFrame, pointers: DataFrame, census: DataFrame) -> DataFrame:
     """Move each walker to where its target points. A target that points nowhere is the root."""
     onward = pointers.selectExpr(
         "id AS target", "target AS next_target", "depth AS next_depth", "arrived AS next_arrived"
     )
-    return walkers.join(onward, "target", "left").selectExpr(
+    return salted_lookup(walkers, onward, "target", census, "left").selectExpr(
         "id",
         "coalesce(next_target, target) AS target",
         "depth + coalesce(next_depth, 0) AS depth",

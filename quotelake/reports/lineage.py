@@ -6,7 +6,7 @@ from quotelake.domain import IS_WON
 from quotelake.functions.columns import named
 from quotelake.functions.numbers import total
 from quotelake.operators.chains import trace_roots
-from quotelake.operators.joins import lookup, with_rollup
+from quotelake.operators.joins import salted_lookup, with_rollup
 from quotelake.plans.silver import Silver
 from quotelake.reports.cuts import quotes_in_scope
 
@@ -19,15 +19,15 @@ def revision_roots(silver: Silver) -> DataFrame:
     quotes = silver.quotes().select("id", "revises_id")
     revisions = trace_roots(quotes, "revises_id")
     placed = quotes.join(revisions.selectExpr("*", "true AS is_revision"), "id", "left").selectExpr(
-        "id AS quote_id",
-        "IF(is_revision, root_id, id) AS original_id",
-        "IF(is_revision, depth, 0) AS revision_depth",
+        "id", "IF(is_revision, root_id, id) AS root_id", "IF(is_revision, depth, 0) AS depth"
     )
-    families = revisions.groupBy(*named(original_id="root_id")).agg(*named(revisions="count(*)"))
-    return lookup(placed, families, "original_id", "left").selectExpr(
-        *placed.columns,
-        "IF(original_id IS NULL, NULL, coalesce(revisions, 0) + 1) AS family_size",
-        "original_id IS NULL AS is_circular",
+    families = revisions.groupBy("root_id").agg(*named(revisions="count(*)"))
+    return salted_lookup(placed, families, "root_id", revisions, "left").selectExpr(
+        "id AS quote_id",
+        "root_id AS original_id",
+        "depth AS revision_depth",
+        "IF(root_id IS NULL, NULL, coalesce(revisions, 0) + 1) AS family_size",
+        "root_id IS NULL AS is_circular",
     )
 
 

@@ -67,7 +67,11 @@ def test_salting_evens_out_the_tasks_without_adaptive_execution(spark, settings,
 
 
 @pytest.mark.parametrize(
-    "name", ["silver_customers", "fact_quotes", "fact_instalments", "fact_commissions", "category_margins"]
+    "name",
+    [
+        *("silver_customers", "fact_quotes", "fact_instalments", "fact_commissions", "category_margins"),
+        *("commissions_by_cut", "finding_commission_rate", "quote_revision_roots", "gold_reconciliation_checks"),
+    ],
 )
 def test_salting_changes_no_result(spark, odd_export, salting_early, name):
     result = QUERIES[name](spark, odd_export)
