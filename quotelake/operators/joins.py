@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import named
 
-# Up to this many counted keys are broadcast, which takes in the order of a hundred megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
+# Up to this many counted keys are broadcast, which takes some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
 
 # A key is hot above this many rows, and is then cut into parts of about that size.
 ROWS_PER_SALT = 100_000
