@@ -1,6 +1,7 @@
 """The whole way from source to warehouse, through the command line."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from quotelake.plain_sql import PlainSql
 from quotelake.query_index import named_queries
 from quotelake.sources.feeds import TableSource
 from quotelake.sources.table_folder import TableFolder
+from quotelake.sources.tables import literal_frame
 from quotelake.sources.warehouses import FolderWarehouse
 from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.rows import by_key, frame, write_export
@@ -96,6 +98,34 @@ def test_failed_checks_exit_with_one(command, refreshed):
     assert (code, report["failed_count"]) == (1, 6)
 
 
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "load-log --lake {lake}",
+        "superseded --tables {lake}/staging",
+        "evaluate --lake {lake}",
+        "indicators --lake {lake} --source {export}",
+        "warehouse --lake {lake} --warehouse {lake}/served --years 2025",
+    ],
+)
+def test_single_commands_succeed_and_report(command, refreshed, clean_export, arguments):
+    code, report = command(*(word.format(lake=refreshed.root, export=clean_export) for word in arguments.split()))
+    assert code == 0 and report
+
+
+def test_site_problems_are_a_share_of_finished_installations_only(spark, command, lake, tmp_path):
+    done = datetime(2024, 3, 1)
+    outcomes = [(done, True), (done, False), (None, True)]
+    tables = {
+        "measurements": ([[done], [None]], "done_at timestamp_ntz"),
+        "installations": (outcomes, "finished_at timestamp_ntz, has_problem boolean"),
+    }
+    for name, table in tables.items():
+        literal_frame(spark, *table).write.parquet(str(tmp_path / name))
+    _, report = command("audit-site-work", "--lake", lake.root, *(f"--{name}={tmp_path / name}" for name in tables))
+    assert {tuple(row.values()) for row in report} == {("measurement", 2, 1, None), ("installation", 3, 2, 0.5)}
+
+
 def test_silver_exits_with_one_unless_approved(spark, command, lake):
     lake.bronze_history("quote_headers").append("1", frame(spark, "quote_headers", [dict(phase=6)]))
     code, report = command("silver", "--lake", lake.root)
