@@ -10,8 +10,6 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 # A key is hot above this many rows, and is then cut into parts of about that size.
 ROWS_PER_SALT = 100_000
-_MAX_SALTS = 65_536
-_MAX_HOT_KEYS = 64
 
 # One task handles a table below this size with ease, so its keys aren't even counted.
 LEAST_BYTES_TO_SALT = 8 * 2**20
@@ -28,29 +26,38 @@ def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") ->
     return rows.join(parents.withColumn(key, F.expr(f"greatest({key}, {key})")), key, how)
 
 
-def salted_lookup(rows: DataFrame, parents: DataFrame, key: str, census: DataFrame, how: str = "inner") -> DataFrame:
-    """A :func:`lookup` between two large tables that spreads the hottest keys itself.
+def salted_lookup(
+    rows: DataFrame, parents: DataFrame, key: str, census: DataFrame, how: str = "inner", spread: str = "id"
+) -> DataFrame:
+    """A :func:`lookup` between two large tables that spreads every hot key itself.
 
-    Their rows are salted by ``id``, and only their parents are repeated, once per salt. That works
-    whatever the session's settings, and leaves adaptive execution just the lesser skew.
+    Their rows are salted by the column ``spread``, and only their parents are repeated, once per salt.
+    Rows with a null key meet no parent, so each gets a salt of its own. That works whatever the
+    session's settings, and leaves adaptive execution just the lesser skew.
 
     The keys are counted in ``census``, a table that is cheap to scan and has them about as often as
     ``rows`` has. It only decides how the work is divided, never the result.
     """
     if _estimated_bytes(census) < LEAST_BYTES_TO_SALT:
         return lookup(rows, parents, key, how)
-    hottest = census.groupBy(key).count().where(f"count > {ROWS_PER_SALT} AND {key} IS NOT NULL")
-    salts = f"CAST(least(ceil(count / {ROWS_PER_SALT}), {_MAX_SALTS}) AS INT)"
-    salts_by_key = (
-        hottest.orderBy(F.desc("count"), key)
-        .limit(_MAX_HOT_KEYS)
-        .selectExpr(f"map_from_entries(collect_list(struct({key}, {salts})))")
-        .scalar()
+    salts = F.broadcast(hot_keys(census, key, ROWS_PER_SALT).withColumnRenamed("salts", "_salts"))
+    salted_rows = rows.join(salts, key, "left").withColumn(
+        "_salt", F.expr(f"IF({key} IS NULL, hash({spread}), pmod(hash({spread}), coalesce(_salts, 1)))")
     )
-    salt_count = F.coalesce(F.try_element_at(salts_by_key, F.col(key)), F.lit(1))
-    salted_rows = rows.withColumn("_salt", F.coalesce(F.pmod(F.hash("id"), salt_count), F.lit(0)))
-    repeated_parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return salted_rows.join(repeated_parents, [key, "_salt"], how).drop("_salt")
+    repeated_parents = parents.join(salts, key, "left").withColumn(
+        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    )
+    return salted_rows.drop("_salts").join(repeated_parents.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def hot_keys(census: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
+    """Each key that has more rows than one salt should take, with its number of ``salts``.
+
+    A salt takes at least one in ``MAX_BROADCAST_KEYS`` of all rows, so there are fewer hot keys than that.
+    """
+    share = census.selectExpr(f"greatest({rows_per_salt}, count(*) / {MAX_BROADCAST_KEYS})").scalar()
+    counted = census.where(f"{key} IS NOT NULL").groupBy(key).count()
+    return counted.select(key, F.ceil(F.col("count") / share).cast("int").alias("salts")).where("salts > 1")
 
 
 def _estimated_bytes(table: DataFrame) -> int:
@@ -58,13 +65,18 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame, most_keys: int) -> DataFrame:
-    """The rows whose key is in the one column of ``keys``, which is known to have at most ``most_keys`` rows.
+def sized_lookup(rows: DataFrame, parents: DataFrame, key: str, most_parents: int, how: str = "inner") -> DataFrame:
+    """A :func:`lookup` in narrow ``parents`` that are known to have at most ``most_parents`` rows.
 
-    Within the broadcast limit the rows are filtered where they lie; beyond it they are shuffled.
+    Within the broadcast limit the rows are joined where they lie; beyond it they are shuffled.
     """
+    return lookup(rows, F.broadcast(parents) if most_parents <= MAX_BROADCAST_KEYS else parents, key, how)
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame, most_keys: int) -> DataFrame:
+    """The rows whose key is in the one column of ``keys``, which is known to have at most ``most_keys`` rows."""
     [key] = keys.columns
-    return lookup(rows, F.broadcast(keys) if most_keys <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
+    return sized_lookup(rows, keys, key, most_keys, "left_semi")
 
 
 def with_rollup(parents: DataFrame, children: DataFrame, link: str, **aggregates: str) -> DataFrame:

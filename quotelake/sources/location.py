@@ -68,12 +68,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Write a new file that appears whole or not at all. An existing file is never replaced."""
         folder, _, name = self.path.rpartition("/")
         draft = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")._hadoop_path
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
@@ -106,12 +109,12 @@ def temporary_scratch(spark: SparkSession, label: str) -> Iterator[Location]:
         folder._file_system.delete(folder._hadoop_path, True)
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Write a frame to scratch and read it back.
+def materialize(frame: DataFrame, label: str, within: Location | None = None) -> DataFrame:
+    """Write a frame to new scratch space, or ``within`` a scratch folder, and read it back.
 
     That cuts its lineage in a way that survives lost executors, and shows the optimizer its true
     size: later joins broadcast it if it is small and shuffle it if it is not.
     """
-    folder = new_scratch(frame.sparkSession, label)
+    folder = within / f"{label}-{uuid.uuid4().hex}" if within else new_scratch(frame.sparkSession, label)
     frame.write.parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
