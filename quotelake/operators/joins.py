@@ -27,7 +27,13 @@ def lookup(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner") ->
 
 
 def salted_lookup(
-    rows: DataFrame, parents: DataFrame, key: str, census: DataFrame, how: str = "inner", spread: str = "id"
+    rows: DataFrame,
+    parents: DataFrame,
+    key: str,
+    census: DataFrame,
+    how: str = "inner",
+    spread: str = "id",
+    weight: str = "1",
 ) -> DataFrame:
     """A :func:`lookup` between two large tables that spreads every hot key itself.
 
@@ -36,11 +42,12 @@ def salted_lookup(
     session's settings, and leaves adaptive execution just the lesser skew.
 
     The keys are counted in ``census``, a table that is cheap to scan and has them about as often as
-    ``rows`` has. It only decides how the work is divided, never the result.
+    ``rows`` has, each of its rows counting ``weight`` times. It only decides how the work is divided,
+    never the result.
     """
     if _estimated_bytes(census) < LEAST_BYTES_TO_SALT:
         return lookup(rows, parents, key, how)
-    salts = F.broadcast(hot_keys(census, key, ROWS_PER_SALT).withColumnRenamed("salts", "_salts"))
+    salts = F.broadcast(_hot_keys(census, key, weight))
     salted_rows = rows.join(salts, key, "left").withColumn(
         "_salt", F.expr(f"IF({key} IS NULL, hash({spread}), pmod(hash({spread}), coalesce(_salts, 1)))")
     )
@@ -50,14 +57,14 @@ def salted_lookup(
     return salted_rows.drop("_salts").join(repeated_parents.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
-def hot_keys(census: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
-    """Each key that has more rows than one salt should take, with its number of ``salts``.
+def _hot_keys(census: DataFrame, key: str, weight: str) -> DataFrame:
+    """Each key that has more rows than one salt should take, with its number of salts.
 
     A salt takes at least one in ``MAX_BROADCAST_KEYS`` of all rows, so there are fewer hot keys than that.
     """
-    share = census.selectExpr(f"greatest({rows_per_salt}, count(*) / {MAX_BROADCAST_KEYS})").scalar()
-    counted = census.where(f"{key} IS NOT NULL").groupBy(key).count()
-    return counted.select(key, F.ceil(F.col("count") / share).cast("int").alias("salts")).where("salts > 1")
+    share = census.selectExpr(f"greatest({ROWS_PER_SALT}, sum({weight}) / {MAX_BROADCAST_KEYS})").scalar()
+    counted = census.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(_rows=f"sum({weight})"))
+    return counted.select(key, F.ceil(F.col("_rows") / share).cast("int").alias("_salts")).where("_salts > 1")
 
 
 def _estimated_bytes(table: DataFrame) -> int:
