@@ -98,7 +98,8 @@ def _candidates(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     any_pattern = "|".join(f"(?:{detector.pattern})" for detector in detectors)
 
     def detect_candidates(batches: Batches) -> Batches:
-        for batch in text_slices(batch.filter(pc.match_substring_regex(batch["text"], any_pattern)) for batch in batches):
+        suspects = (batch.filter(pc.match_substring_regex(batch["text"], any_pattern)) for batch in batches)
+        for batch in text_slices(suspects):
             found = [doc | match for doc in batch.to_pylist() for match in _detect(doc["text"], detectors)]
             yield pa.RecordBatch.from_pylist(found, _CANDIDATES)
 
@@ -160,8 +161,8 @@ def scan_secrets(
 def redact_secrets(docs: DataFrame, scanned: DataFrame, marker: str = "<SECRET>") -> DataFrame:
     """Put ``marker`` in the place of each live value that :func:`scan_secrets` found in ``docs``.
 
-    Overlapping values get one marker. All rows and other columns stay, and so does a null text. ``docs``
-    must hold each ``doc_id`` with one text only.
+    Overlapping values get one marker, and a column ``n_chars`` follows a changed text. All rows and other
+    columns stay, and so does a null text. ``docs`` must hold each ``doc_id`` with one text only.
     """
 
     def redact(text: str, spans: list[dict]) -> str:
@@ -182,4 +183,7 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, marker: str = "<SECRET>"
     live = scanned.select("doc_id", F.sort_array(F.expr(values)).alias(column)).where(F.size(column) > 0)
     spans, text = F.col(column), F.col("text")
     redacted = F.coalesce(redact_all(F.when(spans.isNotNull(), text), spans), text)
-    return with_spans(docs, materialize(live, "live-secrets")).withColumn("text", redacted).select(docs.columns)
+    masked = with_spans(docs, materialize(live, "live-secrets")).withColumn("text", redacted)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.when(spans.isNull(), F.col("n_chars")).otherwise(F.length(text)))
+    return masked.select(docs.columns)

@@ -22,6 +22,12 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return chosen.unionByName(sized_lookup(rows, repeated, key, repeated_count, "left_anti"))
 
 
+def unique_documents(docs: DataFrame) -> DataFrame:
+    """One whole row for each ``doc_id``, the one whose text :func:`unique_texts` gives."""
+    others = [column for column in docs.columns if column != "text"]
+    return one_row_per_id(docs.select("text", *others)).select(docs.columns)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of every row, with an empty text for a null one."""
     return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "coalesce(CAST(text AS STRING), '') AS text")

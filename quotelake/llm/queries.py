@@ -1,18 +1,30 @@
 """Ready-made queries that apply one operator each to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.functions.columns import named, one_of
 from quotelake.llm.credentials import GENERIC_DETECTORS, scan_secrets
+from quotelake.llm.decontamination import find_benchmark_items
+from quotelake.llm.jaccard_join import jaccard_components
+from quotelake.llm.language_model import score_texts, train_language_model
 from quotelake.llm.licenses import scan_licenses
 from quotelake.llm.main_text import extract_main_text
 from quotelake.llm.packing import pack_documents
+from quotelake.llm.repeated_spans import remove_repeats
+from quotelake.llm.toxicity import score_toxicity, train_toxicity
+from quotelake.llm.vector_search import quantize, top_k_search
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def _is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of so many folds that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, where licenses are named and which, and all licenses that a template finds."""
     scanned = scan_licenses(read_table(spark, folder, "documents"))
@@ -36,10 +48,68 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "CAST(length(text) AS LONG) AS n_chars", "path")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner products after quantizing."""
+    vectors = quantize(read_table(spark, folder, "embeddings"))
+    return top_k_search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles with a Jaccard index of at least 0.8."""
+    return jaccard_components(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity by a model that never saw the labels of a held-out quarter."""
+    docs = read_table(spark, folder, "documents")
+    model = train_toxicity(docs, read_table(spark, folder, "labels").where(~_is_held_out(4)))
+    return score_toxicity(docs, model).select(
+        "doc_id", _is_held_out(4).alias("held_out"), "score", F.col("is_toxic").cast("int").alias("predicted")
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, which, and how similar its closest passage is to one."""
+    docs = read_table(spark, folder, "documents")
+    found = find_benchmark_items(docs, read_table(spark, folder, "benchmark")).groupBy("doc_id")
+    found = found.agg(*named(items="array_join(sort_array(collect_list(item_id)), ',')", similarity="max(similarity)"))
+    return (
+        docs.select("doc_id")
+        .join(found, "doc_id", "left")
+        .selectExpr("doc_id", "items IS NOT NULL AS contaminated", "similarity", "items")
+        .fillna({"similarity": 0.0, "items": ""})
+    )
+
+
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, folder, "documents"))
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by unigrams and by a hidden Markov model, with a seventh held out."""
+    docs = read_table(spark, folder, "documents")
+    model = train_language_model(docs.where(~_is_held_out(7)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        _is_held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        *named(train_tokens=f"{model.vocabulary.token_count}L", base_score="unigram_score"),
+        "score",
+    )
+
+
+def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what goes and a digest of what stays when every copy of each repeated 200 bytes is removed."""
+    return remove_repeats(read_table(spark, folder, "documents"), keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        *named(n_removed="n_bytes - length(kept)", n_spans="CAST(size(spans) AS LONG)", kept_sha256="sha2(kept, 256)"),
+    )
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
