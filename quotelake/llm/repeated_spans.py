@@ -32,7 +32,7 @@ from quotelake.llm.batches import (
     text_slices,
 )
 from quotelake.llm.documents import unique_texts, with_spans
-from quotelake.llm.suffix_arrays import longest_previous_factors, sort_suffixes
+from quotelake.llm.suffix_arrays import longest_next_factors, longest_previous_factors, sort_suffixes
 from quotelake.llm.words import GOLDEN, eight_bytes_at, hash_ranges
 from quotelake.operators.joins import salted_lookup, sized_lookup
 from quotelake.sources.location import Location, materialize, temporary_scratch
@@ -143,7 +143,7 @@ def _judge(pieces: pa.Table, length: int, keep_first: bool) -> Iterator[pa.Table
         return pa.table({"doc_id": doc_ids, "start": start, "end": start + sizes, "text": text})
 
     is_later = longest_previous_factors(order, shared, length) > 0
-    yield spans(is_later if keep_first else is_later | (longest_previous_factors(-order, shared, length) > 0), False)
+    yield spans(is_later if keep_first else is_later | (longest_next_factors(order, shared, length) > 0), False)
     if (is_split := pieces["salts"].to_numpy() > 1).any():
         yield spans(~is_later & is_split[owners], True)
 
@@ -156,7 +156,8 @@ def _verdicts(pieces: DataFrame, anchors: DataFrame, length: int, keep_first: bo
         bounds = run_bounds(bucket["part"].to_numpy())
         sizes = np.diff(bounds_of(bucket["windows"].to_numpy())[bounds])
         groups = (bucket[bounds[some.start] : bounds[some.stop]] for some in portions(sizes, _WINDOWS_PER_SUFFIX_ARRAY))
-        return pa.concat_tables(table for group in groups for table in _judge(group, length, keep_first)).combine_chunks()
+        judged = (table for group in groups for table in _judge(group, length, keep_first))
+        return pa.concat_tables(judged).combine_chunks()
 
     is_hot = f"windows > {WINDOWS_PER_SALT}"
     hot_count, size = anchors.selectExpr(f"count_if({is_hot})", f"sum(windows + pieces * {length})").first()

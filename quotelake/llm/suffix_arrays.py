@@ -43,3 +43,8 @@ def longest_previous_factors(order: np.ndarray, shared: np.ndarray, least: int =
     factors = np.empty_like(shared)
     factors[order] = np.maximum(previous, following)
     return factors
+
+
+def longest_next_factors(order: np.ndarray, shared: np.ndarray, least: int = 1) -> np.ndarray:
+    """As :func:`longest_previous_factors`, but with the suffixes of greater numbers."""
+    return longest_previous_factors(len(order) - 1 - order, shared, least)[::-1]
