@@ -10,8 +10,16 @@ from quotelake.llm.batches import bounds_of, ranges
 # Each state is taken to have emitted this many further symbols at their overall rates, and made every move once.
 _PRIOR_EMISSIONS = 1_000
 
-# A new model's states stay for a while, from not at all to very long, so that they can learn order and topic.
-_MOST_STICKINESS = 0.999
+# A symbol's neighbours on either side are counted in this many groups.
+NEIGHBOUR_GROUPS = 24
+
+# A new state emits the symbols of other clusters at this share of the rate of its own.
+_STRANGER_SHARE = 0.02
+
+# A new state's inclination to stay. With less it learns topics slowly, and with much more it misses word order.
+_STAYING_SHARE = 0.3
+
+_CLUSTERING_ROUNDS = 20
 
 
 def _by_time(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
@@ -26,6 +34,30 @@ def _by_time(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return symbols[bounds[owners] + times], owners, [slice(*ends) for ends in pairwise(bounds_of(running).tolist())]
 
 
+def neighbour_counts(symbols: np.ndarray, bounds: np.ndarray, symbol_count: int) -> np.ndarray:
+    """For each symbol, how often each group of symbols stands before it, and then how often after it."""
+    is_within = np.ones(len(symbols) - 1, bool)
+    is_within[bounds[1:-1] - 1] = False
+    first, second = symbols[:-1][is_within].astype(np.intp), symbols[1:][is_within].astype(np.intp)
+    cells = (own * NEIGHBOUR_GROUPS + other % NEIGHBOUR_GROUPS for own, other in ((second, first), (first, second)))
+    sides = (np.bincount(side, minlength=symbol_count * NEIGHBOUR_GROUPS) for side in cells)
+    return np.hstack([side.reshape(symbol_count, -1) for side in sides])
+
+
+def _clusters(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """Weighted k-means, seeded one by one with the point that adds most to the error."""
+    centres, distances = [], np.ones(len(points))
+    for _ in range(count):
+        centres.append(points[np.argmax(weights * distances)])
+        distances = np.minimum(distances, np.square(points - centres[-1]).sum(axis=1))
+    centres = np.array(centres)
+    for _ in range(_CLUSTERING_ROUNDS):
+        nearest = np.argmin(np.square(centres).sum(axis=1) - 2 * points @ centres.T, axis=1)
+        members = (nearest == np.arange(count)[:, None]) * weights
+        centres = (members @ points + centres) / (members.sum(axis=1, keepdims=True) + 1)
+    return nearest
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """Probabilities of the first state, of a move from row to column, and of each row's symbol in each state.
@@ -38,12 +70,17 @@ class HiddenMarkovModel:
     emissions: np.ndarray
 
     @classmethod
-    def random(cls, symbol_shares: np.ndarray, states: int, seed: int) -> "HiddenMarkovModel":
-        generator = np.random.default_rng(seed)
-        staying = np.linspace(0, _MOST_STICKINESS, states)[:, None] ** 0.25
-        transitions = staying * np.eye(states) + (1 - staying) * generator.dirichlet(np.ones(states), states)
-        emissions = symbol_shares[:, None] * generator.lognormal(0, 1, (len(symbol_shares), states))
-        return cls(np.full(states, 1 / states), transitions, emissions / emissions.sum(axis=0))
+    def from_neighbours(cls, neighbours: np.ndarray, symbol_shares: np.ndarray, states: int) -> "HiddenMarkovModel":
+        """A start in which each state prefers one cluster of symbols that have similar neighbours.
+
+        From a random start, Baum-Welch spends dozens of passes on a plateau before it finds any word order.
+        """
+        totals = neighbours.sum(axis=1)
+        clusters = _clusters(np.sqrt(neighbours / np.maximum(totals, 1)[:, None]), totals, states)
+        emissions = symbol_shares[:, None] * np.where(clusters[:, None] == np.arange(states), 1, _STRANGER_SHARE)
+        evenly = np.full((states, states), 1 / states)
+        transitions = _STAYING_SHARE * np.eye(states) + (1 - _STAYING_SHARE) * evenly
+        return cls(evenly[0], transitions, emissions / emissions.sum(axis=0))
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, symbol_shares: np.ndarray) -> "HiddenMarkovModel":

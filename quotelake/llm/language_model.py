@@ -5,8 +5,9 @@ They are known by 64-bit hashes. The most frequent tokens are symbols of their o
 symbol, within which a token's probability is its add-one share of their counts.
 """
 
+import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.columns import named, summed
 from quotelake.llm.batches import Batches, binary_array, bounds_of, map_batches, ranges, raw_bytes, text_slices
 from quotelake.llm.documents import unique_texts
-from quotelake.llm.hidden_markov import HiddenMarkovModel
+from quotelake.llm.hidden_markov import NEIGHBOUR_GROUPS, HiddenMarkovModel, neighbour_counts
 from quotelake.llm.words import Words, hash_sequences
 from quotelake.operators.joins import salted_lookup
 from quotelake.sources.location import materialize, temporary_scratch
@@ -90,7 +91,8 @@ def _vocabulary(texts: DataFrame, symbols: int) -> Vocabulary:
     bands = bands.agg(*named(least="min(count)", tokens="sum(count)", distinct="count(*)")).toPandas()
     bands = bands.sort_values("band", ascending=False)
     least_common = min(bands["least"][bands["distinct"].cumsum() <= MOST_COMMON_TOKENS], default=math.inf)
-    common = counts.where(F.col("count") >= least_common).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    common = counts.where(F.col("count") >= least_common).toArrow()
+    common = common.sort_by([("count", "descending"), ("token", "ascending")])
     common = _CommonTokens(pd.Index(common["token"].to_numpy()), common["count"].to_numpy(), min(symbols, len(common)))
     broadcast = texts.sparkSession.sparkContext.broadcast(common)
     return Vocabulary(counts, broadcast, int(bands["tokens"].sum()), int(bands["distinct"].sum()))
@@ -111,28 +113,30 @@ def _stretches(texts: DataFrame, common: Broadcast, folds: int) -> DataFrame:
     return map_batches(texts, encode_stretches, "symbols binary, fold int")
 
 
-def expected_counts(stretches: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
-    """Baum-Welch's counts of all stretches: summed within each task, and then row by row across tasks."""
-    states = [f"state_{number}" for number in range(len(model.initial))]
+def _summed_counts(
+    stretches: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """The matrices that ``count`` gives for batches of stretches: summed in each task, then row by row across tasks."""
+    columns = [f"column_{number}" for number in range(shape[1])]
 
-    def count_expectations(batches: Batches) -> Batches:
-        counts = model.no_counts()
+    def count_stretches(batches: Batches) -> Batches:
+        counts = np.zeros(shape)
         for batch in text_slices(batches, _SYMBOLS_AT_ONCE * _SYMBOL.itemsize, "symbols"):
             data, bounds = raw_bytes(batch["symbols"])
-            counts += model.expected_counts(data.view(_SYMBOL), bounds // _SYMBOL.itemsize)
+            counts += count(data.view(_SYMBOL), bounds // _SYMBOL.itemsize)
         rows = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([rows, *counts[rows].T], ["row", *states])
+        yield pa.record_batch([rows, *counts[rows].T], ["row", *columns])
 
-    schema = ", ".join(["row long", *(f"{state} double" for state in states)])
-    partial = map_batches(stretches.select("symbols"), count_expectations, schema)
-    totals = partial.groupBy("row").agg(*summed(states)).toArrow()
-    counts = model.no_counts()
-    counts[totals["row"].to_numpy()] = np.stack([totals[state].to_numpy() for state in states], axis=1)
+    schema = ", ".join(["row long", *(f"{column} double" for column in columns)])
+    partial = map_batches(stretches.select("symbols"), count_stretches, schema)
+    totals = partial.groupBy("row").agg(*summed(columns)).toArrow()
+    counts = np.zeros(shape)
+    counts[totals["row"].to_numpy()] = np.stack([totals[column].to_numpy() for column in columns], axis=1)
     return counts
 
 
 def train_language_model(
-    docs: DataFrame, states: int = 12, symbols: int = 2**14, folds: int = 8, passes: int = 2, seed: int = 0
+    docs: DataFrame, states: int = 12, symbols: int = 2**14, folds: int = 6, passes: int = 1
 ) -> LanguageModel:
     """Count all tokens of ``docs`` and train ``states`` latent states on all of them.
 
@@ -146,17 +150,21 @@ def train_language_model(
     texts = unique_texts(docs)
     vocabulary = _vocabulary(texts, symbols)
     shares = vocabulary.symbol_counts() / vocabulary.symbol_counts().sum()
-    model = HiddenMarkovModel.random(shares, states, seed)
     with temporary_scratch(docs.sparkSession, "language-model") as scratch:
         stretches, folder = _stretches(texts, vocabulary.common, folds), (scratch / "stretches").path
         stretches.write.partitionBy("fold").parquet(folder)
         stretches = docs.sparkSession.read.schema(stretches.schema).parquet(folder)
+        count_neighbours = functools.partial(neighbour_counts, symbol_count=len(shares))
+        neighbours = _summed_counts(stretches, count_neighbours, (len(shares), 2 * NEIGHBOUR_GROUPS))
+        model = HiddenMarkovModel.from_neighbours(neighbours, shares, states)
         recent = model.no_counts()
         for fold in range(folds):
-            recent = recent / 4 + expected_counts(stretches.where(F.col("fold") == fold), model)
+            in_fold = stretches.where(F.col("fold") == fold)
+            recent = recent / 2 + _summed_counts(in_fold, model.expected_counts, recent.shape)
             model = HiddenMarkovModel.from_counts(recent, shares) if recent.any() else model
         for _ in range(passes):
-            model = HiddenMarkovModel.from_counts(expected_counts(stretches, model), shares)
+            recent = _summed_counts(stretches, model.expected_counts, recent.shape)
+            model = HiddenMarkovModel.from_counts(recent, shares)
     return LanguageModel(vocabulary, model)
 
 
@@ -181,8 +189,8 @@ def _measure(texts: DataFrame, common: Broadcast, states: HiddenMarkovModel) ->
                 }
             )
 
-    sums = "log_counts double, sharing_log_counts double, symbol_score double"
-    return map_batches(texts, measure_texts, f"doc_id long, n_tokens long, n_sharing long, {sums}, uncommon array<long>")
+    sums = "n_tokens long, n_sharing long, log_counts double, sharing_log_counts double, symbol_score double"
+    return map_batches(texts, measure_texts, f"doc_id long, {sums}, uncommon array<long>")
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:

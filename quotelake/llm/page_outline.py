@@ -144,7 +144,7 @@ class PageOutline:
 
     def _add_text(self, text: str) -> None:
         if not self._muted_by and not self._open[-1].tag.is_hidden:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
             self._pending.append(text)
             if self._in_link:
                 self._open[-1].linked_chars += len(" ".join(text.split()))

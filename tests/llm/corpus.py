@@ -30,7 +30,7 @@ def odd_rows() -> list[tuple]:
         (-1, None),
         (-2, ""),
         (-3, " \t\r\n"),
-        (-4, "ÉCOLE Straße 漢字 😀\x00 end"),
+        (-4, "ÉCOLE\u00a0Straße 漢字 😀\x00 end"),
         (-5, " ".join(prose(-5, 60_000))),
         (-6, "twice the same row"),
         (-6, "twice the same row"),
