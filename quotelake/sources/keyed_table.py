@@ -1,24 +1,26 @@
 """Upserts into plain Parquet, safe against a stop at any moment.
 
-Parquet can't be changed in place, so an upsert writes the buckets that its delta touches to a new
-folder and then publishes them by adding one small commit record. Readers see the table before or
-after an upsert, never between, and untouched buckets are neither read nor written.
+Parquet can't be changed in place, so an upsert writes the rows that it changes to a new folder, as a
+patch on each of their buckets, and then publishes them by adding one small commit record. Readers see
+the table before or after an upsert, never between. A bucket is rewritten only once its patches have grown
+to a set share of it, so what is written stays in proportion to what has changed.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quotelake.functions.columns import named
-from quotelake.operators.joins import MAX_BROADCAST_KEYS, keep_keys
-from quotelake.operators.merge import ACTION_COLUMN, INSERT, IS_CHANGE, KEPT, UPDATE, merge_rows
+from quotelake.operators.joins import keep_keys, sized_lookup
+from quotelake.operators.merge import ACTION_COLUMN, INSERT, IS_CHANGE, KEPT, STALE, UNCHANGED, UPDATE, merge_rows
+from quotelake.operators.versions import current_rows
 from quotelake.sources.control import Journal, Record
 from quotelake.sources.location import Location
 from quotelake.sources.table_folder import COMPRESSION
@@ -30,6 +32,14 @@ MAX_BUCKETS = 4096
 _GROWTH = 4
 _COMMITS = "_commits"
 
+# A bucket is rewritten when its patches exceed this share of its base, and patches are joined beyond this number.
+MOST_PATCHED_SHARE = 0.5
+MOST_PATCHES = 16
+
+# Beside its own columns, a stored row has the number of the commit that wrote it, and what that did.
+_COMMIT_COLUMN = "commit_no"
+_STAMPS = (StructField(_COMMIT_COLUMN, LongType()), StructField(ACTION_COLUMN, StringType()))
+
 
 @dataclass(frozen=True)
 class Bucketing:
@@ -54,22 +64,34 @@ class Bucketing:
         return replace(self, ids_per_block=self.ids_per_block * _GROWTH).grown_for(row_count)
 
 
+class Part(NamedTuple):
+    """What one write stored for one bucket, with upper bounds on its number of rows and their versions."""
+
+    folder: str
+    most_rows: int
+    highest_version: int | None
+
+
+# For each bucket, its base and then its patches, oldest first.
+Buckets = Mapping[str, Sequence[Part]]
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: which write holds each bucket, and what its writer noted."""
+    """One state of a table: the parts of each bucket, and what its writer noted."""
 
     number: int
     bucketing: Bucketing
     row_count: int = 0
-    writes: Mapping[str, str] = field(default_factory=dict)
+    buckets: Buckets = field(default_factory=dict)
     notes: Record = field(default_factory=dict)
 
     @property
     def folders(self) -> set[str]:
-        return self.folders_of(self.writes)
+        return {part.folder for parts in self.buckets.values() for part in parts}
 
-    def folders_of(self, buckets: Iterable[str]) -> set[str]:
-        return {f"{self.writes[bucket]}/{bucket}" for bucket in buckets if bucket in self.writes}
+    def only(self, buckets: Iterable[str]) -> Buckets:
+        return {bucket: self.buckets[bucket] for bucket in buckets if bucket in self.buckets}
 
 
 @dataclass(frozen=True)
@@ -88,11 +110,13 @@ class UpsertCounts:
 
 @dataclass(frozen=True)
 class Upsert:
-    """An upsert that has been written, with the table's states on either side of it."""
+    """An upsert that has been written: its delta, the table's states on either side, and the patches that it made."""
 
+    delta: DataFrame
     before: Snapshot
     after: Snapshot
-    counts: UpsertCounts
+    counts: UpsertCounts = UpsertCounts()
+    patches: Sequence[Part] = ()
 
 
 class KeyedTable:
@@ -125,11 +149,23 @@ class KeyedTable:
         record = self._commits.latest()
         if record is None:
             return Snapshot(0, self._first_bucketing)
-        return Snapshot(**{**record, "bucketing": Bucketing(**record["bucketing"])})
+        buckets = {bucket: [Part(*part) for part in parts] for bucket, parts in record["buckets"].items()}
+        return Snapshot(**record | {"bucketing": Bucketing(**record["bucketing"]), "buckets": buckets})
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of a state, by default the published one. Later upserts don't disturb the frame."""
-        return self._rows((snapshot or self.snapshot()).folders)
+        return _unstamped(self._patched((snapshot or self.snapshot()).buckets))
+
+    def read_above(self, mark: int | None, snapshot: Snapshot) -> DataFrame | None:
+        """The rows whose version is above ``mark``, from only the parts that can hold any; None if no part can."""
+        newer = {
+            bucket: [part for part in parts if mark is None or part.highest_version > mark]
+            for bucket, parts in snapshot.buckets.items()
+        }
+        if not any(newer.values()):
+            return None
+        rows = _unstamped(self._patched(newer))
+        return rows if mark is None else rows.where(f"{self._version} > {mark:d}")
 
     def find(self, wanted: DataFrame, most_wanted: int, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows whose bucketed column has a ``wanted`` value, read from only the buckets that can hold them.
@@ -138,23 +174,29 @@ class KeyedTable:
         """
         state = snapshot or self.snapshot()
         values = wanted.toDF(self._bucket_by)
-        buckets = self._rows_per_bucket(values, state) if len(state.writes) > 1 else state.writes
-        return keep_keys(self._rows(state.folders_of(buckets)), values.distinct(), most_wanted)
+        buckets = self._rows_per_bucket(values, state.bucketing) if len(state.buckets) > 1 else state.buckets
+        return self._matching(state.only(buckets), values.distinct(), most_wanted)
 
     def read_with_actions(self, upsert: Upsert) -> DataFrame:
         """The table after an upsert, with what that upsert did to each row."""
-        written = self._rows(upsert.after.folders - upsert.before.folders, with_actions=True)
-        return written.unionByName(_as_kept(self._rows(upsert.after.folders & upsert.before.folders)))
+        version = self._version or "0"
+        offers = upsert.delta.groupBy(self.key).agg(*named(offered_version=f"max({version})"))
+        action = f"""CASE
+            WHEN {_COMMIT_COLUMN} > {upsert.before.number} THEN {ACTION_COLUMN}
+            WHEN offered_version IS NULL THEN '{KEPT}'
+            WHEN offered_version < {version} THEN '{STALE}'
+            ELSE '{UNCHANGED}' END AS {ACTION_COLUMN}"""
+        return self._patched(upsert.after.buckets).join(offers, self.key, "left").selectExpr(*self.schema.names, action)
 
     def changed_rows(self, upsert: Upsert) -> DataFrame:
         """The rows that an upsert inserts or updates, as they are after it."""
-        written = self._rows(upsert.after.folders - upsert.before.folders, with_actions=True)
-        return written.where(IS_CHANGE).drop(ACTION_COLUMN)
+        return _unstamped(self._stored(upsert.patches))
 
     def replaced_rows(self, upsert: Upsert) -> DataFrame:
         """The rows that an upsert updates, as they were before it."""
-        rewritten = self._rows(upsert.before.folders - upsert.after.folders)
-        return keep_keys(rewritten, self.changed_rows(upsert).select(self.key), upsert.counts.changed)
+        patches = upsert.patches if upsert.counts.updated else ()
+        keys = self._stored(patches).where(f"{ACTION_COLUMN} = '{UPDATE}'").select(self.key)
+        return self._matching(upsert.before.only(map(_bucket_of, patches)), keys, upsert.counts.updated)
 
     def upsert(self, delta: DataFrame, compared: Sequence[str] | None = None) -> Upsert:
         """Merge a delta into the table and publish the result."""
@@ -163,30 +205,40 @@ class KeyedTable:
         return upsert
 
     def prepare(self, delta: DataFrame, compared: Sequence[str] | None = None) -> Upsert:
-        """Write the merged buckets without publishing them. See :func:`merge_rows` for the rules."""
+        """Write the rows that change without publishing them. See :func:`merge_rows` for the rules."""
         before = self.snapshot()
         delta = delta.selectExpr(*self.schema.names)
-        per_bucket = self._rows_per_bucket(delta, before)
+        bucketing = before.bucketing
+        per_bucket = self._rows_per_bucket(delta, bucketing)
         delta_rows = sum(per_bucket.values())
         if not delta_rows:
-            return Upsert(before, before, UpsertCounts())
-
-        bucketing = before.bucketing.grown_for(before.row_count + delta_rows)
-        keeps_layout = bucketing == before.bucketing
-        touched = per_bucket if keeps_layout else before.writes
-        untouched = {bucket: write for bucket, write in before.writes.items() if bucket not in touched}
-        to_rewrite = before.folders_of(touched)
-        stored = self._rows(to_rewrite) if to_rewrite else None
-        is_small_change = keeps_layout and delta_rows <= MAX_BROADCAST_KEYS
-        merged = self._merged(stored, delta, compared, bucketing, is_small_change)
-
-        write = f"write-{before.number + 1:012d}-{uuid.uuid4().hex[:8]}"
-        counts = self._write(merged, self.folder / write)
-        written = dict.fromkeys((self.folder / write).names("bucket=*"), write)
-        if written.keys() & untouched.keys():
+            return Upsert(delta, before, before)
+        needed = bucketing.grown_for(before.row_count + delta_rows)
+        if needed != bucketing and not before.buckets:
+            bucketing, per_bucket = needed, self._rows_per_bucket(delta, needed)
+
+        touched = before.only(per_bucket)
+        stored = self._matching(touched, delta.select(self.key), delta_rows) if touched else None
+        number = before.number + 1
+        merged = merge_rows(stored, delta, self.key, self._version, compared)
+        merged = self._arranged(merged.selectExpr("*", f"{number}L AS {_COMMIT_COLUMN}"), bucketing)
+        # Counted in the writing stage, where a task that runs again after a failure counts once.
+        observation = Observation()
+        folders = self._write(merged.observe(observation, *self._measures()).where(IS_CHANGE), number)
+        counts = UpsertCounts(**observation.get)
+        if not folders.keys() <= per_bucket.keys():
             raise RuntimeError(f"the delta for {self.folder} changed while it was read; nothing was published")
-        after = Snapshot(before.number + 1, bucketing, before.row_count + counts.inserted, untouched | written)
-        return Upsert(before, after, counts)
+        if not counts.changed:
+            return Upsert(delta, before, before, counts)
+
+        patches = [
+            Part(folder, min(per_bucket[bucket], counts.changed), counts.highest_version)
+            for bucket, folder in folders.items()
+        ]
+        patched = {_bucket_of(patch): [*before.buckets.get(_bucket_of(patch), ()), patch] for patch in patches}
+        after = Snapshot(number, bucketing, before.row_count + counts.inserted, {**before.buckets, **patched})
+        after = self._compacted(after) if needed == bucketing else self._rebucketed(after, needed)
+        return Upsert(delta, before, after, counts, patches)
 
     def commit(self, upsert: Upsert, **notes: object) -> None:
         """Publish a prepared upsert, together with ``notes``, in one atomic step."""
@@ -206,53 +258,82 @@ class KeyedTable:
         stored = {f"{write}/{bucket}" for write in settled for bucket in (self.folder / write).names("bucket=*")}
         return [(self.folder / name).path for name in sorted(stored - published.folders)]
 
-    def _rows_per_bucket(self, rows: DataFrame, state: Snapshot) -> dict[str, int]:
-        counts = rows.groupBy(*named(bucket=state.bucketing.of(self._bucket_by))).count()
+    def _rows_per_bucket(self, rows: DataFrame, bucketing: Bucketing) -> dict[str, int]:
+        counts = rows.groupBy(*named(bucket=bucketing.of(self._bucket_by))).count()
         return {f"bucket={number}": count for number, count in counts.collect()}
 
-    def _rows(self, folders: Collection[str], with_actions: bool = False) -> DataFrame:
-        schema = StructType(self.schema.fields + [StructField(ACTION_COLUMN, StringType())] * with_actions)
-        if not folders:
+    def _stored(self, parts: Sequence[Part]) -> DataFrame:
+        schema = StructType([*self.schema.fields, *_STAMPS])
+        if not parts:
             return literal_frame(self.folder.spark, [], schema)
-        return self.folder.spark.read.schema(schema).parquet(*((self.folder / name).path for name in sorted(folders)))
-
-    def _merged(
-        self,
-        stored: DataFrame | None,
-        delta: DataFrame,
-        compared: Sequence[str] | None,
-        bucketing: Bucketing,
-        is_small_change: bool,
-    ) -> DataFrame:
-        """The new content of the touched buckets, arranged so that each is written to few files."""
-        bucket = f"{bucketing.of(self._bucket_by)} AS bucket"
-
-        def merged_into(target: DataFrame | None) -> DataFrame:
-            rows = merge_rows(target, delta, self.key, self._version, compared).selectExpr("*", bucket)
-            # Unlike a repartition, a rebalance spreads a large bucket over many tasks.
-            return rows.hint("rebalance", "bucket") if bucketing.bucket_count > 1 else rows
-
-        if stored is None or bucketing.bucket_count == 1 or not is_small_change:
-            return merged_into(stored)
-        # The stored rows that the delta doesn't name go from file to file without a shuffle.
-        keys = F.broadcast(delta.select(self.key))
-        bystanders = _as_kept(stored.join(keys, self.key, "left_anti")).selectExpr("*", bucket)
-        return merged_into(stored.join(keys, self.key, "left_semi")).unionByName(bystanders)
-
-    def _write(self, merged: DataFrame, target: Location) -> UpsertCounts:
-        from_delta = f"{ACTION_COLUMN} <> '{KEPT}'"
-        measures = named(
-            rows_read=f"count_if({from_delta})",
+        return self.folder.spark.read.schema(schema).parquet(*((self.folder / part.folder).path for part in parts))
+
+    def _newest(self, rows: DataFrame, buckets: Buckets) -> DataFrame:
+        """Each key's last written row among ``rows``, which come from these buckets."""
+        may_repeat = any(len(parts) > 1 for parts in buckets.values())
+        return current_rows(rows, self.key, _COMMIT_COLUMN) if may_repeat else rows
+
+    def _patched(self, buckets: Buckets) -> DataFrame:
+        """The bases with their patches applied. While the patches are few enough to broadcast, no base is shuffled."""
+        bases = self._stored([parts[0] for parts in buckets.values() if parts])
+        later = {bucket: parts[1:] for bucket, parts in buckets.items()}
+        if not (parts := _parts_of(later)):
+            return bases
+        patches = self._stored(parts)
+        unpatched = sized_lookup(bases, patches.select(self.key), self.key, _most_rows(parts), "left_anti")
+        return unpatched.unionByName(self._newest(patches, later)).select(bases.columns)
+
+    def _matching(self, buckets: Buckets, values: DataFrame, most_values: int) -> DataFrame:
+        """The rows that have one of ``values``, a column of keys or of the bucketed column."""
+        return _unstamped(self._newest(keep_keys(self._stored(_parts_of(buckets)), values, most_values), buckets))
+
+    def _measures(self) -> list[Column]:
+        return named(
+            rows_read="count(*)",
             inserted=f"count_if({ACTION_COLUMN} = '{INSERT}')",
             updated=f"count_if({ACTION_COLUMN} = '{UPDATE}')",
+            highest_version=f"max({self._version or 'CAST(NULL AS BIGINT)'})",
         )
-        if self._version:
-            measures += named(highest_version=f"max(IF({from_delta}, {self._version}, NULL))")
-        # Counted in the writing stage, where a task that runs again after a failure counts once.
-        observation = Observation()
-        writer = merged.observe(observation, *measures).write.option("compression", COMPRESSION)
-        writer.partitionBy("bucket").parquet(target.path)
-        return UpsertCounts(**observation.get)
+
+    def _arranged(self, rows: DataFrame, bucketing: Bucketing) -> DataFrame:
+        """The rows with their ``bucket``, dealt so that each is written to few files."""
+        rows = rows.selectExpr("*", f"{bucketing.of(self._bucket_by)} AS bucket")
+        # Unlike a repartition, a rebalance spreads a large bucket over many tasks.
+        return rows.hint("rebalance", "bucket") if bucketing.bucket_count > 1 else rows
+
+    def _write(self, arranged: DataFrame, number: int) -> dict[str, str]:
+        """Store rows for the commit of this number, and return the folder of each bucket that got any."""
+        write = f"write-{number:012d}-{uuid.uuid4().hex[:8]}"
+        arranged.write.option("compression", COMPRESSION).partitionBy("bucket").parquet((self.folder / write).path)
+        return {bucket: f"{write}/{bucket}" for bucket in (self.folder / write).names("bucket=*")}
+
+    def _compacted(self, state: Snapshot) -> Snapshot:
+        """The same rows, with heavily patched buckets rewritten, and the patches of often patched ones joined."""
+        due = {}
+        for bucket, (base, *patches) in state.buckets.items():
+            if _most_rows(patches) > MOST_PATCHED_SHARE * base.most_rows:
+                due[bucket] = [base, *patches]
+            elif len(patches) > MOST_PATCHES:
+                due[bucket] = patches
+        if not due:
+            return state
+        joined = {
+            bucket: [*state.buckets[bucket][: -len(due[bucket])], part]
+            for bucket, part in self._rewrite(due, state.bucketing, state.number).items()
+        }
+        return replace(state, buckets={**state.buckets, **joined})
+
+    def _rebucketed(self, state: Snapshot, bucketing: Bucketing) -> Snapshot:
+        bases = self._rewrite(state.buckets, bucketing, state.number)
+        return replace(state, bucketing=bucketing, buckets={bucket: [base] for bucket, base in bases.items()})
+
+    def _rewrite(self, buckets: Buckets, bucketing: Bucketing, number: int) -> dict[str, Part]:
+        """Store the patched rows of some parts as one new part for each bucket."""
+        rows = self._patched(buckets)
+        folders = self._write(self._arranged(rows, bucketing), number)
+        counts = self._rows_per_bucket(rows, bucketing)
+        highest = max(part.highest_version for part in _parts_of(buckets)) if self._version else None
+        return {bucket: Part(folder, counts[bucket], highest) for bucket, folder in folders.items()}
 
 
 def superseded_below(parent: Location) -> list[str]:
@@ -261,5 +342,17 @@ def superseded_below(parent: Location) -> list[str]:
     return [folder for table in tables for folder in table.superseded_folders()]
 
 
-def _as_kept(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"'{KEPT}' AS {ACTION_COLUMN}")
+def _bucket_of(part: Part) -> str:
+    return part.folder.rpartition("/")[2]
+
+
+def _parts_of(buckets: Buckets) -> list[Part]:
+    return [part for parts in buckets.values() for part in parts]
+
+
+def _most_rows(parts: Iterable[Part]) -> int:
+    return sum(part.most_rows for part in parts)
+
+
+def _unstamped(rows: DataFrame) -> DataFrame:
+    return rows.drop(_COMMIT_COLUMN, ACTION_COLUMN)

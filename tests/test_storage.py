@@ -2,10 +2,12 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import types as T
 
+from quotelake.operators import joins
 from quotelake.sources import keyed_table
 from quotelake.sources.control import Journal, Marks
 from quotelake.sources.keyed_table import Bucketing, KeyedTable, UpsertCounts, superseded_below
@@ -56,7 +58,7 @@ def test_marks_are_kept_per_table_and_can_be_dropped(folder):
     assert [Marks(folder).get(table) for table in "abc"] == [2**62 + 1, None, None]
 
 
-def test_upsert_rewrites_only_the_buckets_that_it_touches(spark, folder):
+def test_upsert_patches_only_the_buckets_that_it_touches(spark, folder):
     table = KeyedTable(folder / "notes", NOTES, bucketing=Bucketing(ids_per_block=10, bucket_count=8))
     table.upsert(notes(spark, *((key, 1, "old") for key in range(-5, 45))))
     files_before = set(table.read().inputFiles())
@@ -69,11 +71,48 @@ def test_upsert_rewrites_only_the_buckets_that_it_touches(spark, folder):
     changes = {3: ("update", "new"), 4: ("stale", "old"), 87: ("insert", "new")}
     assert actions == dict.fromkeys(range(-5, 45), ("kept", "old")) | changes
     assert {Path(file).parent.name for file in files_before ^ set(table.read().inputFiles())} == {"bucket=0"}
-    assert [Path(path).name for path in superseded_below(folder)] == ["bucket=0"]
+    assert superseded_below(folder) == []
+
+
+def stored_rows(folder):
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder.path).rglob("*.parquet"))
+
+
+def test_rows_written_follow_rows_changed_and_a_replay_writes_no_file(spark, folder):
+    table = KeyedTable(folder, NOTES, bucketing=Bucketing(ids_per_block=1_000, bucket_count=8))
+    table.upsert(notes(spark, *((key, 1, "old") for key in range(7_500))))
+    scattered = notes(spark, *((key, 2, "new") for key in range(0, 8_000, 100)), (1, 1, "old"), (2, 0, "stale"))
+
+    assert table.upsert(scattered).counts == UpsertCounts(rows_read=82, inserted=5, updated=75, highest_version=2)
+    assert stored_rows(folder) == 7_500 + 80
+    files = set(Path(folder.path).rglob("*.parquet"))
+    assert table.upsert(scattered).counts.changed == 0
+    assert set(Path(folder.path).rglob("*.parquet")) == files
+    assert dict(table.read().groupBy("note").count().collect()) == {"old": 7_425, "new": 80}
+
+    above = table.read_above(1, table.snapshot())
+    assert above.count() == 80 and all("write-000000000002" in file for file in above.inputFiles())
+    assert table.read_above(2, table.snapshot()) is None
+
+
+def test_many_patches_are_joined_and_large_ones_folded_into_their_bucket(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_PATCHES", 2)
+    table = KeyedTable(folder / "notes", NOTES, bucketing=Bucketing(ids_per_block=20, bucket_count=4))
+    expected, sizes = {}, []
+    for version, keys in enumerate([range(40), [1], [1, 2], [2, 3], range(3, 12)]):
+        upsert = table.upsert(notes(spark, *((key, version, None) for key in keys)))
+        expected |= dict.fromkeys(keys, version)
+        assert by_key(table.read(), "id", "row_version") == expected
+        sizes.append([part.most_rows for part in upsert.after.buckets["bucket=0"]])
+    assert sizes == [[20], [20, 1], [20, 1, 2], [20, 3], [20]]
+    assert by_key(table.read_with_actions(upsert), "id", "merge_action") == {
+        key: "update" if key in keys else "kept" for key in expected
+    }
+    assert {Path(path).name for path in superseded_below(folder)} == {"bucket=0"}
 
 
 def test_a_growing_table_gets_more_buckets_and_keeps_every_row(spark, folder, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 5)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 5)
     table = KeyedTable(folder, NOTES, bucketing=Bucketing(ids_per_block=8))
     rng, expected, bucket_counts = random.Random(3), {}, []
     for version, size in enumerate([6, 20, 4, 40, 9]):
