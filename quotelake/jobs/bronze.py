@@ -9,7 +9,10 @@ from quotelake.functions.columns import literal
 from quotelake.jobs.runs import Run
 from quotelake.lake import Lake
 from quotelake.operators.measures import count_ids
-from quotelake.sources.load_history import LOAD_COLUMN
+from quotelake.operators.versions import versions_between
+from quotelake.sources.control import Record
+from quotelake.sources.load_history import LOAD_COLUMN, LoadHistory
+from quotelake.sources.schemas import TABLE_NAMES
 from quotelake.sources.tables import Tables
 
 
@@ -35,23 +38,25 @@ class BronzeLoad:
 def load_bronze(lake: Lake, staged: Tables | None = None) -> list[BronzeLoad]:
     """Append each staged table's rows above its bronze mark, move the mark, and write a manifest.
 
-    ``staged`` defaults to the lake's staging.
+    ``staged`` defaults to the lake's staging. If nothing has changed there, only control records are read.
     """
     run = Run()
-    tables = lake.staged() if staged is None else staged
+    last_manifest = lake.manifests("bronze").latest()
 
     def load_table(name: str) -> BronzeLoad:
-        load = write_load(lake, name, tables[name], run)
+        load = write_load(lake, name, None if staged is None else staged[name], run, last_manifest)
         if load.mark_moves:
             lake.marks("bronze").save(name, load.mark_after, run.id)
         return load
 
-    loads = map_concurrently(lake.spark, load_table, tables)
+    loads = map_concurrently(lake.spark, load_table, TABLE_NAMES if staged is None else staged)
     run.record(lake.manifests("bronze"), ok=all(load.ok for load in loads), tables=loads)
     return loads
 
 
-def write_load(lake: Lake, name: str, staged: DataFrame, run: Run) -> BronzeLoad:
+def write_load(
+    lake: Lake, name: str, staged: DataFrame | None, run: Run, last_manifest: Record | None = None
+) -> BronzeLoad:
     """Write and verify one table's load, without moving its mark. An empty delta writes no folder.
 
     Loads newer than the mark come from a run that stopped before saving it. Their versions are not
@@ -62,31 +67,55 @@ def write_load(lake: Lake, name: str, staged: DataFrame, run: Run) -> BronzeLoad
     loads = history.load_names()
     mark, marked_by = lake.marks("bronze").get_with_run(name)
 
-    is_new = "true" if mark is None else f"row_version > {mark:d}"
-    staged_rows, new_rows, highest = staged.selectExpr("count(*)", f"count_if({is_new})", "max(row_version)").first()
-    delta, rows_read = staged.where(is_new), new_rows
+    staged_rows, delta = _staged_above(lake, name, staged, mark)
+    new_rows, highest = (0, None) if delta is None else delta.selectExpr("count(*)", "max(row_version)").first()
+    rows_read = new_rows
     overlapping = [load for load in loads if mark is None or load > marked_by]
     if new_rows and overlapping:
         delta = delta.join(history.read(overlapping), ["id", "row_version"], "left_anti")
         rows_read = delta.count()
 
     if rows_read:
-        declared = [column for column in history.schema if column.name in staged.columns]
+        declared = [column for column in history.schema if column.name in delta.columns]
         history.append(run.id, delta.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()})" for c in declared)))
         loads.append(run.id)
 
-    stored = count_ids(history.read(loads), written=f"{LOAD_COLUMN} = {literal(run.id)}").first()
-    if stored.written != rows_read:
-        raise RuntimeError(f"bronze load {run.id} of {name} read {rows_read} rows but holds {stored.written}")
+    bronze_rows, bronze_ids = _verified_before(last_manifest, name, loads) or _verify(history, loads, run, rows_read)
     return BronzeLoad(
         table_name=name,
-        rows_written=stored.written,
+        rows_written=rows_read,
         mark_before=mark or 0,
         mark_after=(highest if new_rows else mark) or 0,
         mark_moves=new_rows > 0,
         staged_rows=staged_rows,
         load_count=len(loads),
-        bronze_rows=stored.row_count,
-        bronze_ids=stored.id_count,
-        ok=stored.row_count >= staged_rows and stored.id_count == staged_rows,
+        bronze_rows=bronze_rows,
+        bronze_ids=bronze_ids,
+        ok=bronze_rows >= staged_rows and bronze_ids == staged_rows,
     )
+
+
+def _staged_above(lake: Lake, name: str, staged: DataFrame | None, mark: int | None) -> tuple[int, DataFrame | None]:
+    """The number of staged rows, and those above the mark unless there are known to be none."""
+    if staged is not None:
+        return staged.count(), versions_between(staged, mark)
+    table = lake.staging_table(name)
+    snapshot = table.snapshot()
+    return snapshot.row_count, table.read_above(mark, snapshot)
+
+
+def _verified_before(manifest: Record | None, name: str, loads: list[str]) -> tuple[int, int] | None:
+    """The rows and ids that an earlier run counted in exactly these loads, which never change."""
+    for earlier in manifest["tables"] if manifest else ():
+        is_same = earlier["load_count"] == len(loads) and max(loads, default="") <= manifest["run_id"]
+        if earlier["table_name"] == name and is_same:
+            return earlier["bronze_rows"], earlier["bronze_ids"]
+    return None
+
+
+def _verify(history: LoadHistory, loads: list[str], run: Run, rows_read: int) -> tuple[int, int]:
+    """Count the stored rows and ids, and fail unless this run's load holds what it read."""
+    stored = count_ids(history.read(loads), written=f"{LOAD_COLUMN} = {literal(run.id)}").first()
+    if stored.written != rows_read:
+        raise RuntimeError(f"load {run.id} of {history.folder} read {rows_read} rows but holds {stored.written}")
+    return stored.row_count, stored.id_count

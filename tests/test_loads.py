@@ -1,5 +1,7 @@
 """Staging, bronze and the warehouse across several runs, with stops in the worst places."""
 
+from dataclasses import replace
+
 import pytest
 
 from quotelake.jobs.bronze import load_bronze, write_load
@@ -75,6 +77,17 @@ def test_a_reset_recovers_late_versions_for_staging_and_bronze(lake):
     assert by_key(lake.bronze_current()["payments"], "id", "row_version") == {1: 15, 2: 20, 4: 16}
 
 
+def test_an_idle_bronze_run_starts_no_job_and_reports_the_same_counts(spark, lake):
+    source = TableSource(versions_of(spark, payments=FIRST + CHANGES))
+    load_staging(lake, source, ["payments"])
+    first = load_bronze(lake)
+    jobs_before = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    idle = load_bronze(lake)
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup()) == jobs_before
+    assert idle == [replace(load, rows_written=0, mark_before=load.mark_after, mark_moves=False) for load in first]
+    assert [(load.table_name, load.bronze_ids) for load in idle if load.bronze_rows] == [("payments", 3)]
+
+
 def test_bronze_fails_its_check_if_staging_has_an_id_below_the_mark(lake):
     to_bronze(lake, FIRST)
     assert to_bronze(lake, [*FIRST, LATE[1]]) == (0, 1, 20, False)
