@@ -7,9 +7,6 @@ from quotelake.operators.joins import salted_lookup
 from quotelake.sources.location import materialize
 from quotelake.sources.tables import union_all
 
-# Each pass follows this many of the previous pass's pointers, which multiplies their reach by four.
-_JUMPS_PER_PASS = 3
-
 
 def trace_roots(nodes: DataFrame, parent: str) -> DataFrame:
     """Give every node with an existing parent its ``root_id`` and ``depth`` in links.
@@ -28,10 +25,7 @@ def trace_roots(nodes: DataFrame, parent: str) -> DataFrame:
 
     finished: list[DataFrame] = []
     while True:
-        pointers = union_all([*finished, under_way])
-        moved = under_way
-        for _ in range(_JUMPS_PER_PASS):
-            moved = _jump(moved, pointers, census=under_way)
+        moved = _jump(under_way, pointers=union_all([*finished, under_way]))
         progress = Observation()
         counts = named(arrived_count="count_if(arrived)", node_count="count(*)")
         moved = materialize(moved.observe(progress, *counts), "chain")
@@ -45,12 +39,15 @@ def trace_roots(nodes: DataFrame, parent: str) -> DataFrame:
     )
 
 
-def _jump(walkers: DataFrame, pointers: DataFrame, census: DataFrame) -> DataFrame:
-    """Move each walker to where its target points. A target that points nowhere is the root."""
+def _jump(walkers: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Move each stored walker to where its target points. A target that points nowhere is the root.
+
+    Walkers converge as they go, so their targets are counted anew for every jump.
+    """
     onward = pointers.selectExpr(
         "id AS target", "target AS next_target", "depth AS next_depth", "arrived AS next_arrived"
     )
-    return salted_lookup(walkers, onward, "target", census, "left").selectExpr(
+    return salted_lookup(walkers, onward, "target", walkers, "left").selectExpr(
         "id",
         "coalesce(next_target, target) AS target",
         "depth + coalesce(next_depth, 0) AS depth",
