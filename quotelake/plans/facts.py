@@ -55,22 +55,20 @@ def _as_parents(quotes: DataFrame, *columns: str) -> DataFrame:
     return quotes.where("in_scope").select(*named(quote_id="id", **CUT_KEYS), *columns)
 
 
-def _first_quotes(quotes: DataFrame, customer_keys: DataFrame) -> DataFrame:
+def _first_quotes(quotes: DataFrame) -> DataFrame:
     """The ``id`` of each canonical customer's first quote.
 
-    Two minimums stand in for numbering a customer's quotes, which would sort all of a walk-in
+    A minimum stands in for numbering a customer's quotes, which would sort all of a walk-in
     customer's in one task.
     """
-    per_record = quotes.groupBy("customer_id").agg(*named(earliest="min(struct(registered_at, id))"))
-    per_customer = per_record.join(customer_keys, "customer_id").groupBy("customer_key")
-    return per_customer.agg(*named(earliest="min(earliest)")).selectExpr("earliest.id", "true AS is_first")
+    earliest = quotes.groupBy("customer_key").agg(*named(earliest="min(struct(registered_at, id))"))
+    return earliest.selectExpr("earliest.id", "true AS is_first")
 
 
 def fact_quotes(silver: Silver) -> DataFrame:
     """One row per quote in its current situation, by year of registration."""
-    first_quotes = _first_quotes(silver.quotes().where("in_scope"), silver.customer_keys())
-    quotes = silver.quotes(*QUOTE_ROLLUPS).where("in_scope").join(first_quotes, "id", "left")
-    return silver.with_customer_key(quotes).select(
+    quotes = silver.customer_quotes(*QUOTE_ROLLUPS).join(_first_quotes(silver.customer_quotes()), "id", "left")
+    return quotes.select(
         *named(
             **_QUOTE_COLUMNS,
             phase="phase",
@@ -95,7 +93,7 @@ def fact_quotes(silver: Silver) -> DataFrame:
 def fact_won_quotes(silver: Silver) -> DataFrame:
     """One row per sale, by the year it was won, with margins, fees and the cash of its live receipts."""
     sales = with_rollup(
-        silver.quotes(with_closing, with_item_totals, with_receipt_flag).where(f"in_scope AND {IS_WON}"),
+        silver.customer_quotes(with_closing, with_item_totals, with_receipt_flag).where(IS_WON),
         silver["instalments"].where("receipt_cancelled_on IS NULL"),
         "quote_id",
         instalment_count="count(*)",
@@ -103,7 +101,7 @@ def fact_won_quotes(silver: Silver) -> DataFrame:
         first_paid_on="min(first_paid_on)",
         overdue_count="count_if(is_overdue)",
     )
-    return silver.with_customer_key(sales).select(
+    return sales.select(
         *named(
             **_QUOTE_COLUMNS,
             won_key=date_key("closed_at"),
@@ -188,7 +186,7 @@ def fact_quote_items(silver: Silver) -> DataFrame:
 
 def fact_instalments(silver: Silver) -> DataFrame:
     """One row per live instalment, by the year it is due."""
-    quotes = _as_parents(silver.with_customer_key(silver.quotes()), "customer_key")
+    quotes = _as_parents(silver.customer_quotes(), "customer_key")
     return silver.children_of(quotes, "instalments").where("cancelled_on IS NULL").select(
         *named(
             instalment_id="id",

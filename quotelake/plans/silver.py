@@ -168,9 +168,13 @@ class Silver(LazyTables):
         """Each ``customer_id`` with the ``customer_key`` of its canonical record."""
         return self._canonical_customers().selectExpr("id AS customer_id", "canonical_id AS customer_key")
 
-    def with_customer_key(self, quotes: DataFrame) -> DataFrame:
-        """Add the canonical customer's key to quotes. Those whose customer is missing are left out."""
-        return salted_lookup(quotes, self.customer_keys(), "customer_id", self._census("quote_headers"))
+    def with_customer_key(self, quotes: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the canonical customer's key to quotes. ``how`` says whether those without a customer stay."""
+        return salted_lookup(quotes, self.customer_keys(), "customer_id", self._census("quote_headers"), how)
+
+    def customer_quotes(self, *needed: Rollup) -> DataFrame:
+        """The quotes in scope whose customer exists, with ``customer_key``."""
+        return self.with_customer_key(self.quotes(*needed).where("in_scope"))
 
     def children_of(self, quotes: DataFrame, table: str) -> DataFrame:
         """The rows of a child table that belong to ``quotes``, keyed by ``quote_id``, with their quote's columns."""
@@ -197,7 +201,8 @@ class DerivedSilver(Silver):
         return name_customers(self._current)
 
     def _canonical_customers(self) -> DataFrame:
-        return with_canonical_id(self.named_customers())
+        # Joins would put this filter on only some of the branches, and those could no longer share one shuffle.
+        return with_canonical_id(self.named_customers().where("id IS NOT NULL"))
 
     def _census(self, table: str) -> DataFrame:
         return self._current.versions[table]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotelake.domain import IS_WON
-from quotelake.functions.keys import value_band_key
+from quotelake.functions.keys import member_key, value_band_key
 from quotelake.plans.facts import CUT_KEYS
 from quotelake.plans.rollups import with_closing
 from quotelake.plans.silver import Rollup, Silver
@@ -17,7 +17,7 @@ CUTS = {
     "seller": CUT_KEYS["seller_key"],
     "channel": CUT_KEYS["channel_key"],
     "partner": CUT_KEYS["partner_key"],
-    "customer": "customer_key",
+    "customer": member_key("customer_key"),
     "value_band": value_band_key("gross"),
 }
 PERIODS = ("week", "month", "year")
@@ -37,11 +37,11 @@ def dated_sales(silver: Silver, *needed: Rollup) -> DataFrame:
 def in_every_cut(silver: Silver, quotes: DataFrame, cuts: Sequence[str]) -> DataFrame:
     """Each quote once per cut, with ``cut_name`` and ``member_key``, so that one aggregation serves all.
 
-    With the customer cut, quotes whose customer is missing are left out of every cut, which keeps
-    the cuts' totals equal.
+    In the customer cut, a quote whose customer is missing belongs to the unknown member, so all cuts
+    have the same totals.
     """
     if "customer" in cuts:
-        quotes = silver.with_customer_key(quotes)
+        quotes = silver.with_customer_key(quotes, "left")
     members = ", ".join(f"'{cut}', CAST({CUTS[cut]} AS BIGINT)" for cut in cuts)
     return quotes.selectExpr("*", f"stack({len(cuts)}, {members}) AS (cut_name, member_key)")
 

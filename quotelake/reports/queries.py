@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.lake import open_silver
 from quotelake.reports import estimates, finance, funnel, lineage, sales, win_score
 from quotelake.settings.bands import load_service_levels
-from quotelake.sources.location import new_scratch
+from quotelake.sources.location import Location, new_scratch
+from quotelake.sources.table_folder import TableFolder
 
 REVIEW_YEAR = 2026
 TRAINING_CUTOFF = datetime(2025, 1, 1)
@@ -42,6 +43,12 @@ def conversion_sla_by_value_band(spark: SparkSession, folder: str, service_level
     return _single_cut(rates, "value_band_key")
 
 
+def conversion_sla_by_customer(spark: SparkSession, folder: str, service_levels: str | None = None) -> DataFrame:
+    """Conversion and loss per week, month and year for each canonical customer."""
+    rates = funnel.conversion_by_period(open_silver(spark, folder), load_service_levels(service_levels), ["customer"])
+    return _single_cut(rates, "customer_key")
+
+
 def seller_ranking_sla(
     spark: SparkSession, folder: str, year: int = REVIEW_YEAR, service_levels: str | None = None
 ) -> DataFrame:
@@ -169,11 +176,17 @@ def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.customers_reached(open_silver(spark, folder))
 
 
-def quote_win_score(spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """The chance of winning each newer quote, learnt from the older closed ones."""
-    return win_score.publish_scores(open_silver(spark, folder), cutoff, new_scratch(spark, "scores")).read("scores")
+def quote_win_score(
+    spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF, scores: str | None = None
+) -> DataFrame:
+    """The chance of winning each newer quote, learnt from the older closed ones and stored in the folder ``scores``."""
+    target = Location(spark, scores) if scores else new_scratch(spark, "scores")
+    return win_score.publish_scores(open_silver(spark, folder), cutoff, target).read("scores")
 
 
-def win_score_quality(spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
-    """How well the win scores rank the newer quotes that have closed since."""
-    return win_score.ranking_quality(win_score.score_quotes(open_silver(spark, folder), cutoff))
+def win_score_quality(
+    spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF, scores: str | None = None
+) -> DataFrame:
+    """How well the win scores stored in ``scores``, or else newly stored ones, rank the quotes that have closed."""
+    stored = TableFolder(Location(spark, scores)).read("scores") if scores else quote_win_score(spark, folder, cutoff)
+    return win_score.ranking_quality(stored)

@@ -73,8 +73,13 @@ def top_partners(silver: Silver, years: Sequence[int], limit: int = 12) -> DataF
 def top_by_volume(
     silver: Silver, cuts: Sequence[str] = ("seller", "customer", "channel", "partner"), limit: int = 10
 ) -> DataFrame:
-    """Per cut and year, the members with the most sales; ties go to the higher net value."""
+    """Per cut and year, the members with the most sales; ties go to the higher net value.
+
+    As in the sale fact, a sale whose customer is missing doesn't count, if customers are among the cuts.
+    """
     sales = in_every_cut(silver, dated_sales(silver), cuts)
+    if "customer" in cuts:
+        sales = sales.where("customer_key IS NOT NULL")
     members = sales.groupBy("cut_name", "member_key", *named(won_year="year(won_on)")).agg(*named(**_VOLUME))
     order = "sale_count DESC, net_total DESC, member_key"
     return top_per_key(members, ["cut_name", "won_year"], order, limit, "rank_no").selectExpr(

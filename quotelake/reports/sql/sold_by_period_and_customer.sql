@@ -1,2 +1,2 @@
 SELECT * EXCLUDE (cut_name) RENAME (member_key AS customer_key)
-FROM sold_by_period WHERE cut_name = 'customer' AND member_key IS NOT NULL
+FROM sold_by_period WHERE cut_name = 'customer'

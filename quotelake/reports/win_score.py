@@ -9,10 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from quotelake.domain import IS_LOST, IS_WON
-from quotelake.functions.columns import flag, literal, named
+from quotelake.functions.columns import flag, literal, named, summed
 from quotelake.functions.dates import days_between
 from quotelake.functions.keys import member_key
 from quotelake.functions.numbers import ratio
+from quotelake.operators.ordering import ordered_slices
 from quotelake.plans.silver import Silver
 from quotelake.reports.cuts import quotes_in_scope
 from quotelake.sources.control import Journal
@@ -30,9 +31,6 @@ _RIDGE_PENALTY = 1e-3
 # Ticket sizes are measured against this one, which keeps the feature near 0.
 _TYPICAL_GROSS = 80_000
 
-# Scores closer than one part in this many count as tied when ranking quality is measured.
-_SCORE_STEPS = 100_000
-
 
 def score_quotes(silver: Silver, cutoff: datetime) -> DataFrame:
     """A ``win_score`` for every quote registered from ``cutoff`` on, with its ``outcome`` if it is closed.
@@ -76,25 +74,33 @@ def score_quotes(silver: Silver, cutoff: datetime) -> DataFrame:
 def ranking_quality(scores: DataFrame) -> DataFrame:
     """One row on how well scores rank the closed quotes: the area under the ROC curve and the Brier score.
 
-    The area is the chance that a won quote scores above a lost one, ties counting half. It comes
-    from a histogram of the scores, so the ordered step sees a bounded number of rows.
+    The area is the chance that a won quote scores above a lost one, ties counting half. It is exact:
+    pairs are counted within slices of the ordered scores, and then between the slices' totals.
     """
-    steps = (
+    distinct = (
         scores.where("outcome IS NOT NULL")
-        .groupBy(*named(step=f"floor(win_score * {_SCORE_STEPS})"))
+        .groupBy("win_score")
         .agg(*named(won="sum(outcome)", lost="sum(1 - outcome)", error="sum(pow(win_score - outcome, 2))"))
-        .selectExpr("*", "CAST(sum(lost) OVER (ORDER BY step) AS DOUBLE) - lost / 2 AS lost_below")
     )
-    return steps.agg(
+    ties = ordered_slices(distinct, "win_score", []).selectExpr("*", "won * (lost / 2) AS pairs")
+    slices = _join_score_ranges(ties, "PARTITION BY slice_no ORDER BY win_score", "slice_no")
+    return _join_score_ranges(slices, "ORDER BY slice_no").select(
         *named(
-            won_count="coalesce(sum(won), 0)",
-            lost_count="coalesce(sum(lost), 0)",
-            roc_area=ratio("sum(won * lost_below)", "CAST(sum(won) AS DOUBLE) * sum(lost)"),
-            brier_score=ratio("sum(error)", "sum(won + lost)"),
+            won_count="coalesce(won, 0)",
+            lost_count="coalesce(lost, 0)",
+            roc_area=ratio("pairs", "CAST(won AS DOUBLE) * lost"),
+            brier_score=ratio("error", "won + lost"),
         )
     )
 
 
+def _join_score_ranges(ranges: DataFrame, ascending: str, *keys: str) -> DataFrame:
+    """Total consecutive ranges of scores, adding the ``pairs`` of a won quote with a lost one of a lower range."""
+    crossing = f"won * CAST(sum(lost) OVER ({ascending}) - lost AS DOUBLE) AS crossing"
+    totals = [*summed(["won", "lost", "error"]), *named(pairs="sum(pairs + crossing)")]
+    return ranges.selectExpr("*", crossing).groupBy(*keys).agg(*totals)
+
+
 def publish_scores(silver: Silver, cutoff: datetime, folder: Location) -> TableFolder:
     """Store the ``scores`` table in a folder, and add its ranking quality to the history that is kept there."""
     tables = TableFolder(folder)

@@ -10,6 +10,8 @@ from quotelake.reports import queries
 from quotelake.reports.funnel import conversion_by_year
 from quotelake.reports.win_score import ranking_quality, score_quotes
 from quotelake.settings.bands import load_service_levels
+from quotelake.sources.table_folder import TableFolder
+from quotelake.sources.tables import literal_frame
 from tests.support.comparison import assert_same_rows, run_sql
 from tests.support.rows import by_key, silver_of
 
@@ -92,7 +94,18 @@ def test_win_scores_rank_later_quotes_better_than_their_channel_alone(spark, lar
     by_channel = held_out.channel_id.map(earlier.groupby("channel_id").is_won.mean()).fillna(earlier.is_won.mean())
     area = roc_area(held_out.win_score, held_out.is_won)
     assert area > roc_area(by_channel, held_out.is_won) + 0.01
-    assert ranking_quality(scores).first().roc_area == pytest.approx(area, abs=1e-4)
+    assert ranking_quality(scores).first().roc_area == pytest.approx(area, abs=1e-12)
+
+
+@pytest.mark.parametrize("slices", ["1", "4"])
+def test_ranking_quality_of_stored_scores_by_hand(spark, settings, folder, slices):
+    settings({"spark.sql.shuffle.partitions": slices, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(0.9, 1), (0.5 + 1e-9, 1), (0.5, 0), (0.2, 1), (0.2, 0), (0.7, None)]
+    TableFolder(folder).replace("scores", literal_frame(spark, rows, "win_score double, outcome int"))
+    # Of the six pairs, the won quote is above in four and tied in one.
+    brier_score = (0.01 + 0.25 + 0.25 + 0.64 + 0.04) / 5
+    quality = queries.win_score_quality(spark, "no tables are read", scores=folder.path).first()
+    assert tuple(quality) == pytest.approx((3, 2, 4.5 / 6, brier_score))
 
 
 def test_win_scores_ignore_later_outcomes_and_cover_unseen_members(spark):
