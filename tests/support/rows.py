@@ -120,3 +120,15 @@ def by_key(result: DataFrame, key: str, *columns: str) -> dict:
     found = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
     assert len(found) == len(rows), f"{key} is repeated"
     return found
+
+
+def plain_rows(result: DataFrame) -> list[tuple]:
+    """The rows in order, as a test would write them: dates as text, and amounts and ratios to nine decimals."""
+
+    def plain(value: object) -> object:
+        if isinstance(value, Decimal | float):
+            return round(float(value), 9)
+        return str(value) if isinstance(value, date) else value
+
+    rows = [tuple(map(plain, row)) for row in result.collect()]
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
