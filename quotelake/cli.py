@@ -18,7 +18,7 @@ from quotelake.jobs.gold import build_gold, check_gold
 from quotelake.jobs.refresh import OK, Refresh
 from quotelake.jobs.silver import build_silver
 from quotelake.jobs.staging import load_staging, read_load_log
-from quotelake.jobs.warehouse import load_warehouse
+from quotelake.jobs.warehouse import check_warehouse, load_warehouse, served_star
 from quotelake.lake import Lake
 from quotelake.plans.current import Current
 from quotelake.quality.catalogue import AUDITS
@@ -31,7 +31,7 @@ from quotelake.sources.feeds import Source, TableSource, all_versions
 from quotelake.sources.keyed_table import superseded_below
 from quotelake.sources.location import Location
 from quotelake.sources.schemas import DEFAULT_SOURCE_NAME, TABLE_NAMES
-from quotelake.sources.tables import collect_report, read_source_files
+from quotelake.sources.tables import Tables, collect_report, read_source_files
 from quotelake.sources.warehouses import DatabaseWarehouse, FolderWarehouse, Warehouse
 from quotelake.streaming.balances import BalanceStream
 from quotelake.streaming.current_state import CurrentStateStream
@@ -48,27 +48,32 @@ def _setting(text: str) -> tuple[str, str]:
     return name.strip(), value.strip()
 
 
-def _database(spark: SparkSession, url: str, properties_file: str | None, schema: str | None) -> Database:
+def _database(spark: SparkSession, options: Namespace, role: str) -> Database:
+    url, properties_file, schema = (getattr(options, role + suffix) for suffix in ("", "_properties", "_schema"))
     lines = Path(properties_file).read_text(encoding="utf-8").splitlines() if properties_file else []
     properties = dict(_setting(line) for line in lines if line.strip() and not line.startswith("#"))
-    return Database(spark, url, properties, schema)
+    return Database(spark, url, properties, schema, getattr(options, f"{role}_connections"))
 
 
 def _source(spark: SparkSession, options: Namespace) -> Source:
     if options.source.startswith("jdbc:"):
-        database = _database(spark, options.source, options.source_properties, options.source_schema)
-        return DatabaseSource(database, options.source_name, options.upper_bound)
+        return DatabaseSource(_database(spark, options, "source"), options.source_name, options.upper_bound)
     return TableSource(read_source_files(spark, options.source), options.source_name, options.upper_bound)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     if options.warehouse.startswith("jdbc:"):
-        database = _database(spark, options.warehouse, options.warehouse_properties, options.warehouse_schema)
+        database = _database(spark, options, "warehouse")
         database.create_missing_schema()
         return DatabaseWarehouse(database)
     return FolderWarehouse(Location(spark, options.warehouse))
 
 
+def _star(lake: Lake, options: Namespace) -> Tables:
+    """The served star schema if the command names a warehouse, and otherwise gold."""
+    return served_star(lake, _warehouse(lake.spark, options)) if options.warehouse else lake.gold.tables()
+
+
 def refresh(spark: SparkSession, options: Namespace) -> Outcome:
     """Run every job from the source to the warehouse, and stop at the first failure."""
     stages = Refresh(
@@ -129,6 +134,12 @@ def warehouse(spark: SparkSession, options: Namespace) -> Outcome:
     return report.ok, report
 
 
+def warehouse_checks(spark: SparkSession, options: Namespace) -> Outcome:
+    """Compare the content of the served tables with gold, and look for orphans among them."""
+    checks = check_warehouse(Lake(spark, options.lake), _warehouse(spark, options))
+    return all(check["ok"] for check in checks), checks
+
+
 def accept_source(spark: SparkSession, options: Namespace) -> Outcome:
     """Run the acceptance checks on the source."""
     current = Current(all_versions(_source(spark, options)))
@@ -159,13 +170,13 @@ def audit_site_work(spark: SparkSession, options: Namespace) -> Outcome:
 def evaluate(spark: SparkSession, options: Namespace) -> Outcome:
     """Store the evaluation of the star schema."""
     lake = Lake(spark, options.lake)
-    return True, collect_report(run_evaluation(lake, lake.gold.tables()))
+    return True, collect_report(run_evaluation(lake, _star(lake, options)))
 
 
 def indicators(spark: SparkSession, options: Namespace) -> Outcome:
     """Compare the star schema's indicators with the source's."""
     lake = Lake(spark, options.lake)
-    report = run_indicator_tests(lake, lake.gold.tables(), Current(all_versions(_source(spark, options))))
+    report = run_indicator_tests(lake, _star(lake, options), Current(all_versions(_source(spark, options))))
     return report.ok, report.verdicts
 
 
@@ -200,11 +211,14 @@ _OPTIONS = {
     "--source": dict(required=True, help="folder of exported tables, or a JDBC URL"),
     "--source-properties": dict(metavar="FILE", help="name=value lines for the connection, such as credentials"),
     "--source-schema": dict(help="database schema of the source tables"),
+    "--source-connections": dict(type=int, default=Database.connections_per_table, help="most for each table"),
     "--source-name": dict(default=DEFAULT_SOURCE_NAME, help="name stamped on the staged rows"),
     "--upper-bound": dict(type=int, help="read no version above this one"),
     "--warehouse": dict(required=True, help="folder to serve to, or a JDBC URL"),
     "--warehouse-properties": dict(metavar="FILE", help="name=value lines for the connection, such as credentials"),
     "--warehouse-schema": dict(help="database schema for the served tables; created if missing"),
+    "--warehouse-connections": dict(type=int, default=Database.connections_per_table, help="most for each table"),
+    "--served": dict(dest="warehouse", help="measure this warehouse, a folder or JDBC URL, in place of gold"),
     "--years": dict(type=int, nargs="+", help="serve only these years of the facts"),
     "--bands": dict(metavar="CSV", help="acceptance bands in place of the default ones"),
     "--service-levels": dict(metavar="CSV", help="service levels in place of the default ones"),
@@ -225,8 +239,10 @@ _OPTIONS = {
     "--output": dict(help="new folder to write the result to, as Parquet"),
     "--rows": dict(type=int, default=50, help="rows to show"),
 }
-_SOURCE = ("--source", "--source-properties", "--source-schema", "--source-name", "--upper-bound")
-_WAREHOUSE = ("--warehouse", "--warehouse-properties", "--warehouse-schema", "--years")
+_SOURCE_DATABASE = ("--source-properties", "--source-schema", "--source-connections")
+_WAREHOUSE_DATABASE = ("--warehouse-properties", "--warehouse-schema", "--warehouse-connections")
+_SOURCE = ("--source", *_SOURCE_DATABASE, "--source-name", "--upper-bound")
+_WAREHOUSE = ("--warehouse", *_WAREHOUSE_DATABASE, "--years")
 
 _COMMANDS: dict[Command, tuple[str, ...]] = {
     refresh: ("--lake", *_SOURCE, *_WAREHOUSE, "--full", "--gate-on-conversion", "--bands", "--service-levels"),
@@ -236,12 +252,13 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     gold: ("--lake", "--service-levels"),
     gold_checks: ("--lake", "--gate-on-conversion", "--bands"),
     warehouse: ("--lake", *_WAREHOUSE),
+    warehouse_checks: ("--lake", "--warehouse", *_WAREHOUSE_DATABASE),
     accept_source: ("--lake", *_SOURCE, "--bands"),
     accept_staging: ("--lake", "--bands"),
     audit: ("--lake",),
     audit_site_work: ("--lake", "--measurements", "--installations"),
-    evaluate: ("--lake",),
-    indicators: ("--lake", *_SOURCE),
+    evaluate: ("--lake", "--served", *_WAREHOUSE_DATABASE),
+    indicators: ("--lake", *_SOURCE, "--served", *_WAREHOUSE_DATABASE),
     load_log: ("--lake",),
     superseded: ("--tables",),
     stream: ("job", "--inbox", "--folder", "--table", "--interval", "--files-per-batch"),

@@ -86,6 +86,8 @@ def run_indicator_tests(lake: Lake, star: Tables, current: Tables) -> IndicatorR
     per_test = comparison.groupBy("test_no").agg(
         *named(group_count="count(*)", differing_groups="count_if(NOT ok)", ok="every(ok)")
     )
-    verdicts = with_titles(collect_report(per_test), "test_no", INDICATORS)
+    without_groups = {no: {"test_no": no, "group_count": 0, "differing_groups": 0, "ok": True} for no in INDICATORS}
+    by_test = without_groups | {verdict["test_no"]: verdict for verdict in collect_report(per_test)}
+    verdicts = with_titles(by_test.values(), "test_no", INDICATORS)
     run.record(lake.manifests("reports", "indicator_tests"), verdicts=verdicts)
     return IndicatorReport(comparison, verdicts, ok=all(verdict["ok"] for verdict in verdicts))

@@ -1,11 +1,12 @@
 """Trial runs: a job is run in full on an export of the source in ``folder``, and its report is returned.
 
 They tell what an export would do to a lake without touching a real one. The layers are written to a
-throwaway lake in the shared checkpoint folder.
+throwaway lake in the shared checkpoint folder. The checks of a layer always measure stored tables: those
+of ``folder`` if it is a lake that has the layer, and otherwise those of a trial build.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,14 @@ from quotelake.jobs.gold import GoldPartition, build_gold
 from quotelake.jobs.refresh import Refresh
 from quotelake.jobs.silver import build_silver, write_silver
 from quotelake.jobs.staging import load_staging
-from quotelake.jobs.warehouse import load_warehouse
+from quotelake.jobs.warehouse import load_warehouse, served_star
 from quotelake.lake import Lake, open_current, open_versions
-from quotelake.plans import queries as views
+from quotelake.quality import gold_checks, silver_checks
 from quotelake.quality.acceptance import CHECKED_TABLES, FAMILIES
-from quotelake.quality.evaluation import EVALUATED_TABLES, INDICATOR_TABLES
 from quotelake.settings.bands import load_acceptance_bands
 from quotelake.sources.feeds import TableSource
-from quotelake.sources.location import new_scratch, temporary_scratch
-from quotelake.sources.tables import LazyTables, Tables, literal_frame, record_frame
+from quotelake.sources.location import materialize, new_scratch, temporary_scratch
+from quotelake.sources.tables import literal_frame, record_frame
 from quotelake.sources.warehouses import FolderWarehouse
 
 
@@ -38,9 +38,8 @@ def throwaway_lake(spark: SparkSession) -> Iterator[Lake]:
 
 
 def build_star_from(lake: Lake, folder: str) -> list[GoldPartition]:
-    """Store the silver tables that gold reads and then gold, whatever silver's self-checks would say."""
-    write_silver(lake, open_current(lake.spark, folder), skipped=("quote_audit", "payments"))
-    return build_gold(lake)
+    """Store silver and then gold, whatever silver's self-checks would say."""
+    return build_gold(lake, silver=write_silver(lake, open_current(lake.spark, folder)))
 
 
 def _lake_for_reports(spark: SparkSession) -> Lake:
@@ -48,11 +47,16 @@ def _lake_for_reports(spark: SparkSession) -> Lake:
 
 
 @contextmanager
-def _stored_star(spark: SparkSession, folder: str, tables: Sequence[str]) -> Iterator[Tables]:
-    """Some star tables, stored with the columns of their ready-made views, which spares them most rollups."""
+def _built_lake(spark: SparkSession, folder: str, layer: str) -> Iterator[Lake]:
+    """The lake in ``folder`` if it has this layer, or else a throwaway lake that is built up to it."""
+    if (given := Lake(spark, folder)).has(layer):
+        yield given
+        return
     with throwaway_lake(spark) as lake:
-        lake.gold.replace_all(LazyTables(tables, lambda name: getattr(views, name)(spark, folder)))
-        yield lake.gold.tables()
+        silver = write_silver(lake, open_current(spark, folder))
+        if layer == "gold":
+            build_gold(lake, silver=silver)
+        yield lake
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,13 +134,40 @@ def quality_audit_finance(spark: SparkSession, folder: str) -> DataFrame:
     return run_audit(_lake_for_reports(spark), "finance", open_current(spark, folder)).drop("metric_text")
 
 
+def silver_self_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten checks of the stored silver against bronze."""
+    with _built_lake(spark, folder, "silver") as lake:
+        return materialize(silver_checks.self_checks(open_current(spark, folder), lake.stored_silver()), "checks")
+
+
+def gold_reconciliation_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored star schema against the stored silver: totals, grain, closing dates, funnel, calendar and bands."""
+    with _built_lake(spark, folder, "gold") as lake:
+        return materialize(gold_checks.reconcile(lake.stored_silver(), lake.gold.tables()), "checks")
+
+
+def gold_orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored fact rows whose key has no dimension member, per relation."""
+    with _built_lake(spark, folder, "gold") as lake:
+        return materialize(gold_checks.find_orphans(lake.gold.tables()), "checks")
+
+
+def served_copy_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The star schema as a warehouse serves it: whether each table and year has gold's content, and no orphans."""
+    with throwaway_lake(spark) as lake:
+        build_star_from(lake, folder)
+        warehouse = FolderWarehouse(lake.root / "served")
+        load_warehouse(lake, warehouse)
+        return materialize(gold_checks.check_served(lake.gold.tables(), served_star(lake, warehouse)), "checks")
+
+
 def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """The stored star schema's dimension sizes, special members, fact grain and calendar keys."""
-    with _stored_star(spark, folder, EVALUATED_TABLES) as star:
-        return run_evaluation(_lake_for_reports(spark), star)
+    with _built_lake(spark, folder, "gold") as lake:
+        return run_evaluation(_lake_for_reports(spark), lake.gold.tables())
 
 
 def indicator_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Ten board indicators from the stored star schema, beside the same straight from the source."""
-    with _stored_star(spark, folder, INDICATOR_TABLES) as star:
-        return run_indicator_tests(_lake_for_reports(spark), star, open_current(spark, folder)).comparison
+    with _built_lake(spark, folder, "gold") as lake:
+        return run_indicator_tests(_lake_for_reports(spark), lake.gold.tables(), open_current(spark, folder)).comparison

@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from quotelake.jobs.acceptance import run_acceptance
 from quotelake.jobs.audits import run_audit, run_evaluation, run_indicator_tests
@@ -11,12 +11,12 @@ from quotelake.jobs.gold import build_gold, check_gold
 from quotelake.jobs.runs import Run
 from quotelake.jobs.silver import build_silver
 from quotelake.jobs.staging import load_staging
-from quotelake.jobs.warehouse import load_warehouse
+from quotelake.jobs.warehouse import load_warehouse, served_star
 from quotelake.lake import Lake
 from quotelake.plans.current import Current
 from quotelake.quality.catalogue import AUDITS
 from quotelake.settings.bands import AcceptanceBand, ServiceLevel, load_acceptance_bands, load_service_levels
-from quotelake.sources.feeds import Source, all_versions
+from quotelake.sources.feeds import ExtractedOnce, Source, all_versions
 from quotelake.sources.warehouses import Warehouse
 
 OK = "ok"
@@ -44,7 +44,8 @@ class Refresh:
 
     ``years`` limits which years of the facts are served. ``gate_on_conversion`` adds the yearly
     conversion bands to the gold checks. ``full`` adds the source's acceptance checks before the
-    stages, and the audits and indicator tests after them.
+    stages, and after them the audits, and the indicator tests of the served tables. No table is
+    extracted in full more than once in a run.
     """
 
     lake: Lake
@@ -62,7 +63,7 @@ class Refresh:
         A stage that raises is recorded as failed before its error is passed on.
         """
         run = Run()
-        stages = self._stages()
+        stages = replace(self, source=ExtractedOnce(self.source))._stages()
         results = [StageResult(number, name, SKIPPED) for number, name in enumerate(stages, 1)]
         try:
             for position, (name, stage) in enumerate(stages.items()):
@@ -122,7 +123,7 @@ class Refresh:
         return True, sum(run_audit(self.lake, name, self.lake.bronze_current()).count() for name in AUDITS)
 
     def _indicators(self) -> Outcome:
-        star = self.lake.gold.tables()
+        star = served_star(self.lake, self.warehouse)
         run_evaluation(self.lake, star)
         report = run_indicator_tests(self.lake, star, Current(all_versions(self.source)))
         return report.ok, sum(not verdict["ok"] for verdict in report.verdicts)

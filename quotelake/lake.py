@@ -66,10 +66,17 @@ class Lake:
     def stored_silver(self) -> Silver:
         return Silver(self.silver.names(), self.silver.read)
 
+    def approved_silver(self) -> Silver:
+        """The stored silver, provided that its last build ran to the end and passed its self-checks."""
+        manifests = self.manifests("silver")
+        if not (manifests.latest() or {}).get("approved"):
+            raise RuntimeError(f"the last silver build was not approved; its manifest is in {manifests.folder}")
+        return self.stored_silver()
+
     def register_views(self) -> None:
         """Expose the layers to ``spark.sql``: ``bronze_<table>``, ``silver_<table>``, ``dim_*`` and ``fact_*``."""
         register_views(self.bronze_current(), "bronze_")
-        register_views(self.stored_silver(), "silver_")
+        register_views(self.approved_silver(), "silver_")
         register_views(self.gold.tables())
 
     def has(self, layer: str) -> bool:
@@ -90,7 +97,7 @@ def open_versions(spark: SparkSession, folder: str) -> Tables:
 def open_silver(spark: SparkSession, folder: str) -> Silver:
     """The silver layer of a lake or an export."""
     lake = Lake(spark, folder)
-    return lake.stored_silver() if lake.has("silver") else DerivedSilver(open_current(spark, folder))
+    return lake.approved_silver() if lake.has("silver") else DerivedSilver(open_current(spark, folder))
 
 
 def open_star(spark: SparkSession, folder: str) -> Tables:

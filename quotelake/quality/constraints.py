@@ -1,6 +1,7 @@
 """The constraints that the source database enforces and Parquet doesn't, checked in the lake."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -51,6 +52,18 @@ def unique(name: str, column: str, second_column: str = "0") -> Constraint:
     return Constraint(name, "true", (column, second_column), allowed=1)
 
 
+def unique_text(column: str) -> Constraint:
+    """A text that no two rows share, compared by 128 bits of hash. Nulls claim nothing."""
+    return Constraint(column, f"{column} IS NOT NULL", (f"xxhash64({column})", f"xxhash64(1, {column})"), allowed=1)
+
+
+def of_kind(kind: str, *constraints: Constraint) -> list[Constraint]:
+    """Constraints that bind only one kind of registry row."""
+    return [
+        replace(each, name=f"{kind}.{each.name}", applies=f"kind = '{kind}' AND {each.applies}") for each in constraints
+    ]
+
+
 _OF_QUOTE = link("quote_id", "quote_headers")
 _OF_CUSTOMER = link("customer_id", "customer_records")
 
@@ -83,22 +96,74 @@ CONSTRAINTS = {
     ],
 }
 
+_IN_UNIT = link("unit_id", "registry.unit")
+_BY_CHANNEL = link("channel_id", "registry.channel")
+_WITH_PARTNER = link("partner_id", "registry.partner")
+_BY_STAFF = link("staff_id", "registry.staff")
+_IN_CATEGORY = link("category_id", "registry.category")
+_IN_PHASE = link("phase", "registry.phase")
+_PAID_BY = link("payment_form_id", "registry.payment_form")
+_OWN_CODE = unique_text("code")
+_OWN_TITLE = unique_text("title")
+
+# The subtypes that each kind of registry row may have.
+_STAFF_ROLES = ("VENDEDOR", "SUPERVISOR", "PROJETISTA_3D", "MEDIDOR", "INSTALADOR", "GESTOR", "ADMINISTRATIVO")
+_CHANNEL_GROUPS = ("ARQUITETOS", "CONSTRUTORAS", "INDICACAO_CLIENTE", "CANAL_PROPRIO", "OUTROS")
+_PARTNER_TYPES = ("ESCRITORIO", "CONSTRUTORA")
+_PHASE_GROUPS = ("ABERTO", "GANHO", "PERDIDO")
+_UNITS_OF_MEASURE = ("UN", "M2", "ML", "M3", "H", "VB")
+
+MASTER_DATA_CONSTRAINTS = {
+    "registry": [
+        *of_kind("unit", _OWN_CODE),
+        *of_kind("staff", _OWN_CODE, _IN_UNIT, value_list("subtype", *_STAFF_ROLES)),
+        *of_kind("channel", _OWN_CODE, value_list("subtype", *_CHANNEL_GROUPS)),
+        *of_kind("partner", link("seller_id", "registry.staff"), value_list("subtype", *_PARTNER_TYPES)),
+        *of_kind("phase", _OWN_TITLE, value_list("subtype", *_PHASE_GROUPS)),
+        *of_kind("loss_reason", _OWN_TITLE),
+        *of_kind("stage", _OWN_TITLE),
+        *of_kind("room", _OWN_TITLE),
+        *of_kind("category", _OWN_TITLE),
+        *of_kind("supplier", _IN_CATEGORY),
+        *of_kind("product", _OWN_CODE, _IN_CATEGORY, link("supplier_id", "registry.supplier")),
+        *of_kind("product", value_list("subtype", *_UNITS_OF_MEASURE)),
+        *of_kind("payment_form", _OWN_TITLE),
+    ],
+    "customer_records": [_IN_UNIT, _BY_CHANNEL, _WITH_PARTNER],
+    "quote_headers": [
+        *(_IN_UNIT, _BY_CHANNEL, _WITH_PARTNER, _IN_PHASE, _PAID_BY),
+        link("designer_id", "registry.staff"),
+        link("supervisor_id", "registry.staff"),
+        link("loss_reason_id", "registry.loss_reason"),
+        rule("quote_type", "quote_type BETWEEN 1 AND 4"),
+    ],
+    "quote_items": [link("room_id", "registry.room")],
+    "quote_phases": [_IN_PHASE],
+    "quote_stages": [link("stage_id", "registry.stage")],
+    "follow_ups": [_BY_STAFF],
+    "instalments": [_PAID_BY],
+    "payments": [_PAID_BY],
+    "commissions": [_BY_STAFF, _WITH_PARTNER],
+}
+
 
 def _parent_rows(current: Tables, parent: str) -> DataFrame:
+    """The rows that a link may name by ``id``. A phase is named by its number."""
     table, _, kind = parent.partition(".")
-    return registry_rows(current, kind) if kind else current[table]
+    rows = registry_rows(current, kind) if kind else current[table]
+    return rows.selectExpr("CAST(sort_order AS BIGINT) AS id") if kind == "phase" else rows
 
 
-def check_constraints(current: Tables) -> DataFrame:
-    """The number of violations of each declared constraint.
+def check_constraints(current: Tables, constraints: Mapping[str, Sequence[Constraint]] = CONSTRAINTS) -> DataFrame:
+    """The number of violations of each of the ``constraints``, which are given by table.
 
     Equal claims are counted before any is looked up, so a parent with many children is one row in the join.
     """
-    declared = [(table, constraint) for table, constraints in CONSTRAINTS.items() for constraint in constraints]
+    declared = [(table, constraint) for table in constraints for constraint in constraints[table]]
     parents = sorted({constraint.parent for _, constraint in declared})
 
     def claims_of(table: str) -> DataFrame:
-        claims = (each.claim(declared.index((table, each)), parents.index(each.parent)) for each in CONSTRAINTS[table])
+        claims = (each.claim(declared.index((table, each)), parents.index(each.parent)) for each in constraints[table])
         return current[table].selectExpr(f"inline(array({', '.join(claims)}))").where("constraint_no IS NOT NULL")
 
     parent_ids = union_all(
@@ -107,7 +172,7 @@ def check_constraints(current: Tables) -> DataFrame:
         if parent
     )
     unfounded = (
-        union_all(map(claims_of, CONSTRAINTS))
+        union_all(map(claims_of, constraints))
         .groupBy("constraint_no", "parent_no", "id", "second_value")
         .count()
         .join(parent_ids, ["parent_no", "id"], "left_anti")

@@ -24,7 +24,6 @@ _DIMENSION_MEASURES = {
     "dim_calendar": {"workdays": "count_if(is_workday)"},
 }
 _QUOTE_GRAIN_FACTS = ("fact_quotes", "fact_won_quotes")
-EVALUATED_TABLES = (*_QUOTE_GRAIN_FACTS, *_DIMENSION_MEASURES)
 
 INDICATORS = {
     1: "quotes per year of registration",
@@ -38,7 +37,6 @@ INDICATORS = {
     9: "net value sold per seller",
     10: "overdue instalments per due year",
 }
-INDICATOR_TABLES = ("fact_quotes", "fact_won_quotes", "fact_commissions", "fact_instalments", "dim_channel")
 _LARGEST_SALE = 6
 _INDICATOR_TOLERANCE = "0.01"
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from quotelake.domain import IS_OPEN, IS_WON, LOST_GROUP, OPEN_GROUP, PHASE_GROUP, UNKNOWN_KEY, WON_GROUP
-from quotelake.functions.columns import named, one_of
+from quotelake.functions.columns import literal, named, one_of
 from quotelake.functions.numbers import MONEY_TOTAL, total
 from quotelake.operators.joins import with_rollup
 from quotelake.operators.measures import measure_rows
@@ -16,6 +16,7 @@ from quotelake.plans.silver import Silver
 from quotelake.plans.star import DIMENSION_KEYS, RELATIONS
 from quotelake.quality.acceptance import SETTLED_CONVERSION, against_bands, measure_yearly
 from quotelake.settings.bands import AcceptanceBand
+from quotelake.sources.table_folder import YEAR_COLUMN
 from quotelake.sources.tables import Tables, literal_frame, union_all
 
 RECONCILIATIONS = {
@@ -154,6 +155,27 @@ def position_vs_headers(silver: Silver) -> DataFrame:
     )
 
 
+def check_served(gold: Tables, served: Tables) -> DataFrame:
+    """Prove the served copy of a star schema: one row per table and ``subject``, with its ``served_rows``.
+
+    A subject is a year of a fact or ``all`` of a dimension, whose rows must have gold's number and checksum, or
+    a key column, which must have no orphans among the served dimensions. So a year that a partial reload left
+    stale fails even if its count is still right.
+    """
+
+    def terms(name: str, rows: DataFrame, sign: int) -> DataFrame:
+        subject = f"string({YEAR_COLUMN})" if YEAR_COLUMN in rows.columns else "'all'"
+        # A hash skips nulls, so it is also told where they are.
+        content = ", ".join(f"{column}, {column} IS NULL" for column in sorted(rows.columns))
+        checksum = f"{sign} * CAST(xxhash64({content}) AS DECIMAL(20))"
+        return rows.select(*named(table_name=literal(name), subject=subject, sign=str(sign), checksum=checksum))
+
+    sides = (terms(name, tables[name], sign) for name in gold for tables, sign in ((served, 1), (gold, -1)))
+    contents = union_all(sides).groupBy("table_name", "subject")
+    contents = contents.agg(*named(served_rows="count_if(sign > 0)", ok="sum(sign) = 0 AND sum(checksum) = 0"))
+    return contents.union(find_orphans(served).select("fact_name", "key_column", "fact_rows", "ok"))
+
+
 def served_vs_gold(gold_quotes: DataFrame, served_quotes: DataFrame) -> DataFrame:
     """Per year, a quote fact in gold beside its served copy, which shows how far years not reloaded have drifted."""
     sides = {"true": gold_quotes, "false": served_quotes}

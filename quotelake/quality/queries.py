@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.lake import open_current, open_silver, open_star, open_versions
+from quotelake.lake import Lake, open_current, open_silver, open_star, open_versions
 from quotelake.quality import findings, gold_checks, silver_checks
 from quotelake.quality.acceptance import check_family
-from quotelake.quality.constraints import check_constraints
+from quotelake.quality.constraints import MASTER_DATA_CONSTRAINTS, check_constraints
 from quotelake.quality.late_versions import audit_late_versions
 from quotelake.settings.bands import load_acceptance_bands
 
@@ -114,8 +114,15 @@ def declared_constraint_checks(spark: SparkSession, folder: str) -> DataFrame:
     return check_constraints(open_current(spark, folder))
 
 
+def master_data_constraint_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the registry's own links, value lists and unique codes, and of the further links into it."""
+    return check_constraints(open_current(spark, folder), MASTER_DATA_CONSTRAINTS)
+
+
 def late_version_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table and load, the versions that an extract by version mark would skip."""
+    """Per table and load, the versions that an extract by version mark would skip. It needs an export."""
+    if Lake(spark, folder).has("bronze"):
+        raise ValueError("a lake never received the versions that were skipped; audit an export of the source")
     return audit_late_versions(open_versions(spark, folder))
 
 
@@ -124,21 +131,6 @@ def silver_rule_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return silver_checks.rule_accounts(open_silver(spark, folder))
 
 
-def silver_self_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten checks of silver against bronze."""
-    return silver_checks.self_checks(open_current(spark, folder), open_silver(spark, folder))
-
-
-def gold_reconciliation_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The star schema against silver: totals, grain, closing dates, funnel, calendar and bands."""
-    return gold_checks.reconcile(open_silver(spark, folder), open_star(spark, folder))
-
-
-def gold_orphan_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows whose key has no dimension member, per relation."""
-    return gold_checks.find_orphans(open_star(spark, folder))
-
-
 def gold_conversion_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The yearly conversion that the star schema shows, against the bands of the business plan."""
     return gold_checks.check_conversion(open_star(spark, folder), load_acceptance_bands())

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -16,18 +17,23 @@ Tables = Mapping[str, DataFrame]
 
 
 class LazyTables(Mapping[str, DataFrame]):
-    """Tables by name, each opened on first use, so that a query touches only the ones it needs."""
+    """Tables by name, each opened on first use, so that a query touches only the ones it needs.
+
+    A table is opened once even if several threads ask for it; the others wait for it.
+    """
 
     def __init__(self, names: Iterable[str], open_table: Callable[[str], DataFrame]):
         self._names = tuple(names)
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
+        self._opening = {name: Lock() for name in self._names}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
             raise KeyError(f"no table {name!r}; there are: {', '.join(self._names) or 'none'}")
-        if name not in self._opened:
-            self._opened[name] = self._open_table(name)
+        with self._opening[name]:
+            if name not in self._opened:
+                self._opened[name] = self._open_table(name)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

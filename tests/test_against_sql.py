@@ -13,7 +13,10 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|Python|Pandas")
 STATEMENTS = PlainSql()
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in STATEMENTS]
-WITHOUT_STORED_LAYERS = [name for name in STATED if QUERIES[name].__module__ != "quotelake.jobs.queries"]
+PLANS_AND_LAYER_CHECKS = [
+    *(name for name in STATED if QUERIES[name].__module__ != "quotelake.jobs.queries"),
+    *("silver_self_checks", "gold_reconciliation_checks", "gold_orphan_checks"),
+]
 ROWS_EVEN_WITHOUT_DATA = [
     *(name for name in STATED if name.endswith("_checks")),
     *("silver_rule_accounts", "funnel_position_vs_current", "finding_phase_vs_trail", "quote_revision_roots"),
@@ -21,7 +24,7 @@ ROWS_EVEN_WITHOUT_DATA = [
 ]
 CASES = [
     *((name, "sample_export") for name in STATED),
-    *((name, "odd_export") for name in WITHOUT_STORED_LAYERS),
+    *((name, "odd_export") for name in PLANS_AND_LAYER_CHECKS),
     *((name, "empty_export") for name in ROWS_EVEN_WITHOUT_DATA),
 ]
 

@@ -1,14 +1,20 @@
 """Checks must pass on sound layers, and a planted defect must fail exactly the checks that it concerns."""
 
+import shutil
+
 import pytest
 
+from quotelake.jobs import queries
+from quotelake.jobs.audits import run_indicator_tests
 from quotelake.jobs.queries import build_star_from
 from quotelake.lake import Lake, open_current
 from quotelake.plans.silver import Silver
-from quotelake.quality.constraints import check_constraints
-from quotelake.quality.gold_checks import find_orphans, reconcile
+from quotelake.quality.constraints import MASTER_DATA_CONSTRAINTS, check_constraints
+from quotelake.quality.evaluation import INDICATORS
+from quotelake.quality.gold_checks import check_served, find_orphans, reconcile
 from quotelake.quality.silver_checks import self_checks
 from quotelake.settings.bands import load_acceptance_bands
+from tests.support.rows import by_key, current_of
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +91,62 @@ def test_a_missing_special_member_orphans_the_facts_that_use_it(sound_lake):
     }
 
 
+def test_a_damaged_stored_year_fails_the_checks_and_the_indicators(spark, sound_lake, clean_export, tmp_path):
+    for source in (sound_lake.root.path, clean_export):
+        shutil.copytree(source, tmp_path, dirs_exist_ok=True)
+    sales = sound_lake.gold.read("fact_won_quotes").where("fact_year = 2025")
+    strays = sales.union(sales).withColumn("payment_form_key", sales.payment_form_key + 100)
+    Lake(spark, str(tmp_path)).gold.replace_years("fact_won_quotes", strays)
+
+    assert failures(queries.gold_reconciliation_checks(spark, str(tmp_path)), "check_no") == {2, 3, 9}
+    assert failures(queries.gold_orphan_checks(spark, str(tmp_path)), "key_column") == {"payment_form_key"}
+    differing = failures(queries.indicator_tests(spark, str(tmp_path)), "test_no", "group_key")
+    assert differing == {(3, "2025"), (4, "2025"), (9, "2")}
+
+
+def test_an_indicator_without_groups_still_has_a_verdict(spark, sound_lake, empty_export, lake):
+    star = {name: table.limit(0) for name, table in sound_lake.gold.tables().items()}
+    verdicts = run_indicator_tests(lake, star, open_current(spark, empty_export)).verdicts
+    assert {each["test_no"]: each["ok"] for each in verdicts} == dict.fromkeys(INDICATORS, True)
+
+
+def test_a_stale_served_year_fails_although_its_count_is_right(sound_lake):
+    served = dict(sound_lake.gold.tables())
+    served["fact_quotes"] = setting("seller_key", "IF(fact_year = 2024, 99, seller_key)")(served["fact_quotes"])
+    assert failures(check_served(sound_lake.gold.tables(), served), "table_name", "subject") == {
+        ("fact_quotes", "2024"),
+        ("fact_quotes", "seller_key"),
+    }
+
+
+def test_the_inventory_lists_every_served_table(spark, clean_export):
+    inventory = queries.warehouse_inventory(spark, clean_export)
+    tables = by_key(inventory, "table_name", "row_count", "has_unique_key")
+    assert len(tables) == 22 and inventory.where("stored_bytes <= 0").isEmpty()
+    # Seven years with one leap day, two canonical customers, and an unknown member in both.
+    assert (tables["dim_calendar"], tables["dim_customer"]) == ((7 * 365 + 1 + 1, True), (3, True))
+    assert (tables["fact_quotes"], tables["fact_won_quotes"]) == ((4, None), (2, None))
+
+
+def test_master_data_constraints_bind_only_the_kind_that_they_name(spark):
+    current = current_of(
+        spark,
+        registry=[
+            dict(id=1, kind="unit", code="SP"),
+            dict(id=2, kind="staff", code="SP", subtype="VENDEDOR", unit_id=1),
+            dict(id=3, kind="staff", code="ana", subtype="vendedor", unit_id=2),
+            *(dict(id=key, kind="staff", code=code) for key, code in ((4, "ana"), (5, "ana"), (6, None), (7, None))),
+            dict(id=8, kind="phase", sort_order=1, subtype="ABERTO"),
+        ],
+        quote_headers=[dict(designer_id=2), dict(designer_id=1, channel_id=99, phase=8, quote_type=5)],
+    )
+    checks = check_constraints(current, MASTER_DATA_CONSTRAINTS)
+    assert dict(failures(checks, "constraint_name", "violations")) == {
+        "staff.code": 2,
+        **dict.fromkeys(["staff.subtype", "staff.unit_id", "designer_id", "channel_id", "phase", "quote_type"], 1),
+    }
+
+
 def test_a_sound_source_violates_no_constraint(spark, clean_export):
     assert failures(check_constraints(open_current(spark, clean_export)), "constraint_name") == set()
 

@@ -1,8 +1,10 @@
 """The whole way from source to warehouse, through the command line."""
 
 import json
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +14,7 @@ from quotelake.lake import Lake
 from quotelake.plain_sql import PlainSql
 from quotelake.query_index import named_queries
 from quotelake.sources.feeds import TableSource
+from quotelake.sources.schemas import TABLE_NAMES
 from quotelake.sources.table_folder import TableFolder
 from quotelake.sources.tables import literal_frame
 from quotelake.sources.warehouses import FolderWarehouse
@@ -35,7 +38,13 @@ def command(spark, capsys):
 
 
 @pytest.fixture(scope="module")
-def refreshed(spark, clean_export, tmp_path_factory):
+def extracts():
+    """How often the full refresh asked its source for each table."""
+    return Counter()
+
+
+@pytest.fixture(scope="module")
+def refreshed(spark, clean_export, tmp_path_factory, extracts):
     """A lake that was loaded before the last quote existed, and then refreshed in full mode."""
     root = tmp_path_factory.mktemp("refreshed")
     (root / "bands.csv").write_text(BANDS)
@@ -44,7 +53,10 @@ def refreshed(spark, clean_export, tmp_path_factory):
     assert main(["staging", *lake, "--source", earlier], spark) == 0
     assert main(["bronze", *lake], spark) == 0
     places = [*lake, "--source", clean_export, "--warehouse", str(root / "lake" / "served")]
-    assert main(["refresh", *places, "--full", "--gate-on-conversion", "--bands", str(root / "bands.csv")], spark) == 0
+    checks = ["--full", "--gate-on-conversion", "--bands", str(root / "bands.csv")]
+    with patch.object(TableSource, "versions_above", autospec=True, side_effect=TableSource.versions_above) as asked:
+        assert main(["refresh", *places, *checks], spark) == 0
+    extracts.update(call.args[1] for call in asked.call_args_list)
     return Lake(spark, str(root / "lake"))
 
 
@@ -58,6 +70,10 @@ def test_full_mode_runs_every_stage_and_times_it(refreshed, clean_export):
     assert [stage["row_count"] for stage in stages[1:7]] == from_nothing["row_count"].to_pylist()
 
 
+def test_full_mode_extracts_each_table_once(refreshed, extracts):
+    assert extracts == Counter(TABLE_NAMES)
+
+
 @pytest.mark.parametrize("table", ["fact_won_quotes", "fact_funnel_position", "dim_customer"])
 def test_served_values_are_those_of_the_source(refreshed, clean_export, table):
     expected = run_sql(PlainSql().statement(table), clean_export)
@@ -105,6 +121,8 @@ def test_failed_checks_exit_with_one(command, refreshed):
         "superseded --tables {lake}/staging",
         "evaluate --lake {lake}",
         "indicators --lake {lake} --source {export}",
+        "evaluate --lake {lake} --served {lake}/served",
+        "warehouse-checks --lake {lake} --warehouse {lake}/served",
         "warehouse --lake {lake} --warehouse {lake}/served --years 2025",
     ],
 )
@@ -132,6 +150,14 @@ def test_silver_exits_with_one_unless_approved(spark, command, lake):
     assert code == 1
     failed = [check["title"] for check in report["checks"] if not check["ok"]]
     assert failed == ["every closed quote has a closing date"]
+    for reader in (["gold", "--lake"], ["query", "annual_review", "--folder"]):
+        with pytest.raises(RuntimeError, match="not approved"):
+            command(*reader, lake.root)
+
+
+def test_late_versions_are_not_audited_on_a_lake(spark, refreshed):
+    with pytest.raises(ValueError, match="export"):
+        named_queries()["late_version_audit"](spark, refreshed.root.path)
 
 
 def test_a_query_takes_parameters_and_writes_its_result(spark, command, refreshed, tmp_path):

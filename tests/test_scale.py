@@ -5,7 +5,7 @@ import re
 import pytest
 
 from quotelake.lake import open_silver
-from quotelake.operators import joins
+from quotelake.operators import chains, joins
 from quotelake.operators.ordering import ordered_slices
 from quotelake.plain_sql import PlainSql
 from quotelake.plans.customers import with_canonical_id
@@ -70,7 +70,7 @@ def test_salting_evens_out_the_tasks_without_adaptive_execution(spark, settings,
     "name",
     [
         *("silver_customers", "fact_quotes", "fact_instalments", "fact_commissions", "category_margins"),
-        *("commissions_by_cut", "finding_commission_rate", "quote_revision_roots", "gold_reconciliation_checks"),
+        *("commissions_by_cut", "finding_commission_rate", "quote_revision_roots", "sold_by_period_and_customer"),
     ],
 )
 def test_salting_changes_no_result(spark, odd_export, salting_early, name):
@@ -79,6 +79,49 @@ def test_salting_changes_no_result(spark, odd_export, salting_early, name):
     assert_same_rows(result.toArrow(), run_sql(PlainSql().statement(name), odd_export))
 
 
+def test_salting_changes_no_stored_layer(spark, odd_export, salting_early):
+    name = "gold_reconciliation_checks"
+    assert_same_rows(QUERIES[name](spark, odd_export).toArrow(), run_sql(PlainSql().statement(name), odd_export))
+
+
+def largest_task_over_mean(rows):
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toPandas().task
+    return tasks.value_counts().max() / (len(tasks) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def test_null_keys_are_spread_over_all_tasks(spark, settings, as_if_large, salting_early):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    children = spark.range(8000).selectExpr("id", "IF(id % 2 = 0, id, NULL) AS key")
+    joined = joins.salted_lookup(children, spark.range(8000).selectExpr("id AS key", "1 AS x"), "key", children, "left")
+    assert largest_task_over_mean(joined) < 2
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark, settings, as_if_large, salting_early):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    children = spark.range(20_000).selectExpr("id", "id % 200 AS key")
+    joined = joins.salted_lookup(children, spark.range(200).toDF("key"), "key", children)
+    tasks = joined.selectExpr("key", "spark_partition_id() AS task").toPandas()
+    assert tasks.groupby("key").task.nunique().min() > 1
+
+
+def test_walkers_that_converge_on_one_root_stay_spread(spark, settings, as_if_large, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "LEAST_BYTES_TO_SALT", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    unevenness = []
+
+    def measured_lookup(*arguments):
+        joined = joins.salted_lookup(*arguments)
+        unevenness.append(largest_task_over_mean(joined))
+        return joined
+
+    monkeypatch.setattr(chains, "salted_lookup", measured_lookup)
+    tree = spark.range(10_000).selectExpr("id", "CASE WHEN id > 500 THEN id % 500 + 1 WHEN id > 0 THEN 0 END AS link")
+    depths = chains.trace_roots(tree, "link").where("root_id = 0").groupBy("depth").count()
+    assert dict(depths.collect()) == {1: 500, 2: 9_499}
+    assert len(unevenness) == 3 and max(unevenness) < 2
+
+
 def test_a_hot_key_is_sliced_evenly_even_within_one_instant(spark, as_if_large):
     rows = spark.range(8000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key", "0 AS instant")
     sizes = ordered_slices(rows, "key", ["instant", "id"]).groupBy("key", "slice_no").count()
