@@ -79,7 +79,7 @@ def fit_logistic(values: np.ndarray, is_positive: np.ndarray) -> tuple[float, fl
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, order: int = 3, most_rows: int = 20_000, most_bytes: int = 16 * 2**20
+    docs: DataFrame, labels: DataFrame, order: int = 3, most_rows: int = 20_000, most_bytes: int = 40 * 2**20
 ) -> ToxicityModel:
     """Fit the model to the documents that have a 0 or 1 in ``toxic`` of ``labels``.
 
