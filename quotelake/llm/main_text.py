@@ -54,10 +54,11 @@ def winning_paths(pages: DataFrame, least_votes: int = 3, least_share: float = 0
 def extract_page(html: str, host_paths: Sequence[str]) -> tuple[str, str | None]:
     """The main text of a page, and the path that it was taken from."""
     outline = PageOutline(html)
+    for path in host_paths:
+        containers = outline.containers_at(path)
+        if not all(container.is_furniture for container in containers):
+            return outline.text_of(containers), path
     own = outline.best_container()
-    for path in sorted(host_paths, key=lambda path: not (own and path == own.path)):
-        if containers := outline.containers_at(path):
-            return outline.text_of([own] if own in containers and "." not in own.tag.step else containers), path
     return (outline.text_of([own]), own.path) if own else ("", None)
 
 
@@ -72,9 +73,9 @@ def _extract_pages(batches: Batches) -> Batches:
 def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) -> DataFrame:
     """The article of every page, without menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``. A page is read at a path of its host in ``host_paths``, by
-    default the :func:`winning_paths` of the same pages. That finds a short article beside a long box of other
-    text. A page without a host, or without any of its host's paths, is read at its own best container.
+    ``pages`` has ``page_id``, ``url`` and ``html``. A page is read at the first of its ``host_paths`` that it
+    has, by default the :func:`winning_paths` of the same pages. That finds a short article beside a long box of
+    other text. A page without a host, or without any of its host's paths, is read at its own best container.
 
     Returns ``page_id``, ``url``, the ``path`` used and the ``text``: blocks in page order, one a line, with
     character references decoded and white space collapsed. Each row votes and gets a result of its own, also

@@ -49,9 +49,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 # A container earns this share of what the containers in it earn, so the tightest one around the text wins.
 _UPWARD_SHARE = 0.7
-_FURNITURE_SHARE = 0.001
+_FURNITURE_SHARE = 0.05
 _CONTENT_BONUS = 1.3
 _MOST_LINKED = 0.5
+_MOST_LINKED_IN_PARAGRAPH = 0.7
 _PATH_STEPS = 12
 
 
@@ -64,15 +65,19 @@ class _Tag(NamedTuple):
 
 @functools.lru_cache(maxsize=4096)
 def _describe(name: str, attribute_text: str) -> _Tag:
-    """What a start tag says. Its step in a path is the name and first class, with numbers generalised."""
+    """What a start tag says. Its step in a path is the name and first label, without numbers that vary by page."""
     attributes = {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(attribute_text)}
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+    # The labels of the outermost elements, and an article's further ones, tend to describe the whole page.
+    labels = [] if name in ("html", "body", "main") else labels[:1] if name == "article" else labels
     spelled = ([word.lower() for word in _NAME_WORD.findall(label)] for label in labels)
     words = {word for label in spelled if label and label[0] not in _QUALIFIERS for word in label}
+    is_content = name in ("article", "main") or bool(words & _CONTENT_WORDS)
+    varying = r"[0-9]+" if is_content or "class" not in attributes else r"[0-9]{3,}"
     return _Tag(
-        step=f"{name}.{re.sub(r'[0-9]+', '#', labels[0].lower())}" if labels and name not in ("html", "body") else name,
-        is_furniture=name in _FURNITURE or (name not in ("html", "body", "main") and bool(words & _FURNITURE_WORDS)),
-        is_content=name in ("article", "main") or bool(words & _CONTENT_WORDS),
+        step=f"{name}.{re.sub(varying, '#', labels[0].lower())}" if labels else name,
+        is_furniture=name in _FURNITURE or bool(words & _FURNITURE_WORDS),
+        is_content=is_content,
         is_hidden="hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", ""))),
     )
 
@@ -105,8 +110,11 @@ class Element:
 
     @property
     def is_furniture(self) -> bool:
-        is_menu = self.linked_chars > _MOST_LINKED * self.chars and (self.links > 2 or self.name in _CONTAINERS)
-        return self.tag.is_furniture or (is_menu and self.name != "p")
+        """Whether the tag says so, or the text is mostly links. A paragraph or list may have a link or two."""
+        if self.tag.is_furniture or not self.linked_chars:
+            return self.tag.is_furniture
+        most_linked = _MOST_LINKED_IN_PARAGRAPH if self.name == "p" else _MOST_LINKED
+        return self.linked_chars > most_linked * self.chars and (self.links > 2 or self.name in _CONTAINERS)
 
     @property
     def score(self) -> float:
@@ -218,7 +226,12 @@ class PageOutline:
         return max(eligible, key=lambda container: container.score, default=None)
 
     def containers_at(self, path: str) -> list[Element]:
-        return [container for container in self.containers if container.path == path]
+        """The best container with this path, or all of them if they call themselves content."""
+        last_step = path.rpartition("/")[2]
+        found = [each for each in self.containers if each.tag.step.endswith(last_step) and each.path == path]
+        if all(each.tag.is_content for each in found):
+            return found
+        return [max(found, key=lambda container: container.score)]
 
     def text_of(self, containers: list[Element]) -> str:
         """The blocks of these containers, given in page order, without the furniture inside them."""

@@ -66,7 +66,8 @@ def test_copies_and_near_copies_are_found_and_fragments_are_not(spark):
     ]
     result = found(spark, rows, items)
     assert result.keys() == {(0, 0), (0, 6), (1, 1), (2, 1), (4, 1), (7, 4), (8, 1), (8, 3), (10, 5)}
-    assert {pair: row.similarity for pair, row in result.items()} == pytest.approx(brute_force(by_id(rows), by_id(items)))
+    expected = brute_force(by_id(rows), by_id(items))
+    assert {pair: row.similarity for pair, row in result.items()} == pytest.approx(expected)
     assert (result[1, 1].start_word, result[1, 1].hamming) == (240, 0)
 
 
@@ -82,10 +83,11 @@ def test_long_items_and_shuffled_joins(spark, as_if_large):
 def test_the_index_returns_exactly_the_fingerprints_within_its_radius(spark):
     generator = random.Random(0)
     items = [generator.getrandbits(64) for _ in range(20)]
-    windows = [item ^ sum(1 << bit for bit in generator.sample(range(64), flips)) for item in items for flips in range(18)]
+    bits = [1 << bit for bit in range(64)]
+    windows = [item ^ sum(generator.sample(bits, flips)) for item in items for flips in range(18)]
 
     def frame(fingerprints: list[int], schema: str):
-        return spark.createDataFrame([(n, 9, bits - (bits >> 63 << 64)) for n, bits in enumerate(fingerprints)], schema)
+        return spark.createDataFrame([(n, 9, each - (each >> 63 << 64)) for n, each in enumerate(fingerprints)], schema)
 
     met = MultiIndex(radius=14).join(
         frame(windows, "window int, length int, fingerprint long"),

@@ -43,7 +43,7 @@ def test_the_recursions_equal_sums_over_all_paths():
 def sentences(seed: int) -> list[str]:
     """A made-up language in which three kinds of word take turns."""
     generator = random.Random(seed)
-    return [f"{kind}{generator.randrange(8)}" for _ in range(generator.randint(5, 120)) for kind in ("Who", "does", "what")]
+    return [f"{kind}{generator.randrange(8)}" for kind in ("Who", "does", "what") * generator.randint(5, 120)]
 
 
 def test_held_out_text_is_likelier_than_by_unigrams_and_than_shuffled(spark):
@@ -67,9 +67,10 @@ def test_counts_are_exact_for_broadcast_joined_and_unknown_tokens(spark, monkeyp
 
     counts = Counter(token for text in by_id(training).values() for token in [*white_space_words(text), None])
     assert (model.vocabulary.token_count, result.keys()) == (counts.total(), by_id(rows).keys())
+    divisor = counts.total() + len(counts) + 1
     for doc_id, text in by_id(rows).items():
         tokens = [*white_space_words(text), None]
-        unigram_score = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in tokens)
+        unigram_score = sum(math.log10((counts[token] + 1) / divisor) for token in tokens)
         assert result[doc_id][1:4] == (len(tokens), sum(t in counts for t in tokens), pytest.approx(unigram_score))
         assert result[doc_id].score == pytest.approx(unigram_score, rel=0.05)
 

@@ -15,16 +15,17 @@ ARTICLE = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(9, 40))
 
 LAYOUTS = {
-    "semantic": f"<header>{OTHER}</header><nav>{LINKS}</nav><main><article>{ARTICLE}</article><aside>{OTHER * 9}</aside>",
+    "semantic": f"<header>{OTHER}</header><nav>{LINKS}</nav><main><article>{ARTICLE}</article><aside>{OTHER * 9}",
     "classes": f'<div class="topBar">{OTHER}</div><div id="content">{ARTICLE}</div><div id="comments"><p>{OTHER * 9}',
     "unnamed": f"<div><ul>{LINKS}</ul></div><div><div>{ARTICLE}</div><div>Made by nobody</div></div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<tr><td>Made by nobody</table>",
     "furniture inside": f"""<article><p>{ONE}<div class="ad-slot">{OTHER}</div><form>{OTHER}<input></form>
         <p hidden>{OTHER}<p>{TWO}<button>Share</button></p><ul>{LINKS}</ul><section class="comments"><p>{OTHER}""",
-    "comments as articles": f'<article>{ARTICLE}</article><div class="comments"><article><p>{OTHER * 9}</article></div>',
+    "comments as articles": f'<article>{ARTICLE}</article><div class="comments"><article><p>{OTHER * 9}</article>',
     "sections": f"<article><section><p>{ONE}</section><section><p>{TWO}</section></article>",
     "state classes": f'<body class="sidebar"><div class="has-sidebar"><div class="post tag-social">{ARTICLE}',
     "all in a form": f'<form><div class="menu">{LINKS}</div><div class="main">{ARTICLE}</div></form>',
+    "misleading wrapper": f'Skip<div class="sidebar-left"><article class="post comments-open">{ARTICLE}</article>',
     "no containers": f"{ONE}<p>{TWO}",
 }
 
@@ -48,13 +49,20 @@ def test_no_tag_soup_fails(parts):
     assert all(line == " ".join(line.split()) for line in text.split("\n"))
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<a ", '<a b="', "<!--", "</p>", "<script", "<span hidden>", "&#" + "9" * 5000])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<a ", '<a b="', "<!--", "</p>", "<script", "<span hidden>", "&#" + "9" * 5_000], ids=len
+)
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     extract_page(unit * (200_000 // len(unit)), ["/div"])
     assert time.process_time() - started < 5
 
 
+def test_the_most_voted_path_that_a_page_has_counts_and_split_content_is_joined():
+    html = f'<div>{LINKS}</div><div class="text">{ONE}</div><div class="c2">{OTHER * 9}</div><div class="text">{TWO}'
+    assert extract_page(html, ["/main", "/div", "/div.text", "/div.c2"]) == (f"{ONE}\n{TWO}", "/div.text")
+
+
 def pages(spark, rows: list[tuple]):
     frame = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
     return frame.selectExpr("*", "'other' AS host", "'other' AS paths", "'other' AS text")
@@ -65,7 +73,7 @@ def test_the_hosts_path_overrules_a_pages_own_choice(spark, monkeypatch, as_if_l
     monkeypatch.setattr(main_text, "MAX_BROADCAST_BYTES", broadcast_bytes)
 
     def page(number: int, article: str) -> str:
-        return f'<div class="a-{number}">{article}</div><div class="b"><p>{OTHER[:60]}</p></div>'
+        return f'<div class="a-{number:04d}">{article}</div><div class="b"><p>{OTHER[:60]}</p></div>'
 
     rows = [(number, f"https://One.example:8/{number}", page(number, ARTICLE)) for number in range(5)]
     rows += [(5, "http://one.example?5", page(5, "Short.")), (6, "http://one.example/6", LAYOUTS["sections"])]

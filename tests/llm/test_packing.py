@@ -15,7 +15,7 @@ from quotelake.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, fill_wi
 from quotelake.llm.tokenizing import WordwiseTokenizer
 from tests.llm.corpus import by_id, documents, odd_rows, prose
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\r", "\xa0", "\x85", "\u2003", "\x1c", "a", "é", "à", "漢", "😀", "1", ".", "'s", "\0"]
+FRAGMENTS = [*"  \n\t\r\xa0\x85\u2003\x1caéà漢😀1.\0", "'s"]
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,8 @@ def text_of(doc_id: int) -> str:
 
 
 def examples(spark, count: int):
-    return spark.createDataFrame(pa.table({"text": list(map(text_of, range(count))), "toxic": np.arange(count) % 5 == 0}))
+    texts = [text_of(doc_id) for doc_id in range(count)]
+    return spark.createDataFrame(pa.table({"text": texts, "toxic": np.arange(count) % 5 == 0}))
 
 
 def labels(spark, rows: list[tuple]):
@@ -67,7 +68,8 @@ def test_without_markers_both_classes_are_plain_kneser_ney(spark, folder, monkey
 
 def test_held_out_texts_are_told_apart_from_a_bounded_sample_and_odd_rows_are_clean(spark):
     rows = [*((doc_id, text_of(doc_id)) for doc_id in range(900)), *odd_rows()]
-    known = [*((doc_id, int(doc_id % 5 == 0)) for doc_id in range(600)), (0, 0), (601, None), (None, 1), (-1, 0), (-5, 0)]
+    known = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(600)]
+    known += [(0, 0), (601, None), (None, 1), (-1, 0), (-5, 0)]
     model = train_toxicity(documents(spark, rows), labels(spark, known), most_rows=500, most_bytes=120_000)
     result = score_toxicity(documents(spark, rows), model).collect()
     assert [row.doc_id for row in result] == [doc_id for doc_id, _ in rows]
