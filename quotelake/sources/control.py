@@ -5,6 +5,8 @@ from dataclasses import asdict, is_dataclass
 from datetime import UTC, datetime
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from quotelake.sources.location import Location
 
 Record = dict[str, Any]
@@ -46,6 +48,13 @@ class Journal:
         """Every record, oldest first."""
         return [json.loads((self.folder / name).read_text()) for name in self.folder.names(_ENTRY_PATTERN)]
 
+    def frame(self, schema: str) -> DataFrame:
+        """The fields that ``schema`` names of every record, read by Spark's tasks."""
+        if not self.last_number():
+            return self.folder.spark.createDataFrame([], schema)
+        reader = self.folder.spark.read.options(multiLine=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        return reader.json((self.folder / _ENTRY_PATTERN).path, schema)
+
     def append(self, record: object, after: int | None = None) -> None:
         """Add a record. With ``after``, raise ``FileExistsError`` if another one followed that number already."""
         previous = self.last_number() if after is None else after

@@ -12,7 +12,7 @@ TABLES = {
     "customer_records": [dict(full_name=name) for name in ("Ana Sá", "Łucja", " ANA\tSA", "Lucja", "Ana Sá")],
     "customer_addresses": [dict(postcode="", district=""), dict(), dict(address_type="obra", postcode="01000-000")],
     "quote_headers": [
-        dict(phase=6, registered_at="2025-07-04 12:00:00", finished_at="1900-01-01", seller_pct=2, seller_fee=6, net=80),
+        dict(phase=6, registered_at="2025-07-04 12:00", finished_at="1900-01-01", seller_pct=2, seller_fee=6, net=80),
         dict(phase=7, registered_at="2025-07-04 12:00:01", finished_at="2025-07-01", gross=0, net=0, channel_id=8),
         dict(phase=6, registered_at="2025-11-01 12:00:00", finished_at="2025-11-16 12:00", gross=200, net=120),
         dict(phase=6, registered_at="2025-11-01 12:00:01", gross=200, net=100, customer_id=2, seller_id=3),
@@ -103,7 +103,8 @@ def test_finding(spark, export, query):
 @pytest.mark.parametrize("query", OBSERVED)
 def test_acceptance_checks_include_quotes_of_exactly_their_age_limit(spark, export, query):
     checks = query(spark, export).collect()
-    assert {row.check_name: row.observed for row in checks if row.observed is not None} == pytest.approx(OBSERVED[query])
+    observed = {row.check_name: row.observed for row in checks if row.observed is not None}
+    assert observed == pytest.approx(OBSERVED[query])
     assert {row.check_name for row in checks if row.ok} == {"days_to_win"} & OBSERVED[query].keys()
 
 

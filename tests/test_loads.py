@@ -46,7 +46,8 @@ def test_staging_reads_only_above_its_mark_and_stamps_what_it_changes(lake):
         2: ("replica", 30),
         3: ("replica", 50),
     }
-    assert [row.staged_rows for row in read_load_log(lake).orderBy("run_id").collect()] == [0, 2, 3, 3]
+    log = read_load_log(lake).where("started_at < finished_at")
+    assert [row.staged_rows for row in log.orderBy("run_id").collect()] == [0, 2, 3, 3]
 
 
 def test_without_a_mark_even_versions_up_to_zero_are_read(lake):
