@@ -20,6 +20,7 @@ from quotelake.operators.percentiles import exact_percentiles
 from quotelake.plans.current import Current, business_time, registry_rows
 from quotelake.quality.profile import DIFFERS_FROM_ITEMS, PROFILED_CHILDREN, profiled_quotes
 from quotelake.settings.bands import ALL_YEARS, AcceptanceBand
+from quotelake.sources.location import materialize
 from quotelake.sources.tables import Tables, literal_frame, union_all
 
 CHECKED_TABLES = ("registry", "quote_headers", "quote_audit", *PROFILED_CHILDREN)
@@ -95,7 +96,9 @@ def measure_funnel(current: Tables) -> DataFrame:
 
 def measure_value(current: Tables) -> DataFrame:
     """Exact ticket percentiles and closing times, discount, the sellers' share, and returning customers."""
-    quotes = current["quote_headers"].where(IN_SCOPE)
+    # Three measurements read the quotes, each by other columns, and would each reduce the versions again.
+    needed = ("id", "customer_id", "phase", "registered_at", "gross", "net", "seller_fee")
+    quotes = materialize(current["quote_headers"].where(IN_SCOPE).select(*needed), "valued-quotes")
     tickets = quotes.selectExpr(
         f"stack(2, 'gross', gross, 'won_net', IF({IS_WON}, net, NULL)) AS (series, value)", "1L AS weight"
     ).where("value > 0")
