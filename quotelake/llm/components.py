@@ -36,7 +36,7 @@ def _stars_by_batch(batches: Batches) -> Batches:
 def connected_components(links: DataFrame, scratch: Location) -> DataFrame:
     """Each linked ``id`` with its ``component``, the smallest id that it can reach; those ids are not listed.
 
-    ``links`` is a stored table with the long columns ``a`` and ``b``. In each round, tasks replace their links by
+    ``links`` is a stored table with the long columns ``a`` and ``b``. In each pass, tasks replace their links by
     stars, and every link then skips to its parent's smallest parent. Links are dealt by their larger end, after
     being made into stars where they lie, so neither a huge component nor a hub falls on one task.
     """

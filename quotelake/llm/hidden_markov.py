@@ -19,7 +19,7 @@ _STRANGER_SHARE = 0.02
 # A new state's inclination to stay. With less it learns topics slowly, and with much more it misses word order.
 _STAYING_SHARE = 0.3
 
-_CLUSTERING_ROUNDS = 20
+_CLUSTERING_STEPS = 20
 
 
 def _by_time(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
@@ -51,7 +51,7 @@ def _clusters(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray
         centres.append(points[np.argmax(weights * distances)])
         distances = np.minimum(distances, np.square(points - centres[-1]).sum(axis=1))
     centres = np.array(centres)
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_STEPS):
         nearest = np.argmin(np.square(centres).sum(axis=1) - 2 * points @ centres.T, axis=1)
         members = (nearest == np.arange(count)[:, None]) * weights
         centres = (members @ points + centres) / (members.sum(axis=1, keepdims=True) + 1)

@@ -7,7 +7,7 @@ The others are dealt by anchor, and in the suffix array of their windows the lon
 have an earlier copy.
 
 The pieces of a frequent anchor are split over several tasks. Only the first copies that each finds go on to a
-further round, where longer anchors scatter them.
+further pass, where longer anchors scatter them.
 """
 
 from collections.abc import Iterator
