@@ -61,12 +61,17 @@ class _Counters:
         bits = (f"shiftright(shingle, {lane}) & {self._ones}" for lane in range(self.lane_bits))
         return [*(f"({some}) * weight" for some in bits), "weight"]
 
-    def fingerprint(self, sums: list[str]) -> str:
-        """The bits whose counters exceed half of all weight: a bias makes exactly these carry into a high bit."""
+    def fingerprints(self, rows: DataFrame, keys: list[str], total: str) -> DataFrame:
+        """The ``keys`` of each row with its ``fingerprint``. ``total`` is SQL for its long of the number ``{n}``.
+
+        The bits are set whose counters exceed half of all weight: a bias makes exactly these carry into a high
+        bit. The longs become rows, since one expression over all of them is too large for the JVM to compile.
+        """
         carry = self.lane_bits - 2
-        bias = f"({2**carry - 1}L - shiftright({sums[-1]}, 1)) * {self._ones}"
-        majorities = (f"shiftright({packed} + {bias}, {carry}) & {self._ones}" for packed in sums[:-1])
-        return " | ".join(f"shiftleft({majority}, {lane})" for lane, majority in enumerate(majorities))
+        bias = f"({2**carry - 1}L - shiftright({total.format(n=self.lane_bits)}, 1)) * {self._ones}"
+        majorities = f"shiftright({total.format(n='lane')} + {bias}, {carry}) & {self._ones}"
+        lanes = rows.selectExpr("*", f"explode(sequence(0, {self.lane_bits - 1})) AS lane")
+        return lanes.groupBy(keys).agg(*named(fingerprint=f"bit_or(shiftleft({majorities}, lane))"))
 
 
 @dataclass(frozen=True)
@@ -150,19 +155,19 @@ def _windows(
 
     Windows start at known shingles only, since moving a window's start up to one never lowers its similarity.
     """
-    sums = [f"sums[high * {counters.count} + {n}] - sums[low * {counters.count} + {n}]" for n in range(counters.count)]
-    return (
-        segments.selectExpr("*", "posexplode(starts) AS (low, start)")
+    total = f"(sums[high * {counters.count} + {{n}}] - sums[low * {counters.count} + {{n}}])"
+    known_weight = total.format(n=counters.lane_bits)
+    windows = (
+        segments.repartition("doc_id", "segment")
+        .selectExpr("*", "posexplode(starts) AS (low, start)")
         .where(f"start DIV {segment_length} = segment")
         .selectExpr("*", f"explode(array({', '.join(map(str, lengths))})) AS length")
         .selectExpr("*", "ranks[least(start + length - starts[0], size(ranks)) - 1] AS high")
         .selectExpr("*", f"(least(length, places - start) - (high - low)) * {top_weight}L AS foreign_weight")
-        .where(f"({sums[-1]}) / ({sums[-1]} + foreign_weight) >= {threshold}D")
-        .selectExpr(
-            *("doc_id", "segment", "start", "length", "low", "high", "foreign_weight"),
-            f"{counters.fingerprint(sums)} AS fingerprint",
-        )
+        .where(f"{known_weight} / ({known_weight} + foreign_weight) >= {threshold}D")
     )
+    keys = ["doc_id", "segment", "start", "length", "low", "high", "foreign_weight"]
+    return counters.fingerprints(windows, keys, total)
 
 
 def _best_window() -> str:
@@ -205,23 +210,20 @@ def find_benchmark_items(
 
         segment_length = max(2 * longest_item, _LEAST_SEGMENT_LENGTH)
         counters = _Counters.holding((segment_length + longest_item) * top_weight)
+        totals = ", ".join(f"sum({vote})" for vote in counters.votes())
         items = (
             sized_lookup(item_shingles, weights, "shingle", shingle_count)
             .groupBy(*named(item_id="doc_id", length="places"))
-            .agg(
-                *named(
-                    item_fingerprint=counters.fingerprint([f"sum({vote})" for vote in counters.votes()]),
-                    item_shingles="collect_set(weighted)",
-                )
-            )
+            .agg(*named(sums=f"array({totals})", item_shingles="collect_set(weighted)"))
         )
         items = materialize(items, "items", scratch)
+        indexed = counters.fingerprints(items, ["item_id", "length"], "sums[{n}]")
 
         known = sized_lookup(_shingles(unique_texts(docs), width), weights, "shingle", shingle_count)
         segments = materialize(_segments(known, counters, segment_length, longest_item), "segments", scratch)
         windows = _windows(segments, counters, segment_length, sorted(items_by_length), top_weight, threshold)
         candidates = (
-            index.join(windows, items.drop("item_shingles"), item_count)
+            index.join(windows, indexed.withColumnRenamed("fingerprint", "item_fingerprint"), item_count)
             .groupBy("doc_id", "segment", "item_id")
             .agg(*named(windows="collect_set(struct(start, low, high, foreign_weight, hamming))"))
             .join(segments.select("doc_id", "segment", "shingles"), ["doc_id", "segment"])
