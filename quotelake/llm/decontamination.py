@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.columns import literal, named
 from quotelake.llm.documents import unique_texts
+from quotelake.operators import joins
 from quotelake.operators.joins import sized_lookup
 from quotelake.sources.location import materialize, temporary_scratch
 
@@ -119,6 +120,21 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
     return placed.selectExpr("doc_id", "place", "places", f"xxhash64({hashed}) AS shingle")
 
 
+def _known(shingles: DataFrame, weights: DataFrame, most_weights: int) -> DataFrame:
+    """The shingles that some item has, with their weights.
+
+    If the weights are too many to broadcast, a Bloom filter of a size that isn't keeps most of the corpus out of
+    the shuffle. It is a table of 64-bit masks, and a shingle has three bits in one of them.
+    """
+    if most_weights > joins.MAX_BROADCAST_KEYS:
+        slot = f"pmod(shiftright(shingle, 18), {joins.MAX_BROADCAST_KEYS})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (0, 6, 12))
+        masks = weights.groupBy(*named(slot=slot)).agg(*named(mask=f"bit_or({bits})"))
+        probed = shingles.selectExpr("*", f"{slot} AS slot").join(F.broadcast(masks), "slot")
+        shingles = probed.where(f"(({bits}) & ~mask) = 0").select(shingles.columns)
+    return sized_lookup(shingles, weights, "shingle", most_weights)
+
+
 def _segments(known: DataFrame, counters: _Counters, segment_length: int, longest_item: int) -> DataFrame:
     """The known shingles of each stretch of a text as arrays, with enough overlap for windows that start in it.
 
@@ -219,7 +235,7 @@ def find_benchmark_items(
         items = materialize(items, "items", scratch)
         indexed = counters.fingerprints(items, ["item_id", "length"], "sums[{n}]")
 
-        known = sized_lookup(_shingles(unique_texts(docs), width), weights, "shingle", shingle_count)
+        known = _known(_shingles(unique_texts(docs), width), weights, shingle_count)
         segments = materialize(_segments(known, counters, segment_length, longest_item), "segments", scratch)
         windows = _windows(segments, counters, segment_length, sorted(items_by_length), top_weight, threshold)
         candidates = (
