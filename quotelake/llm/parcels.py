@@ -1,31 +1,72 @@
-"""Shuffling very many rows of a few 64-bit numbers as one binary parcel per batch and destination.
+"""Shuffling very many pairs of 64-bit numbers as one binary parcel per batch and destination.
 
-That spares each number the cost of a Spark row. A parcel holds the first bytes of all its numbers, then
+That spares each pair the cost of a Spark row. A parcel holds the first bytes of all its numbers, then
 the second bytes and so on, so that the shuffle's compression removes those that hardly vary.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
-from quotelake.llm.batches import run_bounds
+from quotelake.llm.batches import map_groups, run_bounds
 
 PARCELS = "bucket long, parcel binary"
 
+# A batch is split into at most this many parcels, or each would hold only a row or two.
+MOST_DESTINATIONS = 2**15
 
-def pack(keys: np.ndarray, bucket_count: int, *columns: np.ndarray) -> pa.RecordBatch:
-    """Parcels of the rows of ``columns``, each row addressed to its unsigned key modulo ``bucket_count``."""
-    buckets = (keys % bucket_count).astype(np.min_scalar_type(bucket_count))
-    order = np.argsort(buckets, kind="stable")
-    rows = np.stack([column.view(np.int64)[order] for column in columns], axis=1).view(np.uint8)
-    bounds = run_bounds(buckets[order])
-    parcels = pa.array([rows[first:end].T.tobytes() for first, end in pairwise(bounds.tolist())], pa.binary())
-    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int64), "parcel": parcels})
 
+@dataclass(frozen=True)
+class Route:
+    """The way of pairs of numbers to the bucket of their unsigned ``key`` modulo ``bucket_count``.
 
-def unpack(parcels: pa.Table, column_count: int) -> list[np.ndarray]:
-    """The columns of all rows in these parcels, as signed numbers."""
-    planes = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(column_count, 8, -1) for parcel in parcels["parcel"]]
-    joined = np.concatenate([np.empty((column_count, 8, 0), np.uint8), *planes], axis=2)
+    With very many buckets, parcels first go to some bucket in the right range of them, which joins what it has
+    received and deals it out within that range.
+    """
+
+    bucket_count: int
+    key: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    # How many consecutive buckets are one destination, for each leg of the way.
+    widths: tuple[int, ...]
+
+    @classmethod
+    def to(cls, bucket_count: int, key: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> "Route":
+        widths = (1,)
+        while widths[0] * MOST_DESTINATIONS < bucket_count:
+            widths = (widths[0] * MOST_DESTINATIONS, *widths)
+        return cls(bucket_count, key, widths)
+
+    def pack(self, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+        """Inside a task, the parcels of these pairs for the first leg."""
+        width = self.widths[0]
+        destinations = self.key(first, second) % self.bucket_count // width
+        destinations = destinations.astype(np.min_scalar_type(self.bucket_count // width))
+        order = np.argsort(destinations, kind="stable")
+        rows = np.stack([column.view(np.int64)[order] for column in (first, second)], axis=1).view(np.uint8)
+        bounds = run_bounds(destinations[order])
+        parcels = pa.array([rows[start:end].T.tobytes() for start, end in pairwise(bounds.tolist())], pa.binary())
+        buckets = destinations[order[bounds[:-1]]].astype(np.int64) * width + TaskContext.get().partitionId() % width
+        return pa.record_batch({"bucket": buckets, "parcel": parcels})
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Take packed parcels along all legs but the last, so that each is addressed to its final bucket."""
+        if len(self.widths) == 1:
+            return parcels
+        onward = Route(self.bucket_count, self.key, self.widths[1:])
+
+        def repack(received: pa.Table) -> pa.Table:
+            return pa.table(onward.pack(*unpack(received)))
+
+        return onward.deliver(map_groups(parcels, "bucket", repack, PARCELS))
+
+
+def unpack(parcels: pa.Table) -> list[np.ndarray]:
+    """Both columns of all pairs in these parcels, as signed numbers."""
+    planes = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(2, 8, -1) for parcel in parcels["parcel"]]
+    joined = np.concatenate([np.empty((2, 8, 0), np.uint8), *planes], axis=2)
     return [np.stack(column, axis=1).view(np.int64).ravel() for column in joined]

@@ -19,7 +19,7 @@ from quotelake.llm.batches import (
     run_bounds,
     text_slices,
 )
-from quotelake.llm.parcels import PARCELS, pack, unpack
+from quotelake.llm.parcels import PARCELS, Route, unpack
 from quotelake.llm.words import Words, hash_sequences, mix
 from quotelake.operators.joins import salted_lookup, sized_lookup
 from quotelake.sources.location import Location, materialize
@@ -107,16 +107,21 @@ def _ubiquitous(digests: DataFrame) -> np.ndarray:
 def _records(texts: DataFrame, sizes: DataFrame, ubiquitous: np.ndarray, width: int, bucket_count: int) -> DataFrame:
     """Deal the postings by shingle to count them, and deal those of shared shingles back by document."""
 
+    def counting_place(shingles: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        keys, is_scattered = shingles.astype(np.uint64), np.isin(shingles.view(np.int64), ubiquitous)
+        keys[is_scattered] = _addresses(doc_ids[is_scattered])
+        return keys
+
+    by_shingle = Route.to(bucket_count, counting_place)
+    by_document = Route.to(bucket_count, lambda _, doc_ids: _addresses(doc_ids))
+
     def deal_postings(batches: Batches) -> Batches:
         for batch in text_slices(batches, _PARCEL_TEXT_BYTES):
             shingles, counts = _batch_shingles(batch, width)
-            doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
-            keys, is_scattered = shingles.copy(), np.isin(shingles.view(np.int64), ubiquitous)
-            keys[is_scattered] = _addresses(doc_ids[is_scattered])
-            yield pack(keys, bucket_count, shingles, doc_ids)
+            yield by_shingle.pack(shingles, np.repeat(batch["doc_id"].to_numpy(), counts))
 
     def rank_shingles(parcels: pa.Table) -> pa.Table:
-        shingles, doc_ids = unpack(parcels, 2)
+        shingles, doc_ids = unpack(parcels)
         order = np.argsort(shingles)
         bounds = run_bounds(shingles[order])
         distinct, frequencies = shingles[order[bounds[:-1]]], np.diff(bounds)
@@ -125,17 +130,18 @@ def _records(texts: DataFrame, sizes: DataFrame, ubiquitous: np.ndarray, width:
         shared = np.flatnonzero(classes)
         tokens = np.repeat(classes[shared] << _HASH_BITS | distinct[shared], frequencies[shared])
         holders = doc_ids[order[ranges(bounds[shared], frequencies[shared])]]
-        return pa.table(pack(_addresses(holders), bucket_count, tokens, holders))
+        return pa.table(by_document.pack(tokens, holders))
 
     def gather_records(parcels: pa.Table, its_sizes: pa.Table) -> pa.Table:
-        tokens, doc_ids = unpack(parcels, 2)
+        tokens, doc_ids = unpack(parcels)
         order = np.lexsort((tokens, doc_ids))
         bounds = run_bounds(doc_ids[order])
         ids, its_sizes = doc_ids[order[bounds[:-1]]], its_sizes.sort_by("doc_id")
         size = its_sizes["n_shingles"].take(np.searchsorted(its_sizes["doc_id"].to_numpy(), ids))
         return pa.table({"id": ids, "size": size, "tokens": pa.ListArray.from_arrays(bounds, tokens[order])})
 
-    shared = map_groups(map_batches(texts, deal_postings, PARCELS), "bucket", rank_shingles, PARCELS)
+    postings = by_shingle.deliver(map_batches(texts, deal_postings, PARCELS))
+    shared = by_document.deliver(map_groups(postings, "bucket", rank_shingles, PARCELS))
     sizes = sizes.selectExpr(f"address % {bucket_count} AS bucket", "doc_id", "n_shingles")
     return map_cogroups(shared, sizes, "bucket", gather_records, "id long, size long, tokens array<long>")
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quotelake.llm import components, jaccard_join, shingle_sets
+from quotelake.llm import components, jaccard_join, parcels, shingle_sets
 from quotelake.llm.jaccard_join import jaccard_components, jaccard_links, least_difference
 from tests.llm.corpus import by_id, documents, edited, odd_rows, prose, white_space_words
 
@@ -68,6 +68,7 @@ def test_the_threshold_short_texts_and_odd_rows(spark):
 def test_tiles_buckets_and_salts_lose_no_component(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(jaccard_join, "POSTINGS_PER_TILE_SIDE", 4)
     monkeypatch.setattr(shingle_sets, "SHINGLES_PER_BUCKET", 400)
+    monkeypatch.setattr(parcels, "MOST_DESTINATIONS", 4)
     rows = families()
     assert set(map(tuple, jaccard_components(documents(spark, rows)).collect())) == brute_force(by_id(rows))
 
