@@ -1,6 +1,7 @@
 """Staging to bronze: what changed is appended as a new load, and nothing is ever rewritten."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -67,8 +68,7 @@ def write_load(
     loads = history.load_names()
     mark, marked_by = lake.marks("bronze").get_with_run(name)
 
-    staged_rows, delta = _staged_above(lake, name, staged, mark)
-    new_rows, highest = (0, None) if delta is None else delta.selectExpr("count(*)", "max(row_version)").first()
+    staged_rows, delta, new_rows, highest = _staged_above(lake, name, staged, mark)
     rows_read = new_rows
     overlapping = [load for load in loads if mark is None or load > marked_by]
     if new_rows and overlapping:
@@ -95,13 +95,28 @@ def write_load(
     )
 
 
-def _staged_above(lake: Lake, name: str, staged: DataFrame | None, mark: int | None) -> tuple[int, DataFrame | None]:
-    """The number of staged rows, and those above the mark unless there are known to be none."""
-    if staged is not None:
-        return staged.count(), versions_between(staged, mark)
-    table = lake.staging_table(name)
-    snapshot = table.snapshot()
-    return snapshot.row_count, table.read_above(mark, snapshot)
+class _Delta(NamedTuple):
+    """How many rows staging holds, and which of them lie above a mark."""
+
+    staged_count: int
+    rows: DataFrame | None = None
+    row_count: int = 0
+    highest_version: int | None = None
+
+
+def _staged_above(lake: Lake, name: str, staged: DataFrame | None, mark: int | None) -> _Delta:
+    """Only what staging's commit record doesn't tell is counted, and then only above the mark."""
+    if staged is None:
+        table = lake.staging_table(name)
+        snapshot = table.snapshot()
+        staged_count, rows = snapshot.row_count, table.read_above(mark, snapshot)
+        if rows is None:
+            return _Delta(staged_count)
+        if mark is None:
+            return _Delta(staged_count, rows, staged_count, snapshot.highest_version)
+    else:
+        staged_count, rows = staged.count(), versions_between(staged, mark)
+    return _Delta(staged_count, rows, *rows.selectExpr("count(*)", "max(row_version)").first())
 
 
 def _verified_before(manifest: Record | None, name: str, loads: list[str]) -> tuple[int, int] | None:

@@ -88,7 +88,12 @@ class Snapshot:
 
     @property
     def folders(self) -> set[str]:
-        return {part.folder for parts in self.buckets.values() for part in parts}
+        return {part.folder for part in _parts_of(self.buckets)}
+
+    @property
+    def highest_version(self) -> int:
+        """The highest version in a versioned table that has rows."""
+        return max(part.highest_version for part in _parts_of(self.buckets))
 
     def only(self, buckets: Iterable[str]) -> Buckets:
         return {bucket: self.buckets[bucket] for bucket in buckets if bucket in self.buckets}
