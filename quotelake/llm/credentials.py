@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotelake.functions.columns import named
 from quotelake.llm.batches import Batches, map_batches, text_slices
-from quotelake.llm.documents import one_row_per_id, with_spans
+from quotelake.llm.documents import columns_of, one_row_per_id, with_spans
 from quotelake.operators.joins import salted_lookup
 from quotelake.sources.location import materialize, temporary_scratch
 
@@ -178,7 +178,8 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, marker: str = "<SECRET>"
         rows = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([text and redact(text, its_spans) for text, its_spans in rows], pa.string())
 
-    column = "_" + max(docs.columns, key=len)
+    # Longer than any name that it could clash with.
+    column = "live" + "_" * max(map(len, docs.columns))
     values = "transform(filter(findings, f -> f.verdict = 'live'), f -> struct(f.value_start, f.value_end))"
     live = scanned.select("doc_id", F.sort_array(F.expr(values)).alias(column)).where(F.size(column) > 0)
     spans, text = F.col(column), F.col("text")
@@ -186,4 +187,4 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, marker: str = "<SECRET>"
     masked = with_spans(docs, materialize(live, "live-secrets")).withColumn("text", redacted)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.when(spans.isNull(), F.col("n_chars")).otherwise(F.length(text)))
-    return masked.select(docs.columns)
+    return masked.select(columns_of(docs))

@@ -7,8 +7,13 @@ from quotelake.operators.joins import sized_lookup
 from quotelake.sources.location import materialize
 
 
-def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows that have a ``key``; of those that share one, the greatest by the other columns in order.
+def columns_of(rows: DataFrame) -> list[str]:
+    """All column names, quoted so that any of them can be selected again."""
+    return ["`{}`".format(name.replace("`", "``")) for name in rows.columns]
+
+
+def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """The rows that have a ``key``; of those that share one, one with the greatest ``content``, always the same.
 
     Only the keys are shuffled to find that out, and only the rows of repeated keys to mend it.
     """
@@ -18,16 +23,11 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     if not repeated_count:
         return rows
     rivals = sized_lookup(rows, repeated, key, repeated_count, "left_semi")
-    chosen = rivals.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("chosen")).select("chosen.*")
+    whole = F.struct(*columns_of(rows))
+    chosen = rivals.groupBy(key).agg(F.max_by(whole, F.struct(content, F.to_json(whole))).alias("row")).select("row.*")
     return chosen.unionByName(sized_lookup(rows, repeated, key, repeated_count, "left_anti"))
 
 
-def unique_documents(docs: DataFrame) -> DataFrame:
-    """One whole row for each ``doc_id``, the one whose text :func:`unique_texts` gives."""
-    others = [column for column in docs.columns if column != "text"]
-    return one_row_per_id(docs.select("text", *others)).select(docs.columns)
-
-
 def texts_of(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of every row, with an empty text for a null one."""
     return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "coalesce(CAST(text AS STRING), '') AS text")
@@ -41,7 +41,7 @@ def unique_texts(docs: DataFrame) -> DataFrame:
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not among the ``rejected`` rows."""
     ids = materialize(rejected.select("doc_id"), "rejected")
-    return sized_lookup(docs, ids, "doc_id", ids.count(), "left_anti").select(docs.columns)
+    return sized_lookup(docs, ids, "doc_id", ids.count(), "left_anti").select(columns_of(docs))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -101,9 +101,7 @@ def _cut(stretches: pa.RecordBatch, length: int, anchor_length: int, with_text:
 
 def _pieces(regions: DataFrame, length: int, anchor_length: int, with_text: bool = True) -> DataFrame:
     def cut_pieces(batches: Batches) -> Batches:
-        for batch in text_slices(batches, _BYTES_PER_BUCKET):
-            if pieces := [_cut(some, length, anchor_length, with_text) for some in _stretches([batch], length)]:
-                yield pa.concat_batches(pieces)
+        return (_cut(some, length, anchor_length, with_text) for some in _stretches(batches, length))
 
     return map_batches(regions, cut_pieces, _PIECES + (", text binary" if with_text else ""))
 

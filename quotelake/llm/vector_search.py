@@ -112,6 +112,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataF
                 "CAST(vec_id AS LONG) AS vec_id", "CAST(vector AS ARRAY<LONG>) AS vector"
             ),
             "vec_id",
+            "vector",
         )
         for side in (queries, candidates)
     )

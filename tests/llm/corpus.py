@@ -48,7 +48,8 @@ def by_id(rows: list[tuple]) -> dict[int, str]:
 
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
-    """Rows of an id, a text and perhaps a source, with further columns whose names clash."""
+    """Rows of an id, a text and perhaps a source, with further columns whose names clash or need quotes."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
     frame = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
-    return frame.coalesce(partitions).selectExpr("*", *(f"'other' AS {name}" for name in CLASHING))
+    further = [*(f"'other' AS {name}" for name in CLASHING), "map('a', 1) AS `meta.data`"]
+    return frame.coalesce(partitions).selectExpr("*", *further)

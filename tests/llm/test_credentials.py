@@ -3,7 +3,7 @@
 import hashlib
 
 from quotelake.llm.credentials import redact_secrets, scan_secrets
-from quotelake.llm.documents import unique_documents
+from quotelake.llm.documents import one_row_per_id
 from tests.llm.corpus import by_id, documents, odd_rows
 
 
@@ -56,7 +56,7 @@ def test_only_live_values_are_masked_and_odd_rows_stay_as_they_are(spark):
         (5, f'😀é token = "{digest}" and {example} and Secret:{made_up(2)}', "owner5"),
         *odd_rows(),
     ]
-    docs = unique_documents(documents(spark, rows)).selectExpr("*", "-1L AS n_chars")
+    docs = one_row_per_id(documents(spark, rows)).selectExpr("*", "-1L AS n_chars")
     masked = redact_secrets(docs, scan_secrets(docs))
     assert masked.dtypes == docs.dtypes
     result = {row.doc_id: row for row in masked.collect()}

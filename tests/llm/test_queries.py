@@ -79,17 +79,28 @@ def test_each_pipeline_stage_acts_on_its_planted_case_and_on_nothing_else(spark,
     pq.write_table(pa.table({"doc_id": range(300), "toxic": [1, 0, 0, 0, 0] * 60}), tmp_path / "labels.parquet")
     pq.write_table(pa.table({"item_id": [0], "text": [item]}), tmp_path / "benchmark.parquet")
 
-    inputs = []
+    texts = []
 
     def recorded(stage):
-        return lambda session, docs, folder: inputs.append(docs) or stage(session, docs, folder)
+        def run(session, docs, folder):
+            assert docs.dtypes == documents(spark, []).dtypes
+            texts.append(dict(docs.select("doc_id", "text").collect()))
+            return stage(session, docs, folder)
+
+        return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, recorded(stage)) for name, stage in corpus_pipeline.STAGES])
     pieces = corpus_pipeline.run(spark, str(tmp_path))
 
-    assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
-    texts = [dict(docs.select("doc_id", "text").collect()) for docs in inputs]
     dropped = [before.keys() - after.keys() for before, after in zip(texts, texts[1:])]
     assert dropped == [{None, *range(0, 300, 5)}, {1_001, 1_002}, {1_003}, set()]
     assert texts[4] == texts[3] | {1_004: leak[:-40] + "<SECRET>"}
     assert {row.doc_id for row in pieces.select("doc_id").collect()} == texts[4].keys()
+
+
+def test_empty_tables_pass_through_every_stage(spark, tmp_path):
+    docs = documents(spark, [])
+    tables = {"documents": docs, "labels": docs.selectExpr("doc_id", "0 AS toxic")}
+    for name, table in (tables | {"benchmark": docs.selectExpr("doc_id AS item_id", "text")}).items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
