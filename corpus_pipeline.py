@@ -7,41 +7,44 @@ In every stage, rows without ``doc_id`` go, and of rows that share one only the
 stays. Null and empty texts are kept, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.credentials import redact_secrets, scan_secrets
 from quotelake.llm.decontamination import find_benchmark_items
-from quotelake.llm.documents import drop_documents, unique_documents
+from quotelake.llm.documents import drop_documents, one_row_per_id
 from quotelake.llm.jaccard_join import jaccard_components
-from quotelake.llm.packing import pack_documents
+from quotelake.llm.packing import assemble_sequences, pack_documents
 from quotelake.llm.queries import read_table
 from quotelake.llm.toxicity import score_toxicity, train_toxicity
-from quotelake.sources.location import materialize
+from quotelake.session import build_session, size_shuffles
+from quotelake.sources.location import Location, materialize, temporary_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic."""
-    docs = unique_documents(docs)
+    docs = one_row_per_id(docs)
     model = train_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_documents(docs, score_toxicity(docs, model).where("is_toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
-    docs = unique_documents(docs)
+    docs = one_row_per_id(docs)
     return drop_documents(docs, jaccard_components(docs).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark."""
-    docs = unique_documents(docs)
+    docs = one_row_per_id(docs)
     return drop_documents(docs, find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials that look live, and leave widely copied examples. ``n_chars`` follows a changed text."""
-    docs = unique_documents(docs)
+    docs = one_row_per_id(docs)
     return redact_secrets(docs, scan_secrets(docs))
 
 
@@ -62,6 +65,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *cleaning, (last_name, last_stage) = STAGES
+    with temporary_scratch(spark, "pipeline") as scratch:
+        for name, stage in cleaning:
+            docs = materialize(stage(spark, docs, sf_dir), name, scratch)
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus, and pack it into training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the padded sequences, as Parquet")
+    options = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    size_shuffles(spark, Location(spark, f"{options.corpus}/documents.parquet").size())
+    assemble_sequences(run(spark, options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
