@@ -15,6 +15,9 @@ from quotelake.llm.batches import binary_array, bounds_of, portions, ranges, raw
 # The tokenizer keeps some hundred bytes for each id that it returns, so it gets little text at a time.
 _BYTES_PER_CALL = 4096
 
+# The ids of so many words are remembered between calls. The words met first include nearly all frequent ones.
+MOST_KNOWN_WORDS = 750_000
+
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where white space follows a visible character, and tell where each text's words begin.
@@ -44,6 +47,7 @@ class WordwiseTokenizer:
         # Such a vocabulary writes each byte as one character.
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token) for token in tokens])
+        self._known = pa.array([], pa.binary()), np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sizes = pc.binary_length(words).to_numpy()
@@ -58,10 +62,16 @@ class WordwiseTokenizer:
     def encode(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each array of non-null texts, their ids in a row and the bounds of each text in these."""
         words, text_bounds = zip(*map(_cut_into_words, parts))
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        word_ids, word_bounds = self._encode_words(coded.dictionary)
+        known_words, known_ids, known_bounds = self._known
+        coded = pa.chunked_array([known_words, *words]).dictionary_encode().combine_chunks()
+        new_ids, new_bounds = self._encode_words(coded.dictionary[len(known_words) :])
+        word_ids = np.concatenate([known_ids, new_ids])
+        word_bounds = np.concatenate([known_bounds[:-1], new_bounds + len(known_ids)])
+        kept = min(len(coded.dictionary), MOST_KNOWN_WORDS)
+        self._known = coded.dictionary[:kept], word_ids[: word_bounds[kept]], word_bounds[: kept + 1]
+
         id_counts = np.diff(word_bounds)
-        codes = np.split(coded.indices.to_numpy(), bounds_of([len(some) for some in words])[1:-1])
+        codes = np.split(coded.indices[len(known_words) :].to_numpy(), bounds_of(list(map(len, words)))[1:-1])
         del words
         for its_codes, its_bounds in zip(codes, text_bounds):
             counts = id_counts[its_codes]
