@@ -1,4 +1,4 @@
-"""Staging, bronze and the warehouse across several runs, with stops in the worst places."""
+"""Staging, bronze, silver and the warehouse across several runs, with stops in the worst places."""
 
 from dataclasses import replace
 
@@ -6,12 +6,16 @@ import pytest
 
 from quotelake.jobs.bronze import load_bronze, write_load
 from quotelake.jobs.runs import Run
+from quotelake.jobs.silver import build_silver
 from quotelake.jobs.staging import load_staging, read_load_log
 from quotelake.jobs.warehouse import load_warehouse
+from quotelake.operators.versions import current_rows
+from quotelake.plans.current import Current
+from quotelake.quality.silver_checks import rule_accounts
 from quotelake.sources.control import Marks
 from quotelake.sources.feeds import TableSource
 from quotelake.sources.load_history import LoadHistory
-from quotelake.sources.tables import literal_frame
+from quotelake.sources.tables import literal_frame, read_source_files
 from quotelake.sources.warehouses import FolderWarehouse
 from tests.support.rows import by_key, frame, versions_of
 
@@ -112,6 +116,19 @@ def test_bronze_keeps_its_mark_if_rows_go_missing_on_the_way(lake, monkeypatch):
     assert to_bronze(lake, FIRST) == (1, 2, 20, True)
 
 
+def test_silver_reduces_each_table_once_and_counts_its_rules_while_writing(spark, lake, odd_export):
+    reduced = []
+
+    def reduce(versions):
+        reduced.append(versions.inputFiles()[0])
+        return current_rows(versions)
+
+    report = build_silver(lake, Current(read_source_files(spark, odd_export), reduce))
+    assert len(reduced) == len(set(reduced)) == 12
+    recounted = by_key(rule_accounts(lake.stored_silver()), "finding_no", "affected")
+    assert {account["finding_no"]: account["affected"] for account in report.accounts} == recounted
+
+
 def test_warehouse_replaces_only_chosen_years_that_gold_has(spark, lake, folder):
     warehouse = FolderWarehouse(folder / "served")
 
