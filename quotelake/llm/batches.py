@@ -1,5 +1,6 @@
 """Running array code on Arrow batches inside Spark tasks, in portions of bounded size."""
 
+import functools
 import io
 import weakref
 import zipfile
@@ -18,11 +19,17 @@ Batches = Iterator[pa.RecordBatch]
 # The arrays derived from this much text fit the processor's cache.
 CACHE_BYTES = 256 * 2**10
 
+# Each batch in flight is held several times outside the JVM's heap, where Spark doesn't account for it.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 * 2**20
+
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
+def _prepare(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches unless its owner has, and make this library importable on the executors."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     if spark.sparkContext in _supplied_contexts:
         return
     package = Path(__file__).parents[1]
@@ -37,14 +44,24 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that uses this library."""
-    ship_library(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    """``mapInArrow`` for a function that uses this library.
+
+    Workers outlive their tasks. So Arrow shares NumPy's allocator, and what a task has freed goes back to the system.
+    """
+
+    @functools.wraps(function)
+    def frugally(batches: Batches) -> Batches:
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from function(batches)
+        pa.system_memory_pool().release_unused()
+
+    _prepare(frame.sparkSession)
+    return frame.mapInArrow(frugally, schema)
 
 
 def map_groups(frame: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """``applyInArrow`` for a function that uses this library. The caller bounds the size of the groups."""
-    ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     return frame.groupBy(key).applyInArrow(function, schema)
 
 
@@ -52,7 +69,7 @@ def map_cogroups(
     left: DataFrame, right: DataFrame, key: str, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """:func:`map_groups` over the matching groups of two frames."""
-    ship_library(left.sparkSession)
+    _prepare(left.sparkSession)
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(function, schema)
 
 

@@ -16,7 +16,7 @@ from quotelake.llm.batches import binary_array, bounds_of, portions, ranges, raw
 _BYTES_PER_CALL = 4096
 
 # The ids of so many words are remembered between calls. The words met first include nearly all frequent ones.
-MOST_KNOWN_WORDS = 750_000
+MOST_KNOWN_WORDS = 500_000
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
