@@ -88,7 +88,7 @@ def pack_documents(
     capacity: int = 1024,
     end_id: int = 0,
     trims: int = 5,
-    pool_bytes: int = 8 * 2**20,
+    pool_bytes: int = 4 * 2**20,
 ) -> DataFrame:
     """Tokenize every whole text, end it with ``end_id``, and pack the ids into sequences of at most ``capacity``.
 

@@ -7,29 +7,34 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from quotelake.llm.batches import binary_array, bounds_of, portions, ranges, raw_bytes
+from quotelake.llm.batches import binary_array, bounds_of, ranges, raw_bytes, run_bounds
 
 # The tokenizer keeps some hundred bytes for each id that it returns, so it gets little text at a time.
 _BYTES_PER_CALL = 4096
 
 # The ids of so many words are remembered between calls. The words met first include nearly all frequent ones.
-MOST_KNOWN_WORDS = 500_000
+MOST_KNOWN_WORDS = 400_000
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space follows a visible character, and tell where each text's words begin.
+def _word_gaps(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, and for its end, whether white space follows a visible character there.
 
-    No token of a byte-level BPE spans such a place, so the words can be encoded one by one. Only characters that
-    are visible at a glance count: printable ASCII, and those from U+00C0 to U+07FF.
+    No token of a byte-level BPE spans such a place, so the words between can be encoded one by one. Only
+    characters that are visible at a glance count: printable ASCII, and those from U+00C0 to U+07FF.
     """
+    spaces = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A)) + 2
+    last, lead = data[spaces - 1], data[spaces - 2]
+    is_gap = np.zeros(len(data) + 1, bool)
+    is_gap[spaces] = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    return is_gap
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the white space before it, and where each text's words begin."""
     data, bounds = raw_bytes(texts)
-    gaps = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A)) + 2
-    last, lead = data[gaps - 1], data[gaps - 2]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps] = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    is_cut = _word_gaps(data)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, bounds)
@@ -50,14 +55,13 @@ class WordwiseTokenizer:
         self._known = pa.array([], pa.binary()), np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        sizes = pc.binary_length(words).to_numpy()
-        words = words.cast(pa.string())
-        encodings = (
-            self._tokenizer.encode_batch_fast([words[some].to_pylist()], is_pretokenized=True, add_special_tokens=False)
-            for some in portions(sizes, _BYTES_PER_CALL)
-        )
+        """Words that a gap would separate anyway go to the tokenizer as one string, which it encodes faster."""
+        data, bounds = raw_bytes(words)
+        cuts = np.union1d(bounds[~_word_gaps(data)[bounds]], bounds[run_bounds(bounds // _BYTES_PER_CALL)[:-1]])
+        strings = binary_array(data, cuts).cast(pa.string()).to_pylist()
+        encodings = (self._tokenizer.encode_batch_fast([string], add_special_tokens=False) for string in strings)
         ids = np.fromiter(chain.from_iterable(encoding.ids for [encoding] in encodings), np.uint32)
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(sizes))
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
     def encode(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each array of non-null texts, their ids in a row and the bounds of each text in these."""
