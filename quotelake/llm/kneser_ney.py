@@ -3,10 +3,9 @@
 Two models trained apart differ by chance on every rare expression, and that noise drowns the few expressions
 that matter. Here an expression has its class's own count only as far as the evidence says that it marks
 toxic text. For the rest it has the count that both classes share, and the lowest order of both backs off to
-the same shared counts.
+the same shared counts. The inflections of a marking stem are one token.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,19 +15,15 @@ from pyspark.sql import DataFrame
 
 from quotelake.functions.columns import named, summed
 from quotelake.llm.batches import Batches, bounds_of, map_batches, ranges, text_slices
+from quotelake.llm.markers import CLASSES, WordFamilies, find_families, marker_log_odds, toxic_share
 from quotelake.llm.words import AT_PUNCTUATION, Words, hash_sequences
 from quotelake.sources.location import Location, materialize
 
-_CLASSES = ("toxic", "ordinary")
 _DISCOUNT = 0.75
 
 # A longer expression that is rarer than this leaves all its mass to the shorter ones.
 _LEAST_COUNT = 5
 
-# One expression in a hundred is expected to be a marker, and a marker to be so many times likelier in toxic text.
-_MARKER_PRIOR = 0.01
-_MARKER_ODDS = 100
-
 
 @dataclass(frozen=True)
 class _Table:
@@ -51,9 +46,9 @@ def _keys(words: list[np.ndarray], count: int) -> np.ndarray:
     return hash_sequences(words) if words else np.zeros(count, np.uint64)
 
 
-def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _ngrams(texts: pa.Array, order: int, families: WordFamilies) -> tuple[list[np.ndarray], np.ndarray]:
     """Each word and each text's end after its predecessors, column by column, and their number in each text."""
-    words = Words.split(texts, AT_PUNCTUATION)
+    words = families.shorten(Words.split(texts, AT_PUNCTUATION))
     padded, bounds = words.padded_hashes(before=order - 1, after=1)
     firsts = ranges(bounds[:-1], words.counts + 1)
     return [padded[firsts + shift] for shift in range(order)], words.counts + 1
@@ -63,6 +58,7 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
 class ClassModels:
     """For each order from 1, the discounted counts of expressions, and the total and freed counts of contexts."""
 
+    families: WordFamilies
     shared: _Table
     expressions: list[_Table]
     contexts: list[_Table]
@@ -78,23 +74,18 @@ class ClassModels:
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The natural logarithms of each text's toxic and ordinary probability, and its number of tokens."""
-        ngrams, counts = _ngrams(texts, len(self.expressions))
+        ngrams, counts = _ngrams(texts, len(self.expressions), self.families)
         return np.add.reduceat(np.log(self.probabilities(ngrams)), bounds_of(counts)[:-1]), counts
 
 
 def _blend(counts: DataFrame, least_count: int) -> DataFrame:
     """Add each class's count, blended with the ``shared`` one, and what the discount leaves and frees of it."""
-    toxic_total, ordinary_total = (total or 0 for total in counts.agg(*summed(_CLASSES)).first())
-    share = (toxic_total + 1) / (toxic_total + ordinary_total + 2)
-    marker_share = _MARKER_ODDS * share / (_MARKER_ODDS * share + 1 - share)
+    share = toxic_share(counts)
     # The first toxic sighting is no evidence: every rare word of a toxic text has one.
-    log_odds = (
-        f"{math.log(_MARKER_PRIOR)}D + (toxic - 1) * {math.log(marker_share / share)}D"
-        f" + ordinary * {math.log((1 - marker_share) / (1 - share))}D"
-    )
+    log_odds = marker_log_odds("toxic - 1", "ordinary", share)
     # Belief stops short of certainty, so that no context is left without counts in either class.
     counts = counts.selectExpr("*", f"0.999D / (1 + exp(-({log_odds}))) AS belief")
-    for name, its_share in zip(_CLASSES, (share, 1 - share)):
+    for name, its_share in zip(CLASSES, (share, 1 - share)):
         counts = counts.selectExpr(
             "*",
             f"belief * {name} / {its_share}D + (1 - belief) * shared AS {name}_total",
@@ -111,10 +102,11 @@ def train_class_models(examples: DataFrame, order: int, scratch: Location) -> Cl
     they follow, so repetition within a text adds nothing.
     """
     words = [f"word_{number}" for number in range(order)]
+    families = find_families(examples, scratch)
 
     def distinct_ngrams(batches: Batches) -> Batches:
         for batch in text_slices(batches):
-            ngrams, counts = _ngrams(batch["text"], order)
+            ngrams, counts = _ngrams(batch["text"], order, families)
             rows = np.repeat(np.arange(len(batch)), counts)
             _, first = np.unique(hash_sequences([rows, *ngrams]), return_index=True)
             columns = {word: column[first].view(np.int64) for word, column in zip(words, ngrams)}
@@ -125,8 +117,8 @@ def train_class_models(examples: DataFrame, order: int, scratch: Location) -> Cl
         *words, *named(toxic="int(is_toxic)", ordinary="int(NOT is_toxic)")
     )
     occurrences = named(toxic="count_if(toxic > 0)", ordinary="count_if(ordinary > 0)", shared="count(*)")
-    kept = [f"{name}_kept" for name in _CLASSES]
-    sums = [f"{name}_{part}" for part in ("total", "freed") for name in _CLASSES]
+    kept = [f"{name}_kept" for name in CLASSES]
+    sums = [f"{name}_{part}" for part in ("total", "freed") for name in CLASSES]
     expressions, contexts = [], []
     for length in range(order, 0, -1):
         gram, least_count = words[-length:], _LEAST_COUNT if length > 1 else 1
@@ -136,4 +128,5 @@ def train_class_models(examples: DataFrame, order: int, scratch: Location) -> Cl
         expressions.insert(0, _Table.collect(blended.where(is_kept), gram, kept, absent=0.0))
         contexts.insert(0, _Table.collect(by_context.where(is_kept), gram[:-1], sums, absent=1.0))
     shared = _Table.collect(counts, words[-1:], ["shared"], absent=0.0)
-    return ClassModels(_Table(shared.keys, (shared.rows + 1) / (shared.rows + 1).sum()), expressions, contexts)
+    backoff = _Table(shared.keys, (shared.rows + 1) / (shared.rows + 1).sum())
+    return ClassModels(families, backoff, expressions, contexts)

@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quotelake.llm import kneser_ney
+from quotelake.llm import kneser_ney, markers
 from quotelake.llm.kneser_ney import train_class_models
+from quotelake.llm.markers import WordFamilies
 from quotelake.llm.toxicity import score_toxicity, train_toxicity
 from quotelake.llm.words import Words
 from tests.llm.corpus import documents, odd_rows
@@ -46,7 +47,7 @@ def test_each_class_has_a_whole_distribution_after_any_context(spark, folder):
 
 
 def test_without_markers_both_classes_are_plain_kneser_ney(spark, folder, monkeypatch):
-    monkeypatch.setattr(kneser_ney, "_MARKER_PRIOR", 1e-200)
+    monkeypatch.setattr(markers, "_MARKER_PRIOR", 1e-200)
     monkeypatch.setattr(kneser_ney, "_LEAST_COUNT", 1)
 
     def bigrams(text: str) -> list[tuple]:
@@ -78,6 +79,26 @@ def test_held_out_texts_are_told_apart_from_a_bounded_sample_and_odd_rows_are_cl
     assert not any(row.is_toxic for row in result[900:])
 
 
+def test_words_are_cut_to_their_longest_stem_unless_they_are_excepted():
+    words = Words.split(pa.array(["Blorpish blo blot blossom bl", None, "grünkelmeiers grün a"]))
+    cut = WordFamilies.of(["blo", "blorp", "grünkelmei"], ["blossom"]).shorten(words)
+    assert b" ".join(map(cut.__getitem__, range(8))).decode() == "blorp blo blo blossom bl grünkelmei grün a"
+    assert WordFamilies.of([]).shorten(words).ends.tolist() == words.ends.tolist()
+
+
+def test_unseen_forms_of_an_insult_are_toxic_but_a_harmless_word_with_its_stem_is_not(spark):
+    def with_words(doc_id: int, *words: str) -> tuple[int, str]:
+        return doc_id, " ".join([*text_of(5 * doc_id + 1).split()[:60], *words])
+
+    toxic = [with_words(doc_id, f"grünk{doc_id}a", f"w{doc_id}", f"grünkö{doc_id}") for doc_id in range(30)]
+    toxic += [with_words(doc_id, *(f"grünk{letter}{doc_id}" for letter in "bcd")) for doc_id in range(30, 40)]
+    ordinary = [with_words(doc_id, "grünkohl") for doc_id in range(40, 300)]
+    known = [(doc_id, int(doc_id < 40)) for doc_id in range(300)]
+    model = train_toxicity(documents(spark, toxic + ordinary), labels(spark, known))
+    unseen = [with_words(300, "grünkest", "w1", "Grünkisch"), with_words(301, "grünkohl", "w1", "grünkohl")]
+    assert [row.is_toxic for row in score_toxicity(documents(spark, unseen), model).collect()] == [True, False]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(documents(spark, []), labels(spark, []))
     assert [row.score for row in score_toxicity(documents(spark, [(1, "blorp"), (2, None)]), model).collect()] == [0, 0]
