@@ -14,6 +14,7 @@ from quotelake.llm.batches import Batches, binary_array, bounds_of, map_batches,
 from quotelake.llm.differencing import balance
 from quotelake.llm.documents import unique_texts
 from quotelake.llm.tokenizing import task_tokenizer
+from quotelake.sources.location import materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -133,12 +134,16 @@ def pack_documents(
     return map_batches(unique_texts(docs), pack_pools, _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0, is_stored: bool = False) -> DataFrame:
     """Join the pieces of :func:`pack_documents` into one row per ``sequence_id``.
 
     ``ids`` is padded to ``capacity`` unless its ``length`` is a power of two, and ``doc_ids`` and ``offsets``
     tell where each piece begins, for attention masks.
+
+    A piece's place depends on the order of its task's rows, which may differ when the task runs again for a lost
+    executor. So that no sequence mixes two runs, ``pieces`` is stored first, unless it ``is_stored`` already.
     """
+    pieces = pieces if is_stored else materialize(pieces, "pieces")
     in_order = "sort_array(collect_list(struct(offset, doc_id, ids)))"
     padding = f"IF(bit_count(length) = 1, 0, {capacity} - length)"
     pad = pad_id.to_bytes(4, "little").hex()

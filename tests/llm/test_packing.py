@@ -85,3 +85,14 @@ def test_only_empty_texts_and_an_empty_table(spark):
     [sequence] = assemble_sequences(pack_documents(documents(spark, [(1, None), (2, "")], partitions=1))).collect()
     assert (sequence.doc_ids, sequence.offsets, bytes(sequence.ids)) == ([1, 2], [0, 1], bytes(8))
     assert pack_documents(documents(spark, [])).isEmpty()
+
+
+def test_sequences_stay_the_same_when_rows_would_arrive_in_another_order(spark):
+    def in_any_order(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(len(batch)))
+
+    docs = documents(spark, [(doc_id, "some words " * (doc_id % 3 + 1)) for doc_id in range(60)])
+    docs = docs.select("doc_id", "text").mapInArrow(in_any_order, "doc_id long, text string")
+    sequences = assemble_sequences(pack_documents(docs, capacity=32), capacity=32)
+    assert sequences.orderBy("sequence_id").collect() == sequences.orderBy("sequence_id").collect()
