@@ -79,7 +79,7 @@ def main() -> None:
     options = parser.parse_args()
     spark = build_session("corpus pipeline")
     size_shuffles(spark, Location(spark, f"{options.corpus}/documents.parquet").size())
-    assemble_sequences(run(spark, options.corpus)).write.parquet(options.output)
+    assemble_sequences(run(spark, options.corpus), is_stored=True).write.parquet(options.output)
 
 
 if __name__ == "__main__":
