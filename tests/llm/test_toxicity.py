@@ -103,3 +103,9 @@ def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity(documents(spark, []), labels(spark, []))
     assert [row.score for row in score_toxicity(documents(spark, [(1, "blorp"), (2, None)]), model).collect()] == [0, 0]
     assert score_toxicity(documents(spark, []), model).isEmpty()
+
+
+@pytest.mark.parametrize("texts", [["", "?!"], ["é" * 300_000, "a"]], ids=["wordless", "one long word"])
+def test_odd_texts_make_no_family(spark, folder, texts):
+    labelled = spark.createDataFrame(pa.table({"text": texts, "toxic": [True, False]}))
+    assert not len(markers.find_families(labelled, folder).stems)
