@@ -49,12 +49,23 @@ def audit_late_versions(versions: Tables) -> DataFrame:
     )
 
 
+def _versions_by_block(mirror: Tables, side: str) -> DataFrame:
+    """One row for each 32 neighbouring ids, which is far less to shuffle and sort: their bits, and their versions."""
+    rows = stack_tables(mirror, "shiftright(id, 5) AS block", "CAST(id & 31 AS INT) AS place", "row_version")
+    versions = ", ".join(f"max(row_version) FILTER (WHERE place = {place})" for place in range(32))
+    return rows.groupBy("table_name", "block").agg(
+        *named(**{f"{side}_ids": "bit_or(shiftleft(1L, place))", f"{side}_versions": f"array({versions})"})
+    )
+
+
 def compare_mirrors(before: Tables, after: Tables) -> DataFrame:
     """What a full reload changed in a mirror, per table: ids that were missing, and ids at another version."""
-    old = stack_tables(before, "id", "row_version AS old_version")
-    new = stack_tables(after, "id", "row_version AS new_version")
+    old, new = _versions_by_block(before, "old"), _versions_by_block(after, "new")
     compared = (
-        old.join(new, ["table_name", "id"], "full")
+        old.join(new, ["table_name", "block"], "full")
+        .selectExpr("*", "explode(sequence(0, 31)) AS place")
+        .where("getbit(old_ids, place) = 1 OR getbit(new_ids, place) = 1")
+        .selectExpr("table_name", "old_versions[place] AS old_version", "new_versions[place] AS new_version")
         .groupBy("table_name")
         .agg(
             *named(
