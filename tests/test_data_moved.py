@@ -79,3 +79,23 @@ def test_mirrors_are_compared_by_blocks_of_ids(spark):
     assert not re.search(r"Exchange hashpartitioning\(.*\bid#", plan_of(compared))
     counts = by_key(compared, "table_name", "rows_before", "rows_after", "ids_added", "ids_refreshed")
     assert counts == {"notes": (110, 109, 3, 2), "empty": (0, 0, 0, 0)}
+
+
+def test_a_large_delta_shuffles_only_the_stored_rows_that_it_meets(spark, folder, monkeypatch):
+    table = KeyedTable(folder, NOTES)
+    table.upsert(notes(spark, range(500), 1))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 5)
+    joined = watch(monkeypatch, joins, "lookup")
+    counts = table.upsert(notes(spark, range(490, 520), 2)).counts
+    assert counts == UpsertCounts(rows_read=30, inserted=20, updated=10, highest_version=2)
+    assert [rows.count() for rows in joined] == [10]
+
+
+def test_growing_rewrites_only_the_buckets_that_split(spark, folder):
+    table = KeyedTable(folder, NOTES, bucketing=Bucketing(ids_per_block=10, bucket_count=4))
+    first = table.upsert(notes(spark, [*range(38), 75], 1)).after
+    grown = table.upsert(notes(spark, range(37, 50), 2)).after
+    assert grown.bucketing.bucket_count == 16
+    assert [name for name, [base] in first.buckets.items() if base.folder not in grown.folders] == ["bucket=3"]
+    expected = dict.fromkeys([*range(37), 75], 1) | dict.fromkeys(range(37, 50), 2)
+    assert by_key(table.read(), "id", "row_version") == expected
