@@ -6,7 +6,7 @@ import pytest
 
 from quotelake.operators import joins, sieves
 from quotelake.quality.late_versions import compare_mirrors
-from quotelake.sources import keyed_table
+from quotelake.sources import keyed_table, load_history
 from quotelake.sources.keyed_table import Bucketing, KeyedTable, UpsertCounts
 from quotelake.sources.schemas import stored_schema
 from quotelake.sources.tables import literal_frame
@@ -99,3 +99,13 @@ def test_growing_rewrites_only_the_buckets_that_split(spark, folder):
     assert [name for name, [base] in first.buckets.items() if base.folder not in grown.folders] == ["bucket=3"]
     expected = dict.fromkeys([*range(37), 75], 1) | dict.fromkeys(range(37, 50), 2)
     assert by_key(table.read(), "id", "row_version") == expected
+
+
+def test_only_the_ids_that_repeat_in_a_history_are_shuffled(spark, folder, monkeypatch):
+    history, expected = load_history.LoadHistory(folder, NOTES), {}
+    for version, keys in enumerate([[*range(-64, 500), 2**62], [-1, 5, 63, 2**62], [2**62, 600]]):
+        history.append(f"v{version}", notes(spark, keys, version))
+        expected |= dict.fromkeys(keys, version)
+    reduced = watch(monkeypatch, load_history, "current_rows")
+    assert sorted(history.current().select("id", "row_version").collect()) == sorted(expected.items())
+    assert [rows.count() for rows in reduced] == [9]
