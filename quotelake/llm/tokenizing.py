@@ -2,12 +2,14 @@
 
 import functools
 import os
+import re
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from quotelake.llm.batches import binary_array, bounds_of, ranges, raw_bytes, run_bounds
 
@@ -17,10 +19,22 @@ _BYTES_PER_CALL = 4096
 # The ids of so many words are remembered between calls. The words met first include nearly all frequent ones.
 MOST_KNOWN_WORDS = 400_000
 
+# Latin or Cyrillic letters after at most one space, which the tokenizer's splitter always leaves in one piece.
+_PLAIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u047f]*$"
 
-def _word_gaps(data: np.ndarray) -> np.ndarray:
-    """For each place in UTF-8 text, and for its end, whether white space follows a visible character there.
+# UTF-8 never has this byte, so it can keep words apart within one string. The model is fastest on short strings.
+_FENCE = 0xFF
+_BYTES_PER_STRING = 512
 
+# A byte-level vocabulary writes a visible byte as itself, and the others as the characters from U+0100 on.
+_BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+_BYTE_CHARACTERS[np.r_[:0x21, 0x7F:0xA1, 0xAD]] = np.arange(0x100, 0x144)
+
+
+def _word_gaps(data: np.ndarray, marks: bytes) -> np.ndarray:
+    """For each place in UTF-8 text, and for its end, whether a word certainly ends there.
+
+    It does where white space follows a visible character, or one of the punctuation ``marks`` follows a to z.
     No token of a byte-level BPE spans such a place, so the words between can be encoded one by one. Only
     characters that are visible at a glance count: printable ASCII, and those from U+00C0 to U+07FF.
     """
@@ -28,18 +42,32 @@ def _word_gaps(data: np.ndarray) -> np.ndarray:
     last, lead = data[spaces - 1], data[spaces - 2]
     is_gap = np.zeros(len(data) + 1, bool)
     is_gap[spaces] = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    for mark in marks:
+        before = np.flatnonzero(data[1:] == mark)
+        is_gap[before + 1] = (data[before] >= ord("a")) & (data[before] <= ord("z"))
     return is_gap
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array, marks: bytes) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, each with the white space before it, and where each text's words begin."""
     data, bounds = raw_bytes(texts)
-    is_cut = _word_gaps(data)
+    is_cut = _word_gaps(data, marks)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, bounds)
 
 
+def _bare_model(tokenizer: Tokenizer, tokens: Sequence[str], added: Sequence[str]) -> Tokenizer | None:
+    """The tokenizer without its splitter, or None if that could give other ids for plain words between fences."""
+    model = tokenizer.model
+    if not isinstance(model, models.BPE) or model.ignore_merges or model.fuse_unk:
+        return None
+    marks_places = model.continuing_subword_prefix or model.end_of_word_suffix
+    fence_stays_alone = [token for token in tokens if chr(_FENCE) in token] == [chr(_FENCE)]
+    adds_words = any(re.match(_PLAIN_WORD, token) for token in added)
+    return Tokenizer(model) if fence_stays_alone and not marks_places and not adds_words else None
+
+
 class WordwiseTokenizer:
     """Gives the same ids as the ``tokenizers`` definition that it is made from, without added special tokens."""
 
@@ -50,36 +78,66 @@ class WordwiseTokenizer:
         if not is_plain or splitter.add_prefix_space or self._tokenizer.normalizer is not None:
             raise ValueError("the tokenizer must be a byte-level BPE that neither normalizes nor prefixes its text")
         # Such a vocabulary writes each byte as one character.
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        tokens = list(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())))
         self._token_bytes = np.array([len(token) for token in tokens])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._marks = bytes(mark for mark in b".," if mark not in "".join(added).encode())
+        self._model = _bare_model(self._tokenizer, tokens, added)
         self._known = pa.array([], pa.binary()), np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words that a gap would separate anyway go to the tokenizer as one string, which it encodes faster."""
         data, bounds = raw_bytes(words)
-        cuts = np.union1d(bounds[~_word_gaps(data)[bounds]], bounds[run_bounds(bounds // _BYTES_PER_CALL)[:-1]])
+        gapless = bounds[~_word_gaps(data, self._marks)[bounds]]
+        cuts = np.union1d(gapless, bounds[run_bounds(bounds // _BYTES_PER_CALL)[:-1]])
         strings = binary_array(data, cuts).cast(pa.string()).to_pylist()
         encodings = (self._tokenizer.encode_batch_fast([string], add_special_tokens=False) for string in strings)
         ids = np.fromiter(chain.from_iterable(encoding.ids for [encoding] in encodings), np.uint32)
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
+    def _encode_plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words that need no splitting go straight to the tokenizer's model, which takes half the time."""
+        data, bounds = raw_bytes(words)
+        text = _BYTE_CHARACTERS[np.insert(data, bounds[1:], _FENCE)].tobytes().decode("utf-16-le")
+        bounds = bounds + np.arange(len(bounds))
+        cuts = np.union1d(bounds[-1:], bounds[run_bounds(bounds // _BYTES_PER_STRING)[:-1]])
+        strings = (text[first:end] for first, end in pairwise(cuts.tolist()))
+        encodings = (self._model.encode_batch_fast([string], add_special_tokens=False) for string in strings)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for [encoding] in encodings), np.uint32)
+        fences = np.flatnonzero(ids == self._tokenizer.token_to_id(chr(_FENCE)))
+        return np.delete(ids, fences), np.concatenate([[0], fences - np.arange(len(fences))])
+
+    def _look_up(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row of ids, and where each word's begin there and how many they are. Only new words are encoded."""
+        known_words, known_ids, known_bounds = self._known
+        found = pc.index_in(known_words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = np.flatnonzero(places < 0)
+        matches = pc.match_substring_regex(distinct.take(new).cast(pa.string()), _PLAIN_WORD)
+        is_plain = matches.to_numpy(zero_copy_only=False) & (self._model is not None)
+        plain_ids, plain_bounds = self._encode_plain_words(distinct.take(new[is_plain]))
+        other_ids, other_bounds = self._encode_words(distinct.take(new[~is_plain]))
+        new = np.concatenate([new[is_plain], new[~is_plain]])
+        places[new] = len(known_words) + np.arange(len(new))
+        ids = np.concatenate([known_ids, plain_ids, other_ids])
+        new_bounds = np.concatenate([plain_bounds[:-1], other_bounds + len(plain_ids)])
+        bounds = np.concatenate([known_bounds[:-1], new_bounds + len(known_ids)])
+        if room := MOST_KNOWN_WORDS - len(known_words):
+            kept = pa.concat_arrays([known_words, distinct.take(new[:room])])
+            self._known = kept, ids[: bounds[len(kept)]], bounds[: len(kept) + 1]
+        return ids, bounds[places], bounds[places + 1] - bounds[places]
+
     def encode(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each array of non-null texts, their ids in a row and the bounds of each text in these."""
-        words, text_bounds = zip(*map(_cut_into_words, parts))
-        known_words, known_ids, known_bounds = self._known
-        coded = pa.chunked_array([known_words, *words]).dictionary_encode().combine_chunks()
-        new_ids, new_bounds = self._encode_words(coded.dictionary[len(known_words) :])
-        word_ids = np.concatenate([known_ids, new_ids])
-        word_bounds = np.concatenate([known_bounds[:-1], new_bounds + len(known_ids)])
-        kept = min(len(coded.dictionary), MOST_KNOWN_WORDS)
-        self._known = coded.dictionary[:kept], word_ids[: word_bounds[kept]], word_bounds[: kept + 1]
-
-        id_counts = np.diff(word_bounds)
-        codes = np.split(coded.indices[len(known_words) :].to_numpy(), bounds_of(list(map(len, words)))[1:-1])
+        words, text_bounds = zip(*(_cut_into_words(part, self._marks) for part in parts))
+        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        word_ids, word_starts, id_counts = self._look_up(coded.dictionary)
+        codes = np.split(coded.indices.to_numpy(), bounds_of(list(map(len, words)))[1:-1])
         del words
         for its_codes, its_bounds in zip(codes, text_bounds):
             counts = id_counts[its_codes]
-            yield word_ids[ranges(word_bounds[its_codes], counts)], bounds_of(counts)[its_bounds]
+            yield word_ids[ranges(word_starts[its_codes], counts)], bounds_of(counts)[its_bounds]
 
 
 @functools.lru_cache(maxsize=1)

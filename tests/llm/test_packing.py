@@ -53,6 +53,28 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(tokenizers, texts):
     assert [some.tolist() for some in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_plain_words_are_spared_the_splitter_and_are_known_whatever_mark_follows(tokenizers, monkeypatch):
+    plain, wordwise = tokenizers[0], WordwiseTokenizer(tokenizers[0].to_str())
+    split, encode_words = [], wordwise._encode_words
+    monkeypatch.setattr(wordwise, "_encode_words", lambda words: split.extend(words.to_pylist()) or encode_words(words))
+    text = "Straße river, river. river привет ÿes it's 2×2"
+    [(ids, _)] = wordwise.encode([pa.array([text])])
+    assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert [word.decode() for word in split] == [",", ".", " it's", " 2×2"]
+
+
+@pytest.mark.parametrize("added", [[], ["ive"], ["<a.b>", "r,"]])
+def test_every_letter_and_added_token_gets_the_tokenizers_own_ids(tokenizers, monkeypatch, added):
+    monkeypatch.setattr("quotelake.llm.tokenizing.MOST_KNOWN_WORDS", 500)
+    plain = Tokenizer.from_str(tokenizers[0].to_str())
+    plain.add_tokens(added)
+    wordwise = WordwiseTokenizer(plain.to_str())
+    words = ["river,", "<a.b>", "long" * 2000, *(f"th{chr(code)}e. {chr(code)}," for code in range(0x500))]
+    for text in (" ".join(words), " ".join(reversed(words))):
+        [(ids, _)] = wordwise.encode([pa.array([text])])
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_changes_its_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         WordwiseTokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
